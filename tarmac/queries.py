@@ -304,3 +304,228 @@ def incremental_monthly_refresh(spark, tables_dir, runs: int = 3):
     for cutoff in order:
         result = reporting.incremental_monthly_refresh(spark, flights, state_dir, cutoff)
     return result
+
+
+# --- late-departure models -------------------------------------------------
+
+from pyspark.ml import PipelineModel  # noqa: E402
+
+from tarmac.models import features as feat  # noqa: E402
+from tarmac.models import metrics, training  # noqa: E402
+
+# Training state shared by the model queries of one session, keyed by
+# application and input folder, so a session fits each model once.
+_TRAINED: dict[tuple, training.TrainedModels] = {}
+
+
+def _state(spark, tables_dir, logistic: bool = False, forest: bool = False) -> training.TrainedModels:
+    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir))
+    state = _TRAINED.get(key)
+    if state is None:
+        state = training.prepare(_flights(spark, tables_dir))
+        _TRAINED[key] = state
+    if logistic and state.logistic is None:
+        training.fit_logistic(state)
+    if forest and state.cv is None:
+        training.fit_tuned_forest(state)
+    return state
+
+
+def _model_rows(spark, tables_dir):
+    return feat.model_rows(_flights(spark, tables_dir))
+
+
+def category_index(spark, tables_dir):
+    return feat.category_index(_model_rows(spark, tables_dir))
+
+
+def origin_mean_train_only(spark, tables_dir):
+    return feat.origin_mean_train_only(_model_rows(spark, tables_dir))
+
+
+def train_test_split(spark, tables_dir):
+    return feat.split_sizes(_model_rows(spark, tables_dir))
+
+
+def feature_vectors(spark, tables_dir):
+    state = _state(spark, tables_dir)
+    return feat.feature_vectors(state.rows, state.features)
+
+
+def feature_scales(spark, tables_dir):
+    return feat.feature_scales(feature_vectors(spark, tables_dir))
+
+
+def scaled_features(spark, tables_dir):
+    state = _state(spark, tables_dir)
+    return feat.scaled_features(state.rows, state.features)
+
+
+def feature_fit_state(spark, tables_dir):
+    """Fit the feature stages on training rows, save them, reload them and
+    check that the reloaded unit turns raw rows into the same arrays."""
+    rows = _model_rows(spark, tables_dir)
+    fitted = feat.fit_feature_stages(feat.train_part(rows))
+    path = training.save_model(fitted, os.path.join(run_dir(spark, "feature_fit_state"), "features"))
+    reloaded = PipelineModel.load(path)
+    sizes = feat.fitted_state_sizes(reloaded)
+    return spark.createDataFrame(sizes, "stage string, n_values bigint")
+
+
+def baseline_metrics(spark, tables_dir):
+    from pyspark.sql import functions as F
+
+    state = _state(spark, tables_dir)
+    test = feat.feature_vectors(feat.test_part(state.rows), state.features).select(
+        "is_delayed",
+        F.col("features")[4].alias("dep_hour"),
+        F.col("features")[6].alias("avg_delay_origin"),
+    )
+    hour_rule = test.withColumn("prediction", F.when(F.col("dep_hour") >= 15, 1).otherwise(0))
+    n, hour_acc, majority = metrics.accuracy_and_majority(hour_rule)
+    auc = metrics.roc_auc(test, "avg_delay_origin", num_bins=0)
+    return spark.createDataFrame(
+        [(n, majority, hour_acc, auc)],
+        "test_rows bigint, majority_rate double, hour_rule_accuracy double, origin_mean_auc double",
+    )
+
+
+def logistic_delay_model(spark, tables_dir):
+    state = _state(spark, tables_dir, logistic=True)
+    return training.coefficients_table(spark, state.logistic)
+
+
+def forest_delay_model(spark, tables_dir):
+    state = _state(spark, tables_dir)
+    model = state.extra.get("small_forest")
+    if model is None:
+        model = training.forest(num_trees=10, max_depth=5).fit(state.train)
+        state.extra["small_forest"] = model
+    return training.tree_shapes(spark, model)
+
+
+def forest_cross_validation(spark, tables_dir):
+    state = _state(spark, tables_dir, forest=True)
+    return spark.createDataFrame(
+        training.grid_results(state.cv), "combo int, num_trees int, max_depth int, mean_auc double"
+    )
+
+
+def best_forest_params(spark, tables_dir):
+    state = _state(spark, tables_dir, forest=True)
+    combo, trees, depth, auc = training.best_combo(training.grid_results(state.cv))
+    return spark.createDataFrame([(trees, depth, auc)], "num_trees int, max_depth int, best_mean_auc double")
+
+
+def forest_feature_importance(spark, tables_dir):
+    state = _state(spark, tables_dir, forest=True)
+    return training.importance_table(spark, state.forest)
+
+
+def _logistic_test_scores(spark, tables_dir):
+    from pyspark.sql import functions as F
+
+    state = _state(spark, tables_dir, logistic=True)
+    return training.score(state.logistic, state.test).select(
+        "flight_id", "loaded_at", "is_delayed", "raw_score", F.col("p1").alias("probability"), "prediction"
+    )
+
+
+def batch_scores(spark, tables_dir):
+    from pyspark.sql import functions as F
+
+    state = _state(spark, tables_dir, logistic=True, forest=True)
+    parts = []
+    for name, model in (("logistic", state.logistic), ("forest", state.forest)):
+        parts.append(
+            training.score(model, state.test).select(
+                "flight_id",
+                "loaded_at",
+                F.lit(name).alias("model"),
+                "is_delayed",
+                "raw_score",
+                F.col("p1").alias("probability"),
+                "prediction",
+            )
+        )
+    return parts[0].unionByName(parts[1])
+
+
+def score_calibration(spark, tables_dir):
+    return metrics.calibration_bins(_logistic_test_scores(spark, tables_dir))
+
+
+def binned_auc(spark, tables_dir, bins: int = 1000):
+    scores = _logistic_test_scores(spark, tables_dir)
+    n = scores.count()
+    exact = metrics.roc_auc(scores, "probability", num_bins=0)
+    approx = metrics.roc_auc(scores, "probability", num_bins=bins)
+    return spark.createDataFrame([(n, exact, approx)], "n_rows bigint, exact_auc double, binned_auc double")
+
+
+def training_job(spark, tables_dir):
+    state = _state(spark, tables_dir, logistic=True, forest=True)
+    model_dir = run_dir(spark, "training_job")
+    state.extra["model_dir"] = model_dir
+    return training.training_job(spark, None, model_dir, state)
+
+
+def quick_training_job(spark, tables_dir):
+    return training.quick_training_job(spark, capped_input(spark, tables_dir))
+
+
+def _saved_logistic_bundle(spark, tables_dir) -> str:
+    state = _state(spark, tables_dir, logistic=True)
+    path = state.extra.get("logistic_bundle")
+    if path is None:
+        path = training.save_model(
+            training.bundle(state, state.logistic), os.path.join(run_dir(spark, "logistic_bundle"), "logistic")
+        )
+        state.extra["logistic_bundle"] = path
+    return path
+
+
+def flight_scoring_job(spark, tables_dir):
+    """Score every scheduling request with the saved logistic bundle and
+    write the scores; returns the written table."""
+    model = PipelineModel.load(_saved_logistic_bundle(spark, tables_dir))
+    scored = training.score_requests(model, read_table(spark, tables_dir, "score_requests"))
+    out = os.path.join(run_dir(spark, "flight_scoring_job"), "scores")
+    scored.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def save_logistic_model(spark, tables_dir):
+    """Save the logistic bundle, reload it and rescore the raw test rows."""
+    from pyspark.sql import functions as F
+    from pyspark.ml.functions import vector_to_array
+
+    state = _state(spark, tables_dir, logistic=True)
+    in_memory = training.bundle(state, state.logistic)
+    path = training.save_model(in_memory, os.path.join(run_dir(spark, "save_logistic_model"), "logistic"))
+    reloaded = PipelineModel.load(path)
+    raw_test = feat.test_part(state.rows)
+    # Score each raw test row with the in-memory bundle, then the same row
+    # with the reloaded one, so the two probabilities sit side by side.
+    first = in_memory.transform(raw_test).select(
+        *raw_test.columns, vector_to_array("probability")[1].alias("p_mem")
+    )
+    both = reloaded.transform(first).select("p_mem", vector_to_array("probability")[1].alias("p_load"))
+    row = both.agg(
+        F.count(F.lit(1)).alias("n_checked"),
+        F.count(F.when(F.abs(F.col("p_mem") - F.col("p_load")) <= 1e-12, F.lit(1))).alias("n_equal"),
+    ).first()
+    return spark.createDataFrame(
+        [(path, int(row["n_checked"] or 0), int(row["n_equal"] or 0))], "path string, n_checked bigint, n_equal bigint"
+    )
+
+
+def save_cv_model(spark, tables_dir):
+    """Save the cross-validation result with its feature stages and check
+    that the reloaded mean AUCs are unchanged."""
+    state = _state(spark, tables_dir, forest=True)
+    path = training.save_model(training.bundle(state, state.cv), os.path.join(run_dir(spark, "save_cv_model"), "forest_cv"))
+    reloaded = PipelineModel.load(path)
+    before = list(state.cv.avgMetrics)
+    after = list(reloaded.stages[-1].avgMetrics)
+    return spark.createDataFrame([(path, len(after), before == after)], "path string, n_combos int, mean_aucs_equal boolean")

@@ -13,11 +13,17 @@ from __future__ import annotations
 
 import os
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tarmac.models import features as feat
+from tarmac.models import metrics, training
 from tarmac.operators import cleaning, profiling, reports, revisions, sketches
 from tarmac.plans import reporting
-from tarmac.sources.tables import read_table
+from tarmac.sources.tables import read_table, stream_input_table
+from tarmac.streaming import jobs as streams
 from tarmac.workspace import run_dir
 
 
@@ -288,8 +294,6 @@ def incremental_monthly_refresh(spark, tables_dir, runs: int = 3):
     """Refresh the monthly report in ``runs`` runs whose cut-offs split the
     ``loaded_at`` range evenly; the middle run is repeated to show that a
     repeated run counts nothing twice."""
-    from pyspark.sql import functions as F
-
     flights = _flights(spark, tables_dir)
     lo, hi = flights.agg(F.min("loaded_at"), F.max("loaded_at")).first()
     state_dir = os.path.join(run_dir(spark, "incremental_monthly_refresh"), "state")
@@ -308,11 +312,6 @@ def incremental_monthly_refresh(spark, tables_dir, runs: int = 3):
 
 # --- late-departure models -------------------------------------------------
 
-from pyspark.ml import PipelineModel  # noqa: E402
-
-from tarmac.models import features as feat  # noqa: E402
-from tarmac.models import metrics, training  # noqa: E402
-
 # Training state shared by the model queries of one session, keyed by
 # application and input folder, so a session fits each model once.
 _TRAINED: dict[tuple, training.TrainedModels] = {}
@@ -373,8 +372,6 @@ def feature_fit_state(spark, tables_dir):
 
 
 def baseline_metrics(spark, tables_dir):
-    from pyspark.sql import functions as F
-
     state = _state(spark, tables_dir)
     test = feat.feature_vectors(feat.test_part(state.rows), state.features).select(
         "is_delayed",
@@ -423,8 +420,6 @@ def forest_feature_importance(spark, tables_dir):
 
 
 def _logistic_test_scores(spark, tables_dir):
-    from pyspark.sql import functions as F
-
     state = _state(spark, tables_dir, logistic=True)
     return training.score(state.logistic, state.test).select(
         "flight_id", "loaded_at", "is_delayed", "raw_score", F.col("p1").alias("probability"), "prediction"
@@ -432,8 +427,6 @@ def _logistic_test_scores(spark, tables_dir):
 
 
 def batch_scores(spark, tables_dir):
-    from pyspark.sql import functions as F
-
     state = _state(spark, tables_dir, logistic=True, forest=True)
     parts = []
     for name, model in (("logistic", state.logistic), ("forest", state.forest)):
@@ -497,9 +490,6 @@ def flight_scoring_job(spark, tables_dir):
 
 def save_logistic_model(spark, tables_dir):
     """Save the logistic bundle, reload it and rescore the raw test rows."""
-    from pyspark.sql import functions as F
-    from pyspark.ml.functions import vector_to_array
-
     state = _state(spark, tables_dir, logistic=True)
     in_memory = training.bundle(state, state.logistic)
     path = training.save_model(in_memory, os.path.join(run_dir(spark, "save_logistic_model"), "logistic"))
@@ -529,3 +519,88 @@ def save_cv_model(spark, tables_dir):
     before = list(state.cv.avgMetrics)
     after = list(reloaded.stages[-1].avgMetrics)
     return spark.createDataFrame([(path, len(after), before == after)], "path string, n_combos int, mean_aucs_equal boolean")
+
+
+# --- streaming jobs --------------------------------------------------------
+#
+# Each query runs its streaming job over the table with an available-now
+# trigger, then starts it again from the same checkpoint (a restart that
+# finds nothing new must change nothing), and returns the sink's table.
+
+
+def _run_twice(start) -> None:
+    for _ in range(2):
+        queries = start()
+        for query in queries if isinstance(queries, list) else [queries]:
+            streams.run_available(query)
+
+
+def _stream_dirs(spark, job: str) -> tuple[str, str]:
+    base = run_dir(spark, job)
+    return os.path.join(base, "sink"), os.path.join(base, "checkpoint")
+
+
+def _flight_stream(spark, tables_dir):
+    return stream_input_table(spark, tables_dir, "flight_records")
+
+
+def streaming_carrier_totals(spark, tables_dir):
+    sink, ck = _stream_dirs(spark, "streaming_carrier_totals")
+    _run_twice(lambda: streams.carrier_totals(_flight_stream(spark, tables_dir), sink, ck))
+    return streams.read_carrier_totals(spark, sink)
+
+
+def streaming_hourly_delays(spark, tables_dir):
+    sink, ck = _stream_dirs(spark, "streaming_hourly_delays")
+    _run_twice(lambda: streams.hourly_delays(_flight_stream(spark, tables_dir), sink, ck))
+    return streams.read_hourly_delays(spark, sink)
+
+
+def streaming_daily_carrier_delays(spark, tables_dir):
+    sink, ck = _stream_dirs(spark, "streaming_daily_carrier_delays")
+    _run_twice(lambda: streams.daily_carrier_delays(_flight_stream(spark, tables_dir), sink, ck))
+    return streams.read_daily_carrier_delays(spark, sink)
+
+
+def watermark_daily_delays(spark, tables_dir):
+    sink, ck = _stream_dirs(spark, "watermark_daily_delays")
+    _run_twice(lambda: streams.watermark_daily_delays(_flight_stream(spark, tables_dir), sink, ck))
+    return spark.read.parquet(sink)
+
+
+def late_row_alerts(spark, tables_dir):
+    sink, ck = _stream_dirs(spark, "late_row_alerts")
+    _run_twice(lambda: streams.late_row_alerts(_flight_stream(spark, tables_dir), sink, ck))
+    return spark.read.parquet(sink)
+
+
+def streaming_ingest(spark, tables_dir):
+    out, ck = _stream_dirs(spark, "streaming_ingest")
+    _run_twice(lambda: streams.ingest(_flight_stream(spark, tables_dir), out, ck))
+    return streams.ingest_outcomes(spark, out)
+
+
+def streaming_dedup(spark, tables_dir):
+    sink, ck = _stream_dirs(spark, "streaming_dedup")
+    _run_twice(lambda: streams.first_deliveries(_flight_stream(spark, tables_dir), sink, ck))
+    return streams.read_first_deliveries(spark, sink)
+
+
+def streaming_revision_upsert(spark, tables_dir):
+    sink, ck = _stream_dirs(spark, "streaming_revision_upsert")
+    base_dir = os.path.join(os.path.dirname(sink), "base")
+    # The flight table the corrections merge into: one row per flight,
+    # written once and sorted by flight_id so per-batch lookups skip row groups.
+    revisions.flight_dedup(_flights(spark, tables_dir)).sortWithinPartitions("flight_id").write.parquet(base_dir)
+    base = spark.read.parquet(base_dir)
+    revs = stream_input_table(spark, tables_dir, "delay_revisions")
+    _run_twice(lambda: streams.revision_upsert(revs, base, sink, ck))
+    return streams.read_revised_flights(spark, base, sink)
+
+
+def streaming_request_scoring(spark, tables_dir):
+    sink, ck = _stream_dirs(spark, "streaming_request_scoring")
+    model_path = _saved_logistic_bundle(spark, tables_dir)
+    reqs = stream_input_table(spark, tables_dir, "score_requests")
+    _run_twice(lambda: streams.request_scoring(reqs, model_path, sink, ck))
+    return spark.read.parquet(sink)

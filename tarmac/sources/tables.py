@@ -43,3 +43,19 @@ def stream_table(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(source_dir)
+
+
+def stream_input_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream a table stored as ``<tables_dir>/<name>.parquet``.
+
+    A folder is watched as a whole; a single file is picked out of its
+    parent folder by name, so new files named ``<name>*`` arriving there are
+    read as later micro-batches.
+    """
+    path = table_path(tables_dir, name)
+    if "://" not in path and os.path.isfile(path):
+        return stream_table(spark, tables_dir, name, max_files_per_trigger, file_glob=f"{name}*")
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(path)

@@ -133,3 +133,66 @@ def split_of(flight_id="flight_id") -> Column:
     """
     digest = F.substring(F.md5(F.concat(F.lit(SPLIT_SALT), _col(flight_id).cast("string"))), 1, 4)
     return F.when(digest < F.lit(SPLIT_CUTOFF), F.lit("train")).otherwise(F.lit("test"))
+
+
+# --- the same rules in plain SQL -------------------------------------------
+#
+# Reference SQL (DuckDB dialect) for the expressions above, used to check the
+# queries against an independent engine.  FLIGHTS_DERIVED_SQL adds, to every
+# flight_records row: d_dep (dep_delay, NULL as 0), d_delayed (the label),
+# d_hour, d_month, d_dist (whole miles), d_group, the five filled cause
+# minutes d_c1..d_c5, d_max and d_cause.
+
+WHITE_SPACE_SQL = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+
+
+def hour_sql(column: str) -> str:
+    t = f"trim({column}, {WHITE_SPACE_SQL})"
+    return (
+        f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') "
+        f"THEN TRY_CAST(floor(TRY_CAST({t} AS BIGINT) / 100) AS INTEGER) END"
+    )
+
+
+def split_sql(column: str = "flight_id") -> str:
+    return (
+        f"CASE WHEN substr(md5('{SPLIT_SALT}' || CAST({column} AS VARCHAR)), 1, 4) < '{SPLIT_CUTOFF}' "
+        "THEN 'train' ELSE 'test' END"
+    )
+
+
+FLIGHTS_DERIVED_SQL = f"""
+SELECT *,
+  coalesce(dep_delay, 0) AS d_dep,
+  CASE WHEN coalesce(dep_delay, 0) > {DELAY_THRESHOLD} THEN 1 ELSE 0 END AS d_delayed,
+  {hour_sql("crs_dep_time")} AS d_hour,
+  CAST(month(fl_date) AS INTEGER) AS d_month,
+  TRY_CAST(trunc(distance) AS INTEGER) AS d_dist,
+  CASE WHEN TRY_CAST(trunc(distance) AS INTEGER) < {HAUL_BOUNDS[0]} THEN '{SHORT_HAUL}'
+       WHEN TRY_CAST(trunc(distance) AS INTEGER) < {HAUL_BOUNDS[1]} THEN '{MEDIUM_HAUL}'
+       ELSE '{LONG_HAUL}' END AS d_group,
+  coalesce(carrier_delay, 0) AS d_c1,
+  coalesce(weather_delay, 0) AS d_c2,
+  coalesce(nas_delay, 0) AS d_c3,
+  coalesce(security_delay, 0) AS d_c4,
+  coalesce(late_aircraft_delay, 0) AS d_c5,
+  greatest(coalesce(carrier_delay, 0), coalesce(weather_delay, 0), coalesce(nas_delay, 0),
+           coalesce(security_delay, 0), coalesce(late_aircraft_delay, 0)) AS d_max
+FROM flight_records
+"""
+
+FLIGHTS_WITH_CAUSE_SQL = f"""
+SELECT *,
+  CASE WHEN d_c1 = d_max THEN 'Carrier' WHEN d_c2 = d_max THEN 'Weather'
+       WHEN d_c3 = d_max THEN 'NAS (System)' WHEN d_c4 = d_max THEN 'Security'
+       WHEN d_c5 = d_max THEN 'Late Aircraft' ELSE 'Other/Unknown' END AS d_cause
+FROM ({FLIGHTS_DERIVED_SQL})
+"""
+
+# Model rows: known codes, hour and distance, with their split.
+MODEL_ROWS_SQL = f"""
+SELECT *, {split_sql()} AS d_split
+FROM ({FLIGHTS_DERIVED_SQL})
+WHERE op_unique_carrier IS NOT NULL AND origin IS NOT NULL AND dest IS NOT NULL
+  AND d_hour IS NOT NULL AND distance IS NOT NULL
+"""

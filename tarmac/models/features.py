@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import split_of
+from tarmac.functions.flights import MODEL_ROWS_SQL
 from tarmac.operators.cleaning import training_rows
 from tarmac.operators.common import unpivot_codes
 
@@ -197,3 +198,35 @@ def fitted_state_sizes(fitted: PipelineModel) -> list[tuple[str, int]]:
     n_origin = len(labels[0]) + 1
     n_scale = len(fitted.stages[-1].std)
     return [("index", n_index), ("origin_mean", n_origin), ("scale", n_scale)]
+
+
+# --- reference SQL (DuckDB) for the checks ---------------------------------
+
+_M = f"({MODEL_ROWS_SQL})"
+
+TRAIN_TEST_SPLIT_SQL = f"""
+SELECT d_split AS split, count(*) AS n_rows, CAST(sum(d_delayed) AS BIGINT) AS n_delayed,
+       count(DISTINCT flight_id) AS n_flights
+FROM {_M} GROUP BY d_split
+"""
+
+CATEGORY_INDEX_SQL = f"""
+WITH m AS (SELECT * FROM {_M} WHERE d_split = 'train'),
+u AS (SELECT 'op_unique_carrier' AS column_name, op_unique_carrier AS value FROM m
+      UNION ALL SELECT 'origin', origin FROM m
+      UNION ALL SELECT 'dest', dest FROM m),
+c AS (SELECT column_name, value, count(*) AS n_train FROM u GROUP BY column_name, value)
+SELECT column_name, value,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY n_train DESC, value ASC) - 1 AS INTEGER) AS idx,
+       n_train
+FROM c
+UNION ALL
+SELECT column_name, CAST(NULL AS VARCHAR), CAST(count(*) AS INTEGER), CAST(0 AS BIGINT) FROM c GROUP BY column_name
+"""
+
+ORIGIN_MEAN_TRAIN_ONLY_SQL = f"""
+WITH m AS (SELECT * FROM {_M} WHERE d_split = 'train')
+SELECT origin, avg(d_dep) AS avg_delay_origin, count(*) AS n_train FROM m GROUP BY origin
+UNION ALL
+SELECT CAST(NULL AS VARCHAR), avg(d_dep), count(*) FROM m
+"""

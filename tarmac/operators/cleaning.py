@@ -22,6 +22,7 @@ from tarmac.functions import (
     max_cause_minutes,
     primary_cause,
 )
+from tarmac.functions.flights import FLIGHTS_WITH_CAUSE_SQL
 from tarmac.sources.schemas import CAUSE_COLUMNS
 
 # Identifier and cancellation columns the delay reports do not use.
@@ -139,3 +140,65 @@ def quarantine_rows(flights: DataFrame) -> DataFrame:
 def valid_rows(flights: DataFrame) -> DataFrame:
     """Reports that pass validation, unchanged."""
     return with_validation(flights).where(F.col("reason").isNull()).drop("reason")
+
+
+# --- reference SQL (DuckDB) for the checks ---------------------------------
+
+TYPED_FLIGHTS_SQL = """
+SELECT flight_id, fl_date, op_unique_carrier, fl_num, tail_num, origin, dest,
+  CASE WHEN regexp_full_match(trim(crs_dep_time, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)),
+                              '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+        AND isfinite(TRY_CAST(trim(crs_dep_time, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS DOUBLE))
+       THEN TRY_CAST(trim(crs_dep_time, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS DOUBLE) END
+    AS crs_dep_time,
+  dep_delay, arr_delay,
+  TRY_CAST(trunc(air_time) AS INTEGER) AS air_time,
+  TRY_CAST(trunc(distance) AS INTEGER) AS distance,
+  carrier_delay, weather_delay, nas_delay, security_delay, late_aircraft_delay,
+  cancellation_code, loaded_at
+FROM flight_records
+"""
+
+CLEAN_FLIGHTS_SQL = f"""
+SELECT flight_id, fl_date, op_unique_carrier, origin, dest, crs_dep_time,
+  d_dep AS dep_delay, coalesce(arr_delay, 0) AS arr_delay,
+  TRY_CAST(trunc(air_time) AS INTEGER) AS air_time, d_dist AS distance,
+  d_c1 AS carrier_delay, d_c2 AS weather_delay, d_c3 AS nas_delay,
+  d_c4 AS security_delay, d_c5 AS late_aircraft_delay, loaded_at,
+  d_delayed AS is_delayed, d_hour AS dep_hour, d_month AS fl_month,
+  d_group AS distance_group, d_max AS max_delay_min, d_cause AS primary_delay_cause
+FROM ({FLIGHTS_WITH_CAUSE_SQL})
+"""
+
+TRAINING_ROWS_SQL = f"""
+SELECT flight_id, loaded_at, fl_date, op_unique_carrier, origin, dest, distance,
+  d_hour AS dep_hour, d_month AS fl_month, d_dep AS dep_delay, d_delayed AS is_delayed
+FROM ({FLIGHTS_WITH_CAUSE_SQL})
+WHERE op_unique_carrier IS NOT NULL AND origin IS NOT NULL AND dest IS NOT NULL
+"""
+
+LATE_DEPARTURES_SQL = """
+SELECT flight_id, loaded_at, op_unique_carrier, dep_delay
+FROM flight_records WHERE coalesce(dep_delay, 0) > 0
+"""
+
+DELAYED_FLIGHTS_SQL = f"""
+SELECT flight_id, loaded_at, op_unique_carrier, dep_delay, d_hour AS dep_hour,
+  d_max AS max_delay_min, d_cause AS primary_delay_cause
+FROM ({FLIGHTS_WITH_CAUSE_SQL}) WHERE d_delayed = 1
+"""
+
+QUARANTINE_ROWS_SQL = f"""
+SELECT * EXCLUDE (reason), reason FROM (
+  SELECT flight_id, fl_date, op_unique_carrier, fl_num, tail_num, origin, dest, crs_dep_time,
+    dep_delay, arr_delay, air_time, distance, carrier_delay, weather_delay, nas_delay,
+    security_delay, late_aircraft_delay, cancellation_code, loaded_at,
+    CASE WHEN crs_dep_time IS NOT NULL AND d_hour IS NULL THEN 'bad_time'
+         WHEN op_unique_carrier IS NULL OR origin IS NULL OR dest IS NULL THEN 'missing_key' END AS reason
+  FROM ({FLIGHTS_WITH_CAUSE_SQL}))
+WHERE reason IS NOT NULL
+"""
+
+CAPPED_INPUT_SQL = """
+SELECT * FROM flight_records ORDER BY flight_id, loaded_at LIMIT 200000
+"""

@@ -45,3 +45,17 @@ def unpivot_codes(df: DataFrame, columns: list[str], name: str = "column_name",
             F.array(*[F.struct(F.lit(c).alias(name), F.col(c).alias(value)) for c in columns])
         )
     )
+
+
+def join_lookup(big: DataFrame, lookup: DataFrame, key: str, how: str = "left", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join a derived lookup (one row per key) onto a large table.
+
+    The lookup is materialised once in the shared checkpoint folder and
+    counted; it is broadcast only when that count is within ``max_rows``,
+    otherwise both sides are shuffled on the key.
+    """
+    from tarmac.workspace import cut_lineage
+
+    fixed = cut_lineage(lookup)
+    side = F.broadcast(fixed) if fixed.count() <= max_rows else fixed
+    return big.join(side, key, how)

@@ -23,7 +23,8 @@ from tarmac.functions import (
     trim_space,
 )
 from tarmac.operators.common import small_side, unpivot_codes
-from tarmac.sources.schemas import CAUSE_COLUMNS
+from tarmac.functions.flights import FLIGHTS_WITH_CAUSE_SQL, WHITE_SPACE_SQL, hour_sql
+from tarmac.sources.schemas import CAUSE_COLUMNS, FLIGHT_RECORDS
 
 CODE_COLUMNS = ["op_unique_carrier", "origin", "dest"]
 
@@ -180,3 +181,70 @@ def score_request_check(requests: DataFrame, known_origins: DataFrame) -> DataFr
     one = flagged.agg(*[F.count(F.when(F.col(i), F.lit(1))).alias(i) for i in issues])
     rows = F.array(*[F.struct(F.lit(i).alias("issue"), F.col(i).alias("n_requests")) for i in issues])
     return one.select(F.inline(rows))
+
+
+# --- reference SQL (DuckDB) for the checks ---------------------------------
+
+_F = f"({FLIGHTS_WITH_CAUSE_SQL})"
+
+DATA_QUALITY_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{f.name}' AS column_name, count(*) AS n_rows, count(*) - count({f.name}) AS n_null, "
+    f"count(DISTINCT {f.name}) AS n_distinct FROM flight_records"
+    for f in FLIGHT_RECORDS.fields
+)
+
+KEY_VARIANTS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, upper(trim({c}, {WHITE_SPACE_SQL})) AS canonical,
+       count(DISTINCT {c}) AS n_spellings, count(*) AS n_rows,
+       count(*) FILTER (WHERE {c} <> upper(trim({c}, {WHITE_SPACE_SQL}))) AS n_non_canonical
+FROM flight_records WHERE {c} IS NOT NULL GROUP BY 2 HAVING count(DISTINCT {c}) >= 2"""
+    for c in CODE_COLUMNS
+)
+
+UNKNOWN_AIRPORTS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, {c} AS code, count(*) AS n_rows,
+       bool_or(upper(trim({c}, {WHITE_SPACE_SQL})) IN (SELECT airport_code FROM airports)) AS fixable
+FROM flight_records WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT airport_code FROM airports)
+GROUP BY {c}"""
+    for c in ("origin", "dest")
+)
+
+SCHEDULED_HOUR_SQL = f"""
+SELECT crs_dep_time, {hour_sql("crs_dep_time")} AS dep_hour, count(*) AS n_rows
+FROM flight_records GROUP BY crs_dep_time
+"""
+
+DISTANCE_GROUPS_SQL = f"""
+SELECT d_group AS distance_group, count(*) AS n_rows,
+       count(*) FILTER (WHERE distance IS NULL) AS n_null_distance,
+       min(d_dist) AS min_distance, max(d_dist) AS max_distance
+FROM {_F} GROUP BY d_group
+"""
+
+PRIMARY_CAUSES_SQL = f"""
+SELECT d_cause AS primary_delay_cause, count(*) AS n_flights,
+       count(*) FILTER (WHERE d_c1 = 0 AND d_c2 = 0 AND d_c3 = 0 AND d_c4 = 0 AND d_c5 = 0) AS n_no_cause
+FROM {_F} WHERE d_delayed = 1 GROUP BY d_cause
+"""
+
+SCORE_REQUEST_CHECK_SQL = f"""
+WITH known AS (SELECT DISTINCT origin FROM flight_records
+               WHERE op_unique_carrier IS NOT NULL AND origin IS NOT NULL AND dest IS NOT NULL),
+r AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY fl_date, op_unique_carrier, fl_num, origin, dest, crs_dep_time
+                       ORDER BY request_id) AS rn
+  FROM score_requests),
+flags AS (
+  SELECT (op_unique_carrier IS NULL OR origin IS NULL OR dest IS NULL) AS null_key,
+         ({hour_sql("crs_dep_time")}) IS NULL AS bad_time,
+         distance IS NULL AS null_distance,
+         origin IS NOT NULL AND origin NOT IN (SELECT origin FROM known) AS unseen_origin,
+         rn > 1 AS repeat_request
+  FROM r)
+SELECT 'null_key' AS issue, count(*) FILTER (WHERE null_key) AS n_requests FROM flags
+UNION ALL SELECT 'bad_time', count(*) FILTER (WHERE bad_time) FROM flags
+UNION ALL SELECT 'null_distance', count(*) FILTER (WHERE null_distance) FROM flags
+UNION ALL SELECT 'unseen_origin', count(*) FILTER (WHERE unseen_origin) FROM flags
+UNION ALL SELECT 'repeat_request', count(*) FILTER (WHERE repeat_request) FROM flags
+"""

@@ -26,10 +26,12 @@ from tarmac.functions import (
 )
 from tarmac.operators.common import (
     counts_with_delayed,
+    join_lookup,
     ranked_top,
     small_side,
     with_rate,
 )
+from tarmac.functions.flights import FLIGHTS_WITH_CAUSE_SQL
 from tarmac.sources.schemas import CAUSE_COLUMNS
 
 
@@ -346,3 +348,214 @@ def late_loaded_rows(flights: DataFrame, max_days: int = 7) -> DataFrame:
         F.count(F.when(lag > F.lit(max_days), F.lit(1))).alias("n_late"),
         F.max(lag).alias("max_lag_days"),
     )
+
+
+def origin_avg_delay(training: DataFrame) -> DataFrame:
+    """Mean filled departure delay per origin over training rows: the
+    congestion feature.  Early departures and missing delays (as 0) count."""
+    return training.groupBy("origin").agg(
+        F.avg("dep_delay").alias("avg_delay_origin"), F.count(F.lit(1)).alias("n_flights")
+    )
+
+
+def origin_enrich(training: DataFrame) -> DataFrame:
+    """Each training row with its origin's mean delay, row count unchanged.
+
+    The per-origin means are a small lookup joined back onto every row;
+    a window over origin would instead shuffle every row by origin, with a
+    hub airport landing in one task.
+    """
+    lookup = origin_avg_delay(training).select("origin", "avg_delay_origin")
+    return join_lookup(training, lookup, "origin").select(
+        "flight_id", "loaded_at", "origin", "dep_delay", "is_delayed", "avg_delay_origin"
+    )
+
+
+# --- reference SQL (DuckDB) for the checks ---------------------------------
+
+_F = f"({FLIGHTS_WITH_CAUSE_SQL})"
+
+TOP_CARRIERS_SQL = f"""
+WITH g AS (
+  SELECT op_unique_carrier, avg(d_dep) AS avg_dep_delay_min, count(*) AS total_delayed_flights
+  FROM {_F} WHERE d_dep > 0 GROUP BY op_unique_carrier)
+SELECT CAST(row_number() OVER (ORDER BY avg_dep_delay_min DESC, op_unique_carrier ASC NULLS LAST) AS INTEGER)
+         AS position,
+       op_unique_carrier, avg_dep_delay_min, CAST(total_delayed_flights AS BIGINT) AS total_delayed_flights
+FROM g ORDER BY position LIMIT 10
+"""
+
+HOURLY_DELAYS_SQL = f"""
+SELECT d_hour AS dep_hour, count(*) AS delay_count FROM {_F} WHERE d_delayed = 1 GROUP BY d_hour
+"""
+
+DISTANCE_RATE_SQL = f"""
+SELECT d_group AS distance_group, CAST(sum(d_delayed) AS BIGINT) AS total_delayed,
+       count(*) AS total_flights, 100.0 * sum(d_delayed) / count(*) AS delay_rate
+FROM {_F} GROUP BY d_group
+"""
+
+DELAY_CAUSE_BREAKDOWN_SQL = f"""
+SELECT d_cause AS primary_delay_cause, sum(d_max) AS total_delay_minutes
+FROM {_F} WHERE d_delayed = 1 GROUP BY d_cause
+"""
+
+CAUSE_SHARE_SQL = f"""
+WITH b AS ({DELAY_CAUSE_BREAKDOWN_SQL})
+SELECT primary_delay_cause, total_delay_minutes,
+  CASE WHEN sum(total_delay_minutes) OVER () <> 0
+       THEN 100.0 * total_delay_minutes / sum(total_delay_minutes) OVER () END AS percentage
+FROM b
+"""
+
+CARRIER_REPORT_NAMED_SQL = f"""
+SELECT t.position, t.op_unique_carrier, c.carrier_name, t.avg_dep_delay_min, t.total_delayed_flights
+FROM ({TOP_CARRIERS_SQL}) t LEFT JOIN carriers c ON c.carrier_code = t.op_unique_carrier
+"""
+
+ALL_CAUSE_MINUTES_SQL = f"""
+WITH d AS (SELECT * FROM {_F} WHERE d_delayed = 1),
+causes AS (
+  SELECT 'Carrier' AS cause, sum(d_c1) AS total_minutes FROM d
+  UNION ALL SELECT 'Weather', sum(d_c2) FROM d
+  UNION ALL SELECT 'NAS (System)', sum(d_c3) FROM d
+  UNION ALL SELECT 'Security', sum(d_c4) FROM d
+  UNION ALL SELECT 'Late Aircraft', sum(d_c5) FROM d),
+prim AS (SELECT d_cause, sum(d_max) AS m FROM d GROUP BY d_cause)
+SELECT cause, coalesce(total_minutes, 0) AS total_minutes, coalesce(m, 0) AS primary_minutes
+FROM causes LEFT JOIN prim ON prim.d_cause = causes.cause
+"""
+
+MONTHLY_DELAY_TREND_SQL = f"""
+SELECT d_month AS fl_month, count(*) AS n_flights, CAST(sum(d_delayed) AS BIGINT) AS n_delayed,
+       100.0 * sum(d_delayed) / count(*) AS delay_rate, avg(d_dep) AS avg_dep_delay
+FROM {_F} GROUP BY d_month
+"""
+
+CARRIER_MONTH_RATES_SQL = f"""
+SELECT op_unique_carrier, d_month AS fl_month, count(*) AS n_flights,
+       CAST(sum(d_delayed) AS BIGINT) AS n_delayed, 100.0 * sum(d_delayed) / count(*) AS delay_rate
+FROM {_F} GROUP BY op_unique_carrier, d_month
+"""
+
+ROUTE_DELAY_RATES_SQL = f"""
+SELECT origin, dest, count(*) AS n_flights, CAST(sum(d_delayed) AS BIGINT) AS n_delayed,
+       100.0 * sum(d_delayed) / count(*) AS delay_rate, avg(d_dep) AS avg_dep_delay,
+       max(distance) AS distance
+FROM {_F} WHERE origin IS NOT NULL AND dest IS NOT NULL GROUP BY origin, dest
+"""
+
+TOP_DELAY_ORIGINS_SQL = f"""
+WITH g AS (
+  SELECT origin, count(*) AS n_flights, CAST(sum(d_delayed) AS BIGINT) AS n_delayed,
+         100.0 * sum(d_delayed) / count(*) AS delay_rate
+  FROM {_F} WHERE origin IS NOT NULL GROUP BY origin)
+SELECT CAST(row_number() OVER (ORDER BY delay_rate DESC, n_flights DESC, origin ASC) AS INTEGER) AS position,
+       origin, n_flights, n_delayed, delay_rate
+FROM g ORDER BY position LIMIT 10
+"""
+
+REGION_DELAY_REPORT_SQL = f"""
+WITH f AS (SELECT * FROM {_F})
+SELECT a.region, count(*) AS n_flights, CAST(sum(f.d_delayed) AS BIGINT) AS n_delayed,
+       100.0 * sum(f.d_delayed) / count(*) AS delay_rate, count(DISTINCT a.airport_code) AS n_airports
+FROM f LEFT JOIN airports a ON a.airport_code = f.origin
+GROUP BY a.region
+"""
+
+ORIGIN_TRAFFIC_SHARE_SQL = """
+WITH g AS (SELECT origin, count(*) AS n_flights FROM flight_records GROUP BY origin)
+SELECT origin, n_flights, 100.0 * n_flights / sum(n_flights) OVER () AS share,
+       CAST(row_number() OVER (ORDER BY n_flights DESC, origin ASC NULLS LAST) AS INTEGER) AS rank
+FROM g
+"""
+
+CARRIER_HOUR_COUNTS_SQL = f"""
+WITH g AS (SELECT op_unique_carrier, d_hour AS dep_hour, count(*) AS delay_count
+           FROM {_F} WHERE d_delayed = 1 GROUP BY op_unique_carrier, d_hour)
+SELECT g.op_unique_carrier, g.dep_hour, c.carrier_name, g.delay_count
+FROM g LEFT JOIN carriers c ON c.carrier_code = g.op_unique_carrier
+"""
+
+ARR_DEP_DELAY_CORRELATION_SQL = """
+WITH p AS (SELECT * FROM flight_records WHERE dep_delay IS NOT NULL AND arr_delay IS NOT NULL)
+SELECT 'carrier' AS scope, op_unique_carrier, count(*) AS n_pairs,
+       CASE WHEN count(*) >= 2 AND NOT isnan(corr(dep_delay, arr_delay)) THEN corr(dep_delay, arr_delay) END
+         AS correlation,
+       avg(arr_delay - dep_delay) AS mean_gain
+FROM p GROUP BY op_unique_carrier
+UNION ALL
+SELECT 'all', CAST(NULL AS VARCHAR), count(*),
+       CASE WHEN count(*) >= 2 AND NOT isnan(corr(dep_delay, arr_delay)) THEN corr(dep_delay, arr_delay) END,
+       avg(arr_delay - dep_delay)
+FROM p
+"""
+
+AIR_TIME_PROFILE_SQL = f"""
+SELECT d_group AS distance_group, count(*) AS n_flights, avg(air_time) AS avg_air_time,
+       min(air_time) AS min_air_time, max(air_time) AS max_air_time,
+       avg(distance / (air_time / 60.0)) AS avg_speed_mph
+FROM {_F} WHERE air_time > 0 GROUP BY d_group
+"""
+
+CANCELLATION_SUMMARY_SQL = """
+WITH t AS (SELECT op_unique_carrier, count(*) AS n FROM flight_records GROUP BY op_unique_carrier),
+c AS (SELECT op_unique_carrier, cancellation_code, count(*) AS n_cancelled
+      FROM flight_records WHERE cancellation_code IS NOT NULL GROUP BY ALL)
+SELECT c.op_unique_carrier, c.cancellation_code, c.n_cancelled, 100.0 * c.n_cancelled / t.n AS share
+FROM c JOIN t ON t.op_unique_carrier IS NOT DISTINCT FROM c.op_unique_carrier
+"""
+
+CARRIER_ON_TIME_RANK_SQL = f"""
+WITH g AS (SELECT op_unique_carrier, count(*) AS n_flights,
+                  100.0 * sum(1 - d_delayed) / count(*) AS on_time_rate
+           FROM {_F} WHERE op_unique_carrier IS NOT NULL GROUP BY op_unique_carrier)
+SELECT g.op_unique_carrier, c.carrier_name, g.n_flights, g.on_time_rate,
+       CAST(dense_rank() OVER (ORDER BY g.on_time_rate DESC) AS INTEGER) AS rank
+FROM g LEFT JOIN carriers c ON c.carrier_code = g.op_unique_carrier
+"""
+
+ROLLING_ORIGIN_DELAY_7D_SQL = f"""
+WITH d AS (SELECT origin, fl_date, count(*) AS n_day, sum(d_delayed) AS k
+           FROM {_F} WHERE origin IS NOT NULL GROUP BY origin, fl_date),
+w AS (SELECT origin, fl_date, n_day,
+             sum(n_day) OVER (PARTITION BY origin ORDER BY fl_date
+                              RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS n_7d,
+             sum(k) OVER (PARTITION BY origin ORDER BY fl_date
+                          RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS delayed_7d
+      FROM d)
+SELECT origin, fl_date, n_day, CAST(n_7d AS BIGINT) AS n_7d, CAST(delayed_7d AS BIGINT) AS delayed_7d,
+       100.0 * delayed_7d / n_7d AS rate_7d
+FROM w
+"""
+
+HUB_HOURLY_PROFILE_SQL = f"""
+WITH hub AS (SELECT origin FROM flight_records WHERE origin IS NOT NULL
+             GROUP BY origin ORDER BY count(*) DESC, origin ASC LIMIT 1)
+SELECT CASE WHEN f.origin = (SELECT origin FROM hub) THEN 'hub' ELSE 'other' END AS scope,
+       d_hour AS dep_hour, count(*) AS n_flights, CAST(sum(d_delayed) AS BIGINT) AS n_delayed,
+       100.0 * sum(d_delayed) / count(*) AS delay_rate
+FROM {_F} f GROUP BY ALL
+"""
+
+LATE_LOADED_ROWS_SQL = """
+SELECT CAST(month(fl_date) AS INTEGER) AS fl_month, count(*) AS n_rows,
+       count(*) FILTER (WHERE date_diff('day', fl_date, CAST(loaded_at AS DATE)) > 7) AS n_late,
+       CAST(max(date_diff('day', fl_date, CAST(loaded_at AS DATE))) AS INTEGER) AS max_lag_days
+FROM flight_records GROUP BY ALL
+"""
+
+ORIGIN_AVG_DELAY_SQL = """
+SELECT origin, avg(coalesce(dep_delay, 0)) AS avg_delay_origin, count(*) AS n_flights
+FROM flight_records
+WHERE op_unique_carrier IS NOT NULL AND origin IS NOT NULL AND dest IS NOT NULL
+GROUP BY origin
+"""
+
+ORIGIN_ENRICH_SQL = f"""
+WITH t AS (SELECT * FROM {_F}
+           WHERE op_unique_carrier IS NOT NULL AND origin IS NOT NULL AND dest IS NOT NULL)
+SELECT t.flight_id, t.loaded_at, t.origin, t.d_dep AS dep_delay, t.d_delayed AS is_delayed,
+       m.avg_delay_origin
+FROM t LEFT JOIN ({ORIGIN_AVG_DELAY_SQL}) m ON m.origin = t.origin
+"""

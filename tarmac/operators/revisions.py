@@ -177,3 +177,86 @@ def tail_daily_rotations(flights: DataFrame) -> DataFrame:
             F.sum(filled("dep_delay")).alias("total_dep_delay"),
         )
     )
+
+
+# --- reference SQL (DuckDB) for the checks ---------------------------------
+
+_FLIGHT_COLUMNS = (
+    "flight_id, fl_date, op_unique_carrier, fl_num, tail_num, origin, dest, crs_dep_time, "
+    "dep_delay, arr_delay, air_time, distance, carrier_delay, weather_delay, nas_delay, "
+    "security_delay, late_aircraft_delay, cancellation_code, loaded_at"
+)
+
+FLIGHT_DEDUP_SQL = f"""
+SELECT {_FLIGHT_COLUMNS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY flight_id ORDER BY loaded_at DESC) AS rn FROM flight_records)
+WHERE rn = 1
+"""
+
+REVISION_LATEST_SQL = """
+WITH r AS (SELECT DISTINCT * FROM delay_revisions),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY flight_id ORDER BY revised_at DESC, revision_id DESC) AS rn,
+                  count(DISTINCT revision_id) OVER (PARTITION BY flight_id) AS n_revisions
+           FROM r)
+SELECT flight_id, revision_id, lower(trim(change_type, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)))
+         AS change_type,
+       revised_at, dep_delay, arr_delay, carrier_delay, weather_delay, nas_delay, security_delay,
+       late_aircraft_delay, n_revisions
+FROM ranked WHERE rn = 1
+"""
+
+REVISION_MERGE_SQL = f"""
+WITH b AS ({FLIGHT_DEDUP_SQL}), w AS ({REVISION_LATEST_SQL}),
+j AS (SELECT b.*, w.change_type AS w_type, w.revised_at AS w_at,
+             w.dep_delay AS w_dep, w.arr_delay AS w_arr, w.carrier_delay AS w_c1, w.weather_delay AS w_c2,
+             w.nas_delay AS w_c3, w.security_delay AS w_c4, w.late_aircraft_delay AS w_c5,
+             coalesce(w.revised_at > b.loaded_at, false) AS applies
+      FROM b LEFT JOIN w ON w.flight_id = b.flight_id)
+SELECT flight_id, fl_date, op_unique_carrier, fl_num, tail_num, origin, dest, crs_dep_time,
+  CASE WHEN applies AND w_type = 'update' THEN w_dep ELSE dep_delay END AS dep_delay,
+  CASE WHEN applies AND w_type = 'update' THEN w_arr ELSE arr_delay END AS arr_delay,
+  air_time, distance,
+  CASE WHEN applies AND w_type = 'update' THEN w_c1 ELSE carrier_delay END AS carrier_delay,
+  CASE WHEN applies AND w_type = 'update' THEN w_c2 ELSE weather_delay END AS weather_delay,
+  CASE WHEN applies AND w_type = 'update' THEN w_c3 ELSE nas_delay END AS nas_delay,
+  CASE WHEN applies AND w_type = 'update' THEN w_c4 ELSE security_delay END AS security_delay,
+  CASE WHEN applies AND w_type = 'update' THEN w_c5 ELSE late_aircraft_delay END AS late_aircraft_delay,
+  cancellation_code, loaded_at
+FROM j WHERE NOT (applies AND w_type = 'delete')
+"""
+
+ORPHAN_REVISIONS_SQL = """
+SELECT DISTINCT revision_id, flight_id, revised_at, change_type FROM delay_revisions
+WHERE flight_id NOT IN (SELECT flight_id FROM flight_records)
+"""
+
+REREPORT_CHANGES_SQL = """
+WITH l AS (SELECT DISTINCT flight_id, loaded_at, dep_delay FROM flight_records),
+g AS (SELECT flight_id, count(*) AS n_reports, min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+      FROM l GROUP BY flight_id HAVING count(*) >= 2)
+SELECT g.flight_id, g.n_reports, g.first_loaded_at, g.last_loaded_at,
+       a.dep_delay AS first_dep_delay, z.dep_delay AS last_dep_delay,
+       a.dep_delay IS DISTINCT FROM z.dep_delay AS changed
+FROM g JOIN l a ON a.flight_id = g.flight_id AND a.loaded_at = g.first_loaded_at
+       JOIN l z ON z.flight_id = g.flight_id AND z.loaded_at = g.last_loaded_at
+"""
+
+DUPLICATE_DELIVERIES_SQL = f"""
+SELECT (SELECT count(*) FROM flight_records) AS n_rows,
+       (SELECT count(DISTINCT flight_id) FROM flight_records) AS n_flights,
+       (SELECT count(*) FROM flight_records) - (SELECT count(*) FROM (SELECT DISTINCT * FROM flight_records))
+         AS n_exact_repeats,
+       (SELECT count(*) FROM ({REREPORT_CHANGES_SQL})) AS n_rereported_flights,
+       (SELECT count(*) FROM ({REREPORT_CHANGES_SQL}) WHERE changed) AS n_changed_flights
+"""
+
+TAIL_DAILY_ROTATIONS_SQL = f"""
+WITH d AS ({FLIGHT_DEDUP_SQL})
+SELECT tail_num, fl_date, count(*) AS n_legs,
+       CAST(sum(CASE WHEN coalesce(dep_delay, 0) > 15 THEN 1 ELSE 0 END) AS BIGINT) AS n_delayed,
+       min(h) AS first_hour, max(h) AS last_hour, sum(coalesce(dep_delay, 0)) AS total_dep_delay
+FROM (SELECT *, CASE WHEN regexp_full_match(trim(crs_dep_time, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '[+-]?[0-9]+')
+                     THEN TRY_CAST(floor(TRY_CAST(trim(crs_dep_time, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS BIGINT) / 100) AS INTEGER) END AS h
+      FROM d)
+WHERE tail_num IS NOT NULL GROUP BY tail_num, fl_date
+"""

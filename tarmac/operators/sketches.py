@@ -7,27 +7,43 @@ holding a third of all reports costs the same per task as a small one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import delayed_flag
 
 QUANTILES = (0.5, 0.9, 0.99)
+PERCENTS = (50, 90, 99)
 
 
 def exact_delay_percentiles(flights: DataFrame) -> DataFrame:
     """Exact p50/p90/p99 of departure delay per carrier (non-NULL delays only).
 
-    The p-quantile is the value at rank ceil(p * n), which is what
-    ``percentile_disc`` returns.  Its per-group state is a value -> count
-    map, bounded by the distinct whole-minute delays, not by the row count.
+    The p-quantile is the value at rank ceil(p * n), computed in integer
+    arithmetic.  Reports are first reduced to (carrier, delay value) counts,
+    so the per-carrier running-count window spans distinct whole-minute
+    delays, not rows: a carrier with a third of all reports costs no more
+    than its number of distinct delay values.
     """
-    rows = flights.where(F.col("dep_delay").isNotNull())
-    quant = [
-        F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY dep_delay)").alias(name)
-        for p, name in zip(QUANTILES, ("p50", "p90", "p99"))
-    ]
-    return rows.groupBy("op_unique_carrier").agg(F.count(F.lit(1)).alias("n_values"), *quant)
+    values = (
+        flights.where(F.col("dep_delay").isNotNull())
+        .groupBy("op_unique_carrier", "dep_delay")
+        .agg(F.count(F.lit(1)).alias("k"))
+    )
+    up_to = Window.partitionBy("op_unique_carrier").orderBy("dep_delay").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    ranked = values.withColumns(
+        {
+            "cum": F.sum("k").over(up_to),
+            "n": F.sum("k").over(Window.partitionBy("op_unique_carrier")),
+        }
+    )
+    picks = []
+    for pct, name in zip(PERCENTS, ("p50", "p90", "p99")):
+        target = F.floor((F.col("n") * pct + 99) / 100)
+        picks.append(F.min(F.when(F.col("cum") >= target, F.col("dep_delay"))).alias(name))
+    return ranked.groupBy("op_unique_carrier").agg(F.max("n").cast("bigint").alias("n_values"), *picks)
 
 
 def approx_delay_percentiles(flights: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -85,3 +101,19 @@ def sampled_delay_rate(flights: DataFrame, fraction: float = 0.01, seed: int = 4
         F.count(F.lit(1)).alias("n_sampled"),
         (F.lit(100.0) * F.avg(delayed_flag())).alias("est_rate"),
     )
+
+
+# --- reference SQL (DuckDB) for the checks ---------------------------------
+
+EXACT_DELAY_PERCENTILES_SQL = """
+WITH r AS (
+  SELECT op_unique_carrier, dep_delay,
+         row_number() OVER (PARTITION BY op_unique_carrier ORDER BY dep_delay) AS rn,
+         count(*) OVER (PARTITION BY op_unique_carrier) AS n
+  FROM flight_records WHERE dep_delay IS NOT NULL)
+SELECT op_unique_carrier, max(n) AS n_values,
+       min(dep_delay) FILTER (WHERE rn >= (n * 50 + 99) // 100) AS p50,
+       min(dep_delay) FILTER (WHERE rn >= (n * 90 + 99) // 100) AS p90,
+       min(dep_delay) FILTER (WHERE rn >= (n * 99 + 99) // 100) AS p99
+FROM r GROUP BY op_unique_carrier
+"""

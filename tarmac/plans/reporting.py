@@ -33,13 +33,14 @@ from tarmac.operators.reports import (
 from tarmac.operators.revisions import revision_merge
 from tarmac.sources.tables import read_table
 
-# Output columns and row order of each analysis report.
-REPORT_ORDER = {
-    "top_carriers": [F.col("position").asc()],
-    "hourly_delays": [F.col("dep_hour").asc_nulls_first()],
-    "distance_rate": [F.col("delay_rate").desc(), F.col("distance_group").asc()],
-    "delay_cause_breakdown": [F.col("total_delay_minutes").desc(), F.col("primary_delay_cause").asc()],
-}
+def report_order(name: str) -> list:
+    """Row order of each written analysis report."""
+    return {
+        "top_carriers": [F.col("position").asc()],
+        "hourly_delays": [F.col("dep_hour").asc_nulls_first()],
+        "distance_rate": [F.col("delay_rate").desc(), F.col("distance_group").asc()],
+        "delay_cause_breakdown": [F.col("total_delay_minutes").desc(), F.col("primary_delay_cause").asc()],
+    }[name]
 
 # Declared schemas for reading written reports back.
 REPORT_SCHEMAS = {
@@ -100,7 +101,7 @@ def analysis_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFram
         written = []
         for name, report in analysis_reports(clean).items():
             path = os.path.join(out_dir, name)
-            written.append((name, write_report(report, path, REPORT_ORDER[name]), path))
+            written.append((name, write_report(report, path, report_order(name)), path))
     finally:
         clean.unpersist()
     schema = StructType(

@@ -162,6 +162,14 @@ def hub_hourly_profile(spark, tables_dir):
     return reports.hub_hourly_profile(_flights(spark, tables_dir))
 
 
+def origin_avg_delay(spark, tables_dir):
+    return reports.origin_avg_delay(cleaning.training_rows(_flights(spark, tables_dir)))
+
+
+def origin_enrich(spark, tables_dir):
+    return reports.origin_enrich(cleaning.training_rows(_flights(spark, tables_dir)))
+
+
 def late_loaded_rows(spark, tables_dir):
     return reports.late_loaded_rows(_flights(spark, tables_dir))
 

@@ -41,7 +41,9 @@ from tarmac.models.metrics import accuracy_and_majority, roc_auc
 FOREST_TREES = [10, 20]
 FOREST_DEPTHS = [5, 10]
 CV_FOLDS = 3
-CV_PARALLELISM = 2
+# Grid fits run concurrently; each fit's split search is a driver-side step
+# between distributed passes, so overlapping fits keeps executors busy.
+CV_PARALLELISM = 4
 SEED = 42
 
 
@@ -70,6 +72,10 @@ def forest(num_trees: int = 10, max_depth: int = 5) -> RandomForestClassifier:
         impurity="gini",
         bootstrap=True,
         seed=SEED,
+        # Larger per-pass histogram budget and cached node ids: fewer passes
+        # over the data for deep trees, same model definition.
+        maxMemoryInMB=512,
+        cacheNodeIds=True,
     )
 
 
@@ -96,7 +102,8 @@ def cross_validate_forest(train: DataFrame) -> CrossValidatorModel:
         parallelism=CV_PARALLELISM,
         seed=SEED,
     )
-    return cv.fit(with_fold(train))
+    # Only the columns the forest reads are cached per fold.
+    return cv.fit(with_fold(train.select("flight_id", "features", LABEL)))
 
 
 def grid_results(cv_model: CrossValidatorModel) -> list[tuple[int, int, int, float]]:
@@ -159,10 +166,17 @@ class TrainedModels:
         self.test.unpersist()
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Hash-partition model rows by flight so every core takes part in the
+    iterative fits; never fewer partitions than the input already has."""
+    target = max(rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
+    return rows.repartition(target, "flight_id")
+
+
 def prepare(flights: DataFrame) -> TrainedModels:
     """Model rows, split, feature stages fitted on training rows, and the
     transformed train and test sets (persisted, as every fit rescans them)."""
-    rows = model_rows(flights)
+    rows = spread(model_rows(flights))
     train_rows = train_part(rows).persist(StorageLevel.MEMORY_AND_DISK)
     fitted = fit_feature_stages(train_rows)
     train = fitted.transform(train_rows).persist(StorageLevel.MEMORY_AND_DISK)

@@ -57,26 +57,25 @@ def table_summary(tables: dict[str, DataFrame]) -> DataFrame:
 def data_quality_report(flights: DataFrame) -> DataFrame:
     """Per column: rows, NULLs and exact distinct non-NULL values.
 
-    All columns are profiled in one aggregation; Spark expands the distinct
-    counts so each column is deduplicated map-side before the shuffle.
+    Each column is profiled by its own aggregation over a one-column scan,
+    deduplicated map-side before its shuffle; the per-column results are
+    unioned, so the columns are profiled in parallel and no row is
+    replicated once per column.
     """
-    cols = flights.columns
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
-    for i, c in enumerate(cols):
-        aggs.append(F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(f"null_{i}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"distinct_{i}"))
-    one = flights.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
+    parts = []
+    for c in flights.columns:
+        parts.append(
+            flights.select(c).agg(
                 F.lit(c).alias("column_name"),
-                F.col(f"null_{i}").alias("n_null"),
-                F.col(f"distinct_{i}").alias("n_distinct"),
+                F.count(F.lit(1)).alias("n_rows"),
+                F.count(F.when(F.col(c).isNull(), F.lit(1))).alias("n_null"),
+                F.count_distinct(F.col(c)).alias("n_distinct"),
             )
-            for i, c in enumerate(cols)
-        ]
-    )
-    return one.select(F.inline(rows), "n_rows").select("column_name", "n_rows", "n_null", "n_distinct")
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def key_variants(flights: DataFrame) -> DataFrame:

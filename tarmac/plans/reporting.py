@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
@@ -78,16 +78,11 @@ def analysis_reports(clean: DataFrame) -> dict[str, DataFrame]:
 
 def write_report(report: DataFrame, path: str, order=None) -> int:
     """Write a (small) report as one sorted CSV file with a header, replacing
-    earlier output, and return its row count.
-
-    The count is observed during the write itself (above the sort, so the
-    sort's sampling pass is not counted), not by a second action.
-    """
+    earlier output, and return the row count read back from the folder."""
     out = report.orderBy(*order) if order else report
-    obs = Observation("rows")
-    out = out.coalesce(1).observe(obs, F.count(F.lit(1)).alias("n"))
-    out.write.mode("overwrite").option("header", True).csv(path)
-    return int(obs.get["n"])
+    out.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    back = report.sparkSession.read.schema(report.schema).option("header", True).csv(path)
+    return back.count()
 
 
 def analysis_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
@@ -143,22 +138,12 @@ def flight_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFra
 
     Clean rows go to ``<out_dir>/flights`` partitioned by ``fl_month``; bad
     rows, unchanged plus ``reason``, to ``<out_dir>/quarantine``, also by
-    month.  Rewriting replaces only the months written.  Row counts are
-    observed during the writes, so the input is scanned once per output.
+    month.  Rewriting replaces only the months written.  Returns the rows
+    per outcome.
     """
     validated = with_validation(read_table(spark, tables_dir, "flight_records"))
     bad = validated.where(F.col("reason").isNotNull())
     good = clean_flights(validated.where(F.col("reason").isNull()).drop("reason"))
-
-    bad_obs = Observation("quarantine")
-    good_obs = Observation("clean")
-    bad = bad.observe(
-        bad_obs,
-        F.count(F.when(F.col("reason") == "bad_time", F.lit(1))).alias("bad_time"),
-        F.count(F.when(F.col("reason") == "missing_key", F.lit(1))).alias("missing_key"),
-    )
-    good = good.observe(good_obs, F.count(F.lit(1)).alias("clean"))
-
     (
         bad.withColumn("fl_month", F.month("fl_date"))
         .write.mode("overwrite")
@@ -172,9 +157,22 @@ def flight_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFra
         .partitionBy("fl_month")
         .parquet(os.path.join(out_dir, "flights"))
     )
-    counts = {**good_obs.get, **bad_obs.get}
-    rows = [(k, int(counts.get(k, 0))) for k in ("clean", "bad_time", "missing_key")]
-    return spark.createDataFrame(rows, "outcome string, n_rows bigint")
+    return outcome_counts(validated)
+
+
+def outcome_counts(validated: DataFrame) -> DataFrame:
+    """Rows per validation outcome ('clean', 'bad_time', 'missing_key'),
+    zero counts included, in one aggregation that reads only the validated
+    columns."""
+    one = validated.agg(
+        F.count(F.when(F.col("reason").isNull(), F.lit(1))).alias("clean"),
+        F.count(F.when(F.col("reason") == "bad_time", F.lit(1))).alias("bad_time"),
+        F.count(F.when(F.col("reason") == "missing_key", F.lit(1))).alias("missing_key"),
+    )
+    rows = F.array(
+        *[F.struct(F.lit(k).alias("outcome"), F.col(k).alias("n_rows")) for k in ("clean", "bad_time", "missing_key")]
+    )
+    return one.select(F.inline(rows))
 
 
 # --- incremental monthly report -------------------------------------------

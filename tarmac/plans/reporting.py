@@ -179,6 +179,27 @@ def outcome_counts(validated: DataFrame) -> DataFrame:
 
 _STATE_COLUMNS = ["fl_month", "n_flights", "n_delayed", "sum_dep_delay"]
 
+# Stored monthly sums; ``run_cutoff`` is the partition of the run that wrote
+# them, kept as text (``YYYY-MM-DD HH:MM:SS.ffffff``) so it sorts by time.
+STATE_SCHEMA = StructType(
+    [
+        StructField("fl_month", IntegerType()),
+        StructField("n_flights", LongType()),
+        StructField("n_delayed", LongType()),
+        StructField("sum_dep_delay", DoubleType()),
+        StructField("run_cutoff", StringType()),
+    ]
+)
+
+
+def cutoff_text(value) -> str:
+    """A cut-off time in the fixed, sortable text form the state uses."""
+    return value.strftime("%Y-%m-%d %H:%M:%S.%f")
+
+
+def _read_state(spark: SparkSession, state_dir: str) -> DataFrame:
+    return spark.read.schema(STATE_SCHEMA).parquet(state_dir)
+
 
 def monthly_partials(flights: DataFrame) -> DataFrame:
     """Additive monthly sums: flights, delayed flights, filled delay minutes."""
@@ -201,12 +222,13 @@ def monthly_report_from_state(state: DataFrame) -> DataFrame:
 
 def _committed_cutoffs(spark: SparkSession, state_dir: str) -> list[str]:
     try:
-        df = spark.read.parquet(state_dir)
-    except Exception as err:  # no committed run yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+        df = _read_state(spark, state_dir)
+        # One row per committed run: bounded by the number of runs.
+        return sorted(r[0] for r in df.select("run_cutoff").distinct().collect())
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err):
             return []
         raise
-    return sorted(r[0] for r in df.select("run_cutoff").distinct().collect())
 
 
 def incremental_monthly_refresh(
@@ -215,7 +237,8 @@ def incremental_monthly_refresh(
     """One refresh run: fold reports loaded after the previous cut-off and up
     to ``cutoff`` into the stored monthly sums, and return the report.
 
-    The state table holds one partition per committed run (``run_cutoff``);
+    ``cutoff`` is text in :func:`cutoff_text` form.  The state table holds
+    one partition per committed run (``run_cutoff``);
     a run reads the newest partition below its own cut-off, adds only the
     new rows (the ``loaded_at`` range is pushed into the scan) and commits
     its own partition.  A failed run commits nothing; repeating a run
@@ -226,7 +249,7 @@ def incremental_monthly_refresh(
     if earlier:
         prev = earlier[-1]
         new_rows = new_rows.where(F.col("loaded_at") > F.lit(prev).cast("timestamp_ntz"))
-        base = spark.read.parquet(state_dir).where(F.col("run_cutoff") == prev).select(*_STATE_COLUMNS)
+        base = _read_state(spark, state_dir).where(F.col("run_cutoff") == prev).select(*_STATE_COLUMNS)
         parts = base.unionByName(monthly_partials(new_rows))
     else:
         parts = monthly_partials(new_rows)
@@ -243,7 +266,7 @@ def incremental_monthly_refresh(
         .partitionBy("run_cutoff")
         .parquet(state_dir)
     )
-    stored = spark.read.parquet(state_dir).where(F.col("run_cutoff") == cutoff)
+    stored = _read_state(spark, state_dir).where(F.col("run_cutoff") == cutoff)
     return monthly_report_from_state(stored.select(*_STATE_COLUMNS))
 
 

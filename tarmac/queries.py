@@ -310,7 +310,7 @@ def incremental_monthly_refresh(spark, tables_dir, runs: int = 3):
     step = (hi - lo) / runs
     cutoffs = [(lo + step * (i + 1)) for i in range(runs)]
     cutoffs[-1] = hi
-    texts = [c.isoformat(sep=" ") for c in cutoffs]
+    texts = [reporting.cutoff_text(c) for c in cutoffs]
     order = texts[:-1] + [texts[len(texts) // 2], texts[-1]] if runs > 1 else texts
     result = None
     for cutoff in order:

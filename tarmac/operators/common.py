@@ -59,3 +59,34 @@ def join_lookup(big: DataFrame, lookup: DataFrame, key: str, how: str = "left",
     fixed = cut_lineage(lookup)
     side = F.broadcast(fixed) if fixed.count() <= max_rows else fixed
     return big.join(side, key, how)
+
+
+def smallest_rows(df: DataFrame, n: int, keys: list[str], sample_rows: int = 1_000_000, seed: int = 7) -> DataFrame:
+    """Exactly the ``n`` rows with the smallest ``keys`` (compared in order).
+
+    A plain ``orderBy().limit(n)`` makes every task send up to ``n`` rows to
+    one final task.  Instead a cut-off on the first key is chosen from a
+    small random sample of that key, an exact count confirms that at least
+    ``n`` rows lie at or below it (doubling the sample's share otherwise),
+    and only those rows, filtered at the scan, are ranked.  Every one of the
+    ``n`` smallest rows lies at or below the cut-off, so the result is exact.
+    """
+    first = F.col(keys[0])
+    total = df.count()
+    if total <= n:
+        return df
+    fraction = min(1.0, sample_rows / total)
+    take = int(fraction * n + 4 * (fraction * n) ** 0.5 + 4)
+    while True:
+        picked = (
+            df.select(keys[0]).where(first.isNotNull()).sample(fraction=fraction, seed=seed)
+            .orderBy(first).limit(take).agg(F.max(first), F.count(F.lit(1))).first()
+        )
+        cutoff, got = picked[0], picked[1]
+        if cutoff is None or got < take:
+            break  # the sample ran out: fall back to ranking every row
+        candidates = df.where(first <= F.lit(cutoff))
+        if candidates.count() >= n:
+            return candidates.orderBy(*keys).limit(n)
+        take *= 2
+    return df.orderBy(*keys).limit(n)

@@ -186,7 +186,8 @@ def region_delay_report(flights: DataFrame, airports: DataFrame) -> DataFrame:
 def origin_traffic_share(flights: DataFrame) -> DataFrame:
     """Departures per origin, its share of all reports, and its volume rank."""
     per_origin = flights.groupBy("origin").agg(F.count(F.lit(1)).alias("n_flights"))
-    total = flights.select(F.count(F.lit(1))).scalar()
+    # The total comes from the same pre-aggregate, so the scan is shared.
+    total = per_origin.select(F.sum("n_flights")).scalar()
     # One row per origin code: the ranking window sees a bounded number of rows.
     order = Window.orderBy(F.col("n_flights").desc(), F.col("origin").asc_nulls_last())
     return per_origin.select(

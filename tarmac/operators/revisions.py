@@ -140,24 +140,27 @@ def rereport_changes(flights: DataFrame) -> DataFrame:
 
 
 def duplicate_deliveries(flights: DataFrame) -> DataFrame:
-    """One-row measure of redelivery: exact repeats and re-reported flights."""
-    changes = rereport_changes(flights)
-    loads = _per_load(flights)
-    totals = loads.agg(
-        F.sum("copies").cast("bigint").alias("n_rows"),
-        F.count_distinct("flight_id").alias("n_flights"),
-        (F.sum("copies") - F.count(F.lit(1))).cast("bigint").alias("n_exact_repeats"),
-    )
-    reported = changes.agg(
-        F.count(F.lit(1)).alias("n_rereported_flights"),
-        F.count(F.when(F.col("changed"), F.lit(1))).alias("n_changed_flights"),
+    """One-row measure of redelivery: exact repeats and re-reported flights.
+
+    Reports equal in (flight_id, loaded_at) are copies, so the distinct rows
+    are the distinct (flight_id, loaded_at) pairs; everything else follows
+    from one row per flight.
+    """
+    order = F.col("loaded_at")
+    per_flight = _per_load(flights).groupBy("flight_id").agg(
+        F.sum("copies").alias("rows"),
+        F.count(F.lit(1)).alias("loads"),
+        F.min_by(F.struct("dep_delay"), order).alias("_first"),
+        F.max_by(F.struct("dep_delay"), order).alias("_last"),
     )
-    return totals.select(
-        "n_rows",
-        F.coalesce(F.col("n_flights"), F.lit(0)).alias("n_flights"),
-        F.coalesce(F.col("n_exact_repeats"), F.lit(0)).cast("bigint").alias("n_exact_repeats"),
-        reported.select("n_rereported_flights").scalar().alias("n_rereported_flights"),
-        reported.select("n_changed_flights").scalar().alias("n_changed_flights"),
+    rereported = F.col("loads") >= 2
+    changed = rereported & ~F.col("_first.dep_delay").eqNullSafe(F.col("_last.dep_delay"))
+    return per_flight.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_flights"),
+        F.coalesce(F.sum(F.col("rows") - F.col("loads")), F.lit(0)).cast("bigint").alias("n_exact_repeats"),
+        F.count(F.when(rereported, F.lit(1))).alias("n_rereported_flights"),
+        F.count(F.when(changed, F.lit(1))).alias("n_changed_flights"),
     )
 
 

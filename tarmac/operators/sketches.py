@@ -89,8 +89,8 @@ def route_heavy_hitters(flights: DataFrame, share: float = 0.005) -> DataFrame:
     returned are exact, which is within any error the report allows.
     """
     rows = flights.where(F.col("origin").isNotNull() & F.col("dest").isNotNull())
-    total = rows.select(F.count(F.lit(1))).scalar()
     per_route = rows.groupBy("origin", "dest").agg(F.count(F.lit(1)).alias("est_rows"))
+    total = per_route.select(F.sum("est_rows")).scalar()
     return per_route.where(F.col("est_rows") >= F.lit(share) * total)
 
 

@@ -64,9 +64,10 @@ def quarantine_rows(spark, tables_dir):
 
 def capped_input(spark, tables_dir, n: int = 200_000):
     """The ``n`` reports with the smallest (flight_id, loaded_at): a fixed,
-    repeatable head for quick runs, planned as a distributed top-k."""
-    flights = _flights(spark, tables_dir)
-    return flights.orderBy("flight_id", "loaded_at").limit(n)
+    repeatable head for quick runs."""
+    from tarmac.operators.common import smallest_rows
+
+    return smallest_rows(_flights(spark, tables_dir), n, ["flight_id", "loaded_at"])
 
 
 # --- the analysis reports --------------------------------------------------

@@ -93,3 +93,16 @@ def test_capped_input_is_the_smallest_keys(spark):
     capped = flights.orderBy("flight_id", "loaded_at").limit(1000)
     top = capped.agg(F.max("flight_id")).first()[0]
     assert flights.where(F.col("flight_id") < top).count() < 1000
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("n", [1, 1000, 20000])
+def test_smallest_rows_is_exact(spark, folder, n):
+    from tarmac.operators.common import smallest_rows
+
+    flights = read_table(spark, tables_dir(folder), "flight_records")
+    # A tiny sample budget forces the cut-off search to refine itself.
+    got = smallest_rows(flights, n, ["flight_id", "loaded_at"], sample_rows=500)
+    want = flights.orderBy("flight_id", "loaded_at").limit(n)
+    ok, why = same_rows(got.collect(), want.collect())
+    assert ok, why

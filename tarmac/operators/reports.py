@@ -372,6 +372,24 @@ def origin_enrich(training: DataFrame) -> DataFrame:
     )
 
 
+def carrier_cause_mix(clean: DataFrame) -> DataFrame:
+    """Per carrier and primary cause: delayed flights, winning minutes, and
+    the cause's share of the carrier's primary-cause minutes.
+
+    The carrier total is a window over the (carrier, cause) pre-aggregate:
+    at most five rows per carrier.
+    """
+    per_cause = (
+        clean.where(F.col("is_delayed") == 1)
+        .groupBy("op_unique_carrier", "primary_delay_cause")
+        .agg(F.count(F.lit(1)).alias("n_flights"), F.sum("max_delay_min").alias("delay_minutes"))
+    )
+    carrier_total = F.sum("delay_minutes").over(Window.partitionBy("op_unique_carrier"))
+    return per_cause.withColumn(
+        "minutes_share", F.when(carrier_total != 0, F.lit(100.0) * F.col("delay_minutes") / carrier_total)
+    )
+
+
 # --- reference SQL (DuckDB) for the checks ---------------------------------
 
 _F = f"({FLIGHTS_WITH_CAUSE_SQL})"
@@ -560,3 +578,13 @@ SELECT t.flight_id, t.loaded_at, t.origin, t.d_dep AS dep_delay, t.d_delayed AS
        m.avg_delay_origin
 FROM t LEFT JOIN ({ORIGIN_AVG_DELAY_SQL}) m ON m.origin = t.origin
 """
+
+CARRIER_CAUSE_MIX_SQL = f"""
+WITH g AS (SELECT op_unique_carrier, d_cause AS primary_delay_cause, count(*) AS n_flights,
+                  sum(d_max) AS delay_minutes
+           FROM {_F} WHERE d_delayed = 1 GROUP BY op_unique_carrier, d_cause)
+SELECT *, CASE WHEN sum(delay_minutes) OVER (PARTITION BY op_unique_carrier) <> 0
+               THEN 100.0 * delay_minutes / sum(delay_minutes) OVER (PARTITION BY op_unique_carrier) END
+            AS minutes_share
+FROM g
+"""

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tarmac.models import features as feat
 from tarmac.models import metrics, training
-from tarmac.operators import cleaning, profiling, reports, revisions, sketches
+from tarmac.operators import cleaning, profiling, reports, revisions, rotations, sketches
 from tarmac.plans import reporting
 from tarmac.sources.tables import read_table, stream_input_table
 from tarmac.streaming import jobs as streams
@@ -171,6 +171,14 @@ def origin_enrich(spark, tables_dir):
     return reports.origin_enrich(cleaning.training_rows(_flights(spark, tables_dir)))
 
 
+def carrier_cause_mix(spark, tables_dir):
+    return reports.carrier_cause_mix(_clean(spark, tables_dir))
+
+
+def delay_propagation(spark, tables_dir):
+    return rotations.delay_propagation(_flights(spark, tables_dir))
+
+
 def late_loaded_rows(spark, tables_dir):
     return reports.late_loaded_rows(_flights(spark, tables_dir))
 

@@ -18,7 +18,6 @@ from tarmac.functions import (
     distance_miles,
     filled,
     hhmm_hour,
-    max_cause_minutes,
     primary_cause,
     trim_space,
 )

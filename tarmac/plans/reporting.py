@@ -79,8 +79,11 @@ def analysis_reports(clean: DataFrame) -> dict[str, DataFrame]:
 def write_report(report: DataFrame, path: str, order=None) -> int:
     """Write a (small) report as one sorted CSV file with a header, replacing
     earlier output, and return the row count read back from the folder."""
-    out = report.orderBy(*order) if order else report
-    out.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    # Reports are small aggregates: one partition, sorted in place, gives
+    # one ordered file without a range-partitioning pass.
+    out = report.coalesce(1)
+    out = out.sortWithinPartitions(*order) if order else out
+    out.write.mode("overwrite").option("header", True).csv(path)
     back = report.sparkSession.read.schema(report.schema).option("header", True).csv(path)
     return back.count()
 

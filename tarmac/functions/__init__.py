@@ -3,6 +3,8 @@
 from tarmac.functions.flights import (
     canonical_code,
     cause_minutes,
+    date_hour,
+    date_month,
     decimal_number,
     delayed_flag,
     distance_group,
@@ -20,6 +22,8 @@ from tarmac.functions.flights import (
 __all__ = [
     "canonical_code",
     "cause_minutes",
+    "date_hour",
+    "date_month",
     "decimal_number",
     "delayed_flag",
     "distance_group",

@@ -54,6 +54,16 @@ def hhmm_hour(c) -> Column:
     return F.when(t.rlike(_INTEGER_TEXT), whole.try_cast("int"))
 
 
+def date_hour(c="fl_date") -> Column:
+    """Hour of a date or timestamp column (0 for a plain date)."""
+    return F.hour(_col(c))
+
+
+def date_month(c="fl_date") -> Column:
+    """Month, 1 to 12, of a date or timestamp column."""
+    return F.month(_col(c))
+
+
 def decimal_number(c) -> Column:
     """Raw text read as a finite decimal number, else NULL."""
     t = trim_space(c)

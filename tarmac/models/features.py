@@ -45,10 +45,14 @@ FEATURE_SLOTS = [
 LABEL = "is_delayed"
 
 
-def model_rows(flights: DataFrame) -> DataFrame:
-    """Training rows with known hour and distance, tagged with their split."""
+def model_rows(flights: DataFrame, hour_source: str = "hhmm") -> DataFrame:
+    """Training rows with known hour and distance, tagged with their split.
+
+    ``hour_source="date"`` takes the hour from ``fl_date`` instead of the
+    scheduled HHMM time (see :func:`tarmac.operators.cleaning.training_rows`).
+    """
     return (
-        training_rows(flights)
+        training_rows(flights, hour_source)
         .where(F.col("dep_hour").isNotNull() & F.col("distance").isNotNull())
         .withColumn("split", split_of("flight_id"))
     )
@@ -62,6 +66,13 @@ def test_part(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("split") == "test")
 
 
+def random_split(rows: DataFrame, weights=(0.8, 0.2), seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """Seeded random split.  Membership depends on partitioning, so it is not
+    repeatable across layouts; the hash split (``split`` column) is."""
+    train, test = rows.randomSplit(list(weights), seed=seed)
+    return train, test
+
+
 def split_sizes(rows: DataFrame) -> DataFrame:
     """Rows, delayed rows and distinct flights per split."""
     return rows.groupBy("split").agg(
@@ -71,14 +82,34 @@ def split_sizes(rows: DataFrame) -> DataFrame:
     )
 
 
-def feature_stages() -> Pipeline:
-    """Unfitted feature pipeline: indexes, origin mean, assembly, scaling."""
-    indexer = StringIndexer(
-        inputCols=["origin", "dest", "op_unique_carrier"],
-        outputCols=["origin_idx", "dest_idx", "op_unique_carrier_idx"],
+def index_categories(columns=("origin", "dest", "op_unique_carrier")) -> StringIndexer:
+    """Index codes from 0 by falling frequency, ties by code; unseen and NULL
+    codes share the next index.  One pass fits every column."""
+    return StringIndexer(
+        inputCols=list(columns),
+        outputCols=[f"{c}_idx" for c in columns],
         handleInvalid="keep",
         stringOrderType="frequencyDesc",
     )
+
+
+def assemble_features(columns=tuple(FEATURE_SLOTS)) -> VectorAssembler:
+    """Pack the feature slots, in order, into one vector.
+
+    "keep" lets rows with missing values be scored (as NaN) instead of
+    failing; model rows never have them, and scoring masks them to NULL.
+    """
+    return VectorAssembler(inputCols=list(columns), outputCol="features_unscaled", handleInvalid="keep")
+
+
+def scale_features() -> StandardScaler:
+    """Divide every slot by its sample standard deviation, without centring."""
+    return StandardScaler(inputCol="features_unscaled", outputCol="features", withStd=True, withMean=False)
+
+
+def feature_stages() -> Pipeline:
+    """Unfitted feature pipeline: indexes, origin mean, assembly, scaling."""
+    indexer = index_categories()
     origin_mean = TargetEncoder(
         inputCols=["origin_idx"],
         outputCols=["avg_delay_origin"],
@@ -87,11 +118,7 @@ def feature_stages() -> Pipeline:
         smoothing=0.0,
         handleInvalid="keep",
     )
-    # "keep" lets rows with missing values be scored (as NaN) instead of
-    # failing; model rows never have them, and scoring masks them to NULL.
-    assembler = VectorAssembler(inputCols=FEATURE_SLOTS, outputCol="features_unscaled", handleInvalid="keep")
-    scaler = StandardScaler(inputCol="features_unscaled", outputCol="features", withStd=True, withMean=False)
-    return Pipeline(stages=[indexer, origin_mean, assembler, scaler])
+    return Pipeline(stages=[indexer, origin_mean, assemble_features(), scale_features()])
 
 
 def fit_feature_stages(train_rows: DataFrame) -> PipelineModel:

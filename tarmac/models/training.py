@@ -173,12 +173,16 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(target, "flight_id")
 
 
-def prepare(flights: DataFrame) -> TrainedModels:
+def prepare(flights: DataFrame, fit_on: str = "train", hour_source: str = "hhmm") -> TrainedModels:
     """Model rows, split, feature stages fitted on training rows, and the
-    transformed train and test sets (persisted, as every fit rescans them)."""
-    rows = spread(model_rows(flights))
+    transformed train and test sets (persisted, as every fit rescans them).
+
+    ``fit_on="all"`` fits the feature stages on all model rows instead,
+    letting test rows' delays into the origin means; only for comparison.
+    """
+    rows = spread(model_rows(flights, hour_source))
     train_rows = train_part(rows).persist(StorageLevel.MEMORY_AND_DISK)
-    fitted = fit_feature_stages(train_rows)
+    fitted = fit_feature_stages(rows if fit_on == "all" else train_rows)
     train = fitted.transform(train_rows).persist(StorageLevel.MEMORY_AND_DISK)
     test = fitted.transform(test_part(rows)).persist(StorageLevel.MEMORY_AND_DISK)
     train_rows.unpersist()

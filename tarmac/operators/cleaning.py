@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions import (
+    date_hour,
+    date_month,
     decimal_number,
     delayed_flag,
     distance_group,
@@ -32,6 +34,58 @@ REPORT_DROPPED_COLUMNS = ["fl_num", "tail_num", "cancellation_code"]
 KEY_COLUMNS = ["op_unique_carrier", "origin", "dest"]
 
 
+# --- generic building blocks ------------------------------------------------
+
+
+def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Cast columns to new types; malformed values become NULL, not errors.
+
+    Text and doubles cast to whole-number types truncate toward zero.
+    """
+    out = {}
+    for name, dtype in types.items():
+        c = F.col(name)
+        if dtype in ("int", "bigint", "smallint", "tinyint") and dict(df.dtypes)[name] == "string":
+            c = decimal_number(c)  # "12.7" -> 12.7 -> 12
+        out[name] = c.try_cast(dtype)
+    return df.withColumns(out)
+
+
+def drop_columns(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Remove columns; names the table lacks are ignored."""
+    return df.drop(*columns)
+
+
+def fill_minutes(df: DataFrame, columns: list[str], value: float = 0.0) -> DataFrame:
+    """Read missing minutes (NULL or NaN) in ``columns`` as ``value``."""
+    return df.withColumns(
+        {c: F.when(F.col(c).isNull() | F.isnan(c), F.lit(value)).otherwise(F.col(c)) for c in columns}
+    )
+
+
+def drop_null_keys(df: DataFrame, columns: list[str] = KEY_COLUMNS) -> DataFrame:
+    """Remove rows where any of ``columns`` is NULL."""
+    return df.dropna(how="any", subset=columns)
+
+
+def filter_late(df: DataFrame, minutes: float = 0) -> DataFrame:
+    """Rows whose departure delay, NULL read as 0, is above ``minutes``."""
+    return df.where(filled("dep_delay") > F.lit(minutes))
+
+
+def filter_delayed(df: DataFrame, label: str = "is_delayed") -> DataFrame:
+    """Rows whose late-departure label is 1."""
+    return df.where(F.col(label) == 1)
+
+
+def rename_columns(df: DataFrame, names: dict[str, str]) -> DataFrame:
+    """Give columns new names, e.g. report names for aggregate columns."""
+    return df.withColumnsRenamed(names)
+
+
+# --- flight-report profiles ------------------------------------------------
+
+
 def typed_flights(flights: DataFrame) -> DataFrame:
     """Give raw reports their analysis types.
 
@@ -78,12 +132,15 @@ def clean_flights(flights: DataFrame) -> DataFrame:
     )
 
 
-def training_rows(flights: DataFrame) -> DataFrame:
+def training_rows(flights: DataFrame, hour_source: str = "hhmm") -> DataFrame:
     """Labelled rows usable for model training: all three codes known.
 
     Empty or padded codes are kept as delivered; only NULL codes drop a row.
+    ``dep_hour`` comes from the scheduled HHMM time; ``hour_source="date"``
+    takes the hour of ``fl_date`` instead (0 for a plain date).
     """
-    return flights.dropna(how="any", subset=KEY_COLUMNS).select(
+    hour = date_hour("fl_date") if hour_source == "date" else hhmm_hour("crs_dep_time")
+    return drop_null_keys(flights).select(
         "flight_id",
         "loaded_at",
         "fl_date",
@@ -91,8 +148,8 @@ def training_rows(flights: DataFrame) -> DataFrame:
         "origin",
         "dest",
         "distance",
-        hhmm_hour("crs_dep_time").alias("dep_hour"),
-        F.month("fl_date").alias("fl_month"),
+        hour.alias("dep_hour"),
+        date_month("fl_date").alias("fl_month"),
         filled("dep_delay").alias("dep_delay"),
         delayed_flag("dep_delay").alias("is_delayed"),
     )
@@ -100,9 +157,7 @@ def training_rows(flights: DataFrame) -> DataFrame:
 
 def late_departures(flights: DataFrame, minutes: float = 0) -> DataFrame:
     """Reports that left more than ``minutes`` late (NULL delay as 0)."""
-    return flights.where(filled("dep_delay") > F.lit(minutes)).select(
-        "flight_id", "loaded_at", "op_unique_carrier", "dep_delay"
-    )
+    return filter_late(flights, minutes).select("flight_id", "loaded_at", "op_unique_carrier", "dep_delay")
 
 
 def delayed_flights(flights: DataFrame) -> DataFrame:

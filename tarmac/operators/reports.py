@@ -35,6 +35,15 @@ from tarmac.functions.flights import FLIGHTS_WITH_CAUSE_SQL
 from tarmac.sources.schemas import CAUSE_COLUMNS
 
 
+def sort_report(report: DataFrame, column: str, descending: bool = False, tiebreak: str | None = None) -> DataFrame:
+    """Order a report on one column, either direction, with an optional
+    ascending tie-breaker (NULLs last); used after reading a report back,
+    since stored part files carry no order."""
+    key = F.col(column).desc_nulls_last() if descending else F.col(column).asc_nulls_last()
+    order = [key] + ([F.col(tiebreak).asc_nulls_last()] if tiebreak else [])
+    return report.orderBy(*order)
+
+
 # --- the four analysis reports (input: clean_flights) ---------------------
 
 

@@ -31,6 +31,7 @@ from tarmac.operators.reports import (
     top_carriers,
 )
 from tarmac.operators.revisions import revision_merge
+from tarmac.sources.csv import read_csv_report, write_csv_report
 from tarmac.sources.tables import read_table
 
 def report_order(name: str) -> list:
@@ -77,15 +78,8 @@ def analysis_reports(clean: DataFrame) -> dict[str, DataFrame]:
 
 
 def write_report(report: DataFrame, path: str, order=None) -> int:
-    """Write a (small) report as one sorted CSV file with a header, replacing
-    earlier output, and return the row count read back from the folder."""
-    # Reports are small aggregates: one partition, sorted in place, gives
-    # one ordered file without a range-partitioning pass.
-    out = report.coalesce(1)
-    out = out.sortWithinPartitions(*order) if order else out
-    out.write.mode("overwrite").option("header", True).csv(path)
-    back = report.sparkSession.read.schema(report.schema).option("header", True).csv(path)
-    return back.count()
+    """Write a report folder (see :func:`tarmac.sources.csv.write_csv_report`)."""
+    return write_csv_report(report, path, order)
 
 
 def analysis_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
@@ -113,16 +107,8 @@ def analysis_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFram
 
 
 def report_readback(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """All ``part-*`` CSV files of a written report as one table, repeats kept.
-
-    A missing folder raises an error; parts holding only a header add no rows.
-    """
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("pathGlobFilter", "part-*")
-        .csv(folder)
-    )
+    """A written report folder as one table (see :func:`tarmac.sources.csv.read_csv_report`)."""
+    return read_csv_report(spark, folder, schema)
 
 
 def ordered_top_carriers(report: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ arrive, and which scoring requests cannot be scored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions import (
@@ -160,12 +160,13 @@ def score_request_check(requests: DataFrame, known_origins: DataFrame) -> DataFr
     """Requests per problem that would stop or skew scoring; zero counts kept.
 
     ``known_origins`` holds one ``origin`` column: the origins the model was
-    trained on.  Repeats are requests matching an earlier (smaller id)
-    request on the schedule columns, NULLs equal.
+    trained on.  A repeat is a request matching an earlier (smaller id)
+    request on the schedule columns, NULLs equal, so a group of k equal
+    requests holds k - 1 repeats; counting them needs only per-group sizes,
+    combined map-side, however large one group is.
     """
     key_cols = ["fl_date", "op_unique_carrier", "fl_num", "origin", "dest", "crs_dep_time"]
     seen = small_side(known_origins.select(F.col("origin").alias("known_origin")).distinct())
-    first = Window.partitionBy(*key_cols).orderBy("request_id")
     flagged = requests.join(seen, requests["origin"] == seen["known_origin"], "left").select(
         (F.col("op_unique_carrier").isNull() | F.col("origin").isNull() | F.col("dest").isNull()).alias(
             "null_key"
@@ -173,11 +174,19 @@ def score_request_check(requests: DataFrame, known_origins: DataFrame) -> DataFr
         hhmm_hour("crs_dep_time").isNull().alias("bad_time"),
         F.col("distance").isNull().alias("null_distance"),
         (F.col("origin").isNotNull() & F.col("known_origin").isNull()).alias("unseen_origin"),
-        (F.row_number().over(first) > 1).alias("repeat_request"),
     )
-    issues = ["null_key", "bad_time", "null_distance", "unseen_origin", "repeat_request"]
+    issues = ["null_key", "bad_time", "null_distance", "unseen_origin"]
     one = flagged.agg(*[F.count(F.when(F.col(i), F.lit(1))).alias(i) for i in issues])
-    rows = F.array(*[F.struct(F.lit(i).alias("issue"), F.col(i).alias("n_requests")) for i in issues])
+    repeats = (
+        requests.groupBy(*key_cols)
+        .agg(F.count(F.lit(1)).alias("k"))
+        .select(F.coalesce(F.sum(F.col("k") - 1), F.lit(0)).cast("bigint"))
+        .scalar()
+    )
+    rows = F.array(
+        *[F.struct(F.lit(i).alias("issue"), F.col(i).alias("n_requests")) for i in issues],
+        F.struct(F.lit("repeat_request").alias("issue"), repeats.alias("n_requests")),
+    )
     return one.select(F.inline(rows))
 
 

@@ -23,6 +23,7 @@ from pyspark.sql.types import (
 )
 
 from tarmac.functions import delayed_flag, filled
+from tarmac.functions.flights import FLIGHTS_WITH_CAUSE_SQL
 from tarmac.operators.cleaning import clean_flights, with_validation
 from tarmac.operators.reports import (
     delay_cause_breakdown,
@@ -30,7 +31,7 @@ from tarmac.operators.reports import (
     hourly_delays,
     top_carriers,
 )
-from tarmac.operators.revisions import revision_merge
+from tarmac.operators.revisions import REVISION_MERGE_SQL, revision_merge
 from tarmac.sources.csv import read_csv_report, write_csv_report
 from tarmac.sources.tables import read_table
 
@@ -280,3 +281,19 @@ def merged_delay_reports(flights: DataFrame, revisions: DataFrame) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# --- reference SQL (DuckDB) for the checks ---------------------------------
+
+MERGED_DELAY_REPORTS_SQL = f"""
+WITH f AS ({FLIGHTS_WITH_CAUSE_SQL.replace("FROM flight_records", f"FROM ({REVISION_MERGE_SQL})")}),
+top AS (SELECT op_unique_carrier, avg(d_dep) AS v FROM f WHERE d_dep > 0 GROUP BY op_unique_carrier
+        ORDER BY v DESC, op_unique_carrier ASC NULLS LAST LIMIT 10)
+SELECT 'top_carriers' AS report, op_unique_carrier AS group_key, v AS value FROM top
+UNION ALL
+SELECT 'hourly_delays', CAST(d_hour AS VARCHAR), CAST(count(*) AS DOUBLE) FROM f WHERE d_delayed = 1 GROUP BY d_hour
+UNION ALL
+SELECT 'distance_rate', d_group, 100.0 * sum(d_delayed) / count(*) FROM f GROUP BY d_group
+UNION ALL
+SELECT 'delay_cause_breakdown', d_cause, sum(d_max) FROM f WHERE d_delayed = 1 GROUP BY d_cause
+"""

@@ -173,8 +173,9 @@ def late_row_alerts(
 
 def ingest(stream: DataFrame, out_dir: str, checkpoint_dir: str, trigger=None) -> list[StreamingQuery]:
     """Continuous ingest: validate arriving reports, append clean ones to
-    ``<out_dir>/flights`` (partitioned by month) and bad ones, with their
-    reason, to ``<out_dir>/quarantine``.  Each output is its own file-sink
+    ``<out_dir>/flights`` and bad ones, unchanged plus their reason, to
+    ``<out_dir>/quarantine``, both partitioned by flight month as the batch
+    ingest writes them.  Each output is its own file-sink
     query with its own checkpoint, so each commits every batch exactly once."""
     validated = with_validation(stream)
     good = clean_flights(validated.where(F.col("reason").isNull()).drop("reason"))
@@ -188,7 +189,11 @@ def ingest(stream: DataFrame, out_dir: str, checkpoint_dir: str, trigger=None) -
         trigger,
     )
     q_bad = _start(
-        bad.writeStream.outputMode("append").format("parquet").option("path", os.path.join(out_dir, "quarantine")),
+        bad.withColumn("fl_month", F.month("fl_date"))
+        .writeStream.outputMode("append")
+        .format("parquet")
+        .partitionBy("fl_month")
+        .option("path", os.path.join(out_dir, "quarantine")),
         os.path.join(checkpoint_dir, "quarantine"),
         trigger,
     )

@@ -127,9 +127,10 @@ def test_ingest_matches_batch_ingest(spark, flights):
     batch_out = tempfile.mkdtemp(prefix="batch-ingest-")
     batch = reporting.flight_ingest(spark, tables_dir(FOLDER), batch_out)
     _equal(jobs.ingest_outcomes(spark, feed.sink), batch)
-    streamed = spark.read.parquet(os.path.join(feed.sink, "flights"))
-    written = spark.read.parquet(os.path.join(batch_out, "flights"))
-    _equal(streamed.select(*written.columns), written)
+    for table in ("flights", "quarantine"):
+        streamed = spark.read.parquet(os.path.join(feed.sink, table))
+        written = spark.read.parquet(os.path.join(batch_out, table))
+        _equal(streamed.select(*written.columns), written)
 
 
 def test_revision_upsert_matches_merge_whatever_the_order(spark, flights):

@@ -145,6 +145,17 @@ def split_of(flight_id="flight_id") -> Column:
     return F.when(digest < F.lit(SPLIT_CUTOFF), F.lit("train")).otherwise(F.lit("test"))
 
 
+# The HHMM hour rule as Spark SQL text, for pipeline stages that must carry
+# the rule with them when saved (see tarmac.models.features).
+_SPARK_TRIMMED = "btrim({c}, concat(' ', char(9), char(10), char(11), char(12), char(13)))"
+
+
+def hhmm_hour_spark_sql(column: str = "crs_dep_time") -> str:
+    t = _SPARK_TRIMMED.format(c=column)
+    v = f"try_cast({t} AS BIGINT)"
+    return f"CASE WHEN {t} RLIKE '^[+-]?[0-9]+$' THEN try_cast(({v} - pmod({v}, 100)) / 100 AS INT) END"
+
+
 # --- the same rules in plain SQL -------------------------------------------
 #
 # Reference SQL (DuckDB dialect) for the expressions above, used to check the

@@ -22,13 +22,20 @@ by its training standard deviation, without centring.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import StandardScaler, StringIndexer, TargetEncoder, VectorAssembler
+from pyspark.ml.feature import (
+    SQLTransformer,
+    StandardScaler,
+    StringIndexer,
+    StringIndexerModel,
+    TargetEncoder,
+    VectorAssembler,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import split_of
-from tarmac.functions.flights import MODEL_ROWS_SQL
+from tarmac.functions.flights import MODEL_ROWS_SQL, hhmm_hour_spark_sql
 from tarmac.operators.cleaning import training_rows
 from tarmac.operators.common import unpivot_codes
 
@@ -44,6 +51,19 @@ FEATURE_SLOTS = [
 ]
 LABEL = "is_delayed"
 
+# Inputs the assembler reads, in slot order.  Hour and month are derived by
+# the first stage from the raw schedule columns, under their own names, so a
+# saved unit scores raw rows and never depends on caller-computed columns.
+ASSEMBLED_INPUTS = [
+    "origin_idx",
+    "dest_idx",
+    "op_unique_carrier_idx",
+    "distance",
+    "_feature_hour",
+    "_feature_month",
+    "avg_delay_origin",
+]
+
 
 def model_rows(flights: DataFrame, hour_source: str = "hhmm") -> DataFrame:
     """Training rows with known hour and distance, tagged with their split.
@@ -52,7 +72,7 @@ def model_rows(flights: DataFrame, hour_source: str = "hhmm") -> DataFrame:
     scheduled HHMM time (see :func:`tarmac.operators.cleaning.training_rows`).
     """
     return (
-        training_rows(flights, hour_source)
+        training_rows(flights, hour_source, keep=("crs_dep_time",))
         .where(F.col("dep_hour").isNotNull() & F.col("distance").isNotNull())
         .withColumn("split", split_of("flight_id"))
     )
@@ -93,7 +113,17 @@ def index_categories(columns=("origin", "dest", "op_unique_carrier")) -> StringI
     )
 
 
-def assemble_features(columns=tuple(FEATURE_SLOTS)) -> VectorAssembler:
+def schedule_parts(hour_source: str = "hhmm") -> SQLTransformer:
+    """Derive the scheduled hour and month from raw ``crs_dep_time`` and
+    ``fl_date``, as part of the saved stages (``hour_source="date"`` takes
+    the hour of ``fl_date``)."""
+    hour = "hour(fl_date)" if hour_source == "date" else hhmm_hour_spark_sql("crs_dep_time")
+    return SQLTransformer(
+        statement=f"SELECT *, {hour} AS _feature_hour, month(fl_date) AS _feature_month FROM __THIS__"
+    )
+
+
+def assemble_features(columns=tuple(ASSEMBLED_INPUTS)) -> VectorAssembler:
     """Pack the feature slots, in order, into one vector.
 
     "keep" lets rows with missing values be scored (as NaN) instead of
@@ -107,8 +137,9 @@ def scale_features() -> StandardScaler:
     return StandardScaler(inputCol="features_unscaled", outputCol="features", withStd=True, withMean=False)
 
 
-def feature_stages() -> Pipeline:
-    """Unfitted feature pipeline: indexes, origin mean, assembly, scaling."""
+def feature_stages(hour_source: str = "hhmm") -> Pipeline:
+    """Unfitted feature pipeline: schedule parts, indexes, origin mean,
+    assembly, scaling."""
     indexer = index_categories()
     origin_mean = TargetEncoder(
         inputCols=["origin_idx"],
@@ -118,16 +149,22 @@ def feature_stages() -> Pipeline:
         smoothing=0.0,
         handleInvalid="keep",
     )
-    return Pipeline(stages=[indexer, origin_mean, assemble_features(), scale_features()])
+    return Pipeline(stages=[schedule_parts(hour_source), indexer, origin_mean, assemble_features(), scale_features()])
+
+
+def indexer_of(fitted: PipelineModel) -> StringIndexerModel:
+    """The fitted category indexer of a feature (or bundle) pipeline."""
+    return next(s for s in fitted.stages if isinstance(s, StringIndexerModel))
 
 
-def fit_feature_stages(train_rows: DataFrame) -> PipelineModel:
+def fit_feature_stages(train_rows: DataFrame, hour_source: str = "hhmm") -> PipelineModel:
     """Fit the feature stages on training rows only."""
-    return feature_stages().fit(train_rows)
+    return feature_stages(hour_source).fit(train_rows)
 
 
 def scoring_columns(rows: DataFrame) -> DataFrame:
-    """Derive the feature inputs the stages expect from raw schedule columns."""
+    """Raw schedule rows with their hour and month, for checking which
+    requests can be scored (the stages derive their own copies)."""
     from tarmac.functions import hhmm_hour
 
     return rows.withColumns(
@@ -219,11 +256,10 @@ def origin_mean_train_only(rows: DataFrame) -> DataFrame:
 def fitted_state_sizes(fitted: PipelineModel) -> list[tuple[str, int]]:
     """Sizes of the fitted state: indexed values (plus one unseen slot per
     column), origins with a mean (plus the fallback), and scaled slots."""
-    indexer = fitted.stages[0]
-    labels = indexer.labelsArray
+    labels = indexer_of(fitted).labelsArray
     n_index = sum(len(l) for l in labels) + len(labels)
     n_origin = len(labels[0]) + 1
-    n_scale = len(fitted.stages[-1].std)
+    n_scale = len(next(s for s in fitted.stages if hasattr(s, "std")).std)
     return [("index", n_index), ("origin_mean", n_origin), ("scale", n_scale)]
 
 

@@ -182,7 +182,7 @@ def prepare(flights: DataFrame, fit_on: str = "train", hour_source: str = "hhmm"
     """
     rows = spread(model_rows(flights, hour_source))
     train_rows = train_part(rows).persist(StorageLevel.MEMORY_AND_DISK)
-    fitted = fit_feature_stages(rows if fit_on == "all" else train_rows)
+    fitted = fit_feature_stages(rows if fit_on == "all" else train_rows, hour_source)
     train = fitted.transform(train_rows).persist(StorageLevel.MEMORY_AND_DISK)
     test = fitted.transform(test_part(rows)).persist(StorageLevel.MEMORY_AND_DISK)
     train_rows.unpersist()

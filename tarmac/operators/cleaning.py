@@ -132,12 +132,13 @@ def clean_flights(flights: DataFrame) -> DataFrame:
     )
 
 
-def training_rows(flights: DataFrame, hour_source: str = "hhmm") -> DataFrame:
+def training_rows(flights: DataFrame, hour_source: str = "hhmm", keep: tuple[str, ...] = ()) -> DataFrame:
     """Labelled rows usable for model training: all three codes known.
 
     Empty or padded codes are kept as delivered; only NULL codes drop a row.
     ``dep_hour`` comes from the scheduled HHMM time; ``hour_source="date"``
-    takes the hour of ``fl_date`` instead (0 for a plain date).
+    takes the hour of ``fl_date`` instead (0 for a plain date).  ``keep``
+    names raw columns to carry along.
     """
     hour = date_hour("fl_date") if hour_source == "date" else hhmm_hour("crs_dep_time")
     return drop_null_keys(flights).select(
@@ -152,6 +153,7 @@ def training_rows(flights: DataFrame, hour_source: str = "hhmm") -> DataFrame:
         date_month("fl_date").alias("fl_month"),
         filled("dep_delay").alias("dep_delay"),
         delayed_flag("dep_delay").alias("is_delayed"),
+        *keep,
     )
 
 

@@ -379,13 +379,20 @@ def scaled_features(spark, tables_dir):
 
 def feature_fit_state(spark, tables_dir):
     """Fit the feature stages on training rows, save them, reload them and
-    check that the reloaded unit turns raw rows into the same arrays."""
-    rows = _model_rows(spark, tables_dir)
+    check that the reloaded unit turns raw flight rows into the same arrays."""
+    flights = _flights(spark, tables_dir)
+    rows = training.spread(feat.model_rows(flights))
     fitted = feat.fit_feature_stages(feat.train_part(rows))
     path = training.save_model(fitted, os.path.join(run_dir(spark, "feature_fit_state"), "features"))
     reloaded = PipelineModel.load(path)
-    sizes = feat.fitted_state_sizes(reloaded)
-    return spark.createDataFrame(sizes, "stage string, n_values bigint")
+    # Raw rows with only the flight_records columns: the unit derives the rest.
+    raw = flights.join(rows.select("flight_id", "loaded_at"), ["flight_id", "loaded_at"], "left_semi")
+    first = fitted.transform(raw).select(*flights.columns, vector_to_array("features").alias("_a"))
+    both = reloaded.transform(first).select("_a", vector_to_array("features").alias("_b"))
+    differing = both.where(F.col("_a") != F.col("_b")).count()
+    if differing:
+        raise RuntimeError(f"reloaded feature stages disagree on {differing} rows")
+    return spark.createDataFrame(feat.fitted_state_sizes(reloaded), "stage string, n_values bigint")
 
 
 def baseline_metrics(spark, tables_dir):

@@ -84,3 +84,16 @@ def test_split_is_repeatable_and_about_80_percent(spark):
     assert joined.where(F.col("s") != F.col("s2")).count() == 0
     share = a.where(F.col("s") == "train").count() / 20000
     assert math.isclose(share, 0.8, abs_tol=0.02)
+
+
+def test_hour_rule_as_spark_sql_matches_the_expression(spark):
+    from tarmac.functions.flights import hhmm_hour_spark_sql
+    from tarmac.sources.tables import read_table
+    from tests.conftest import tables_dir
+
+    texts = read_table(spark, tables_dir("odd"), "flight_records").select("crs_dep_time").distinct()
+    made_up = spark.createDataFrame([("-5",), ("+7",), ("\t1200\n",), ("99999999999999999999",)], "crs_dep_time string")
+    both = texts.unionByName(made_up).select(
+        hhmm_hour("crs_dep_time").alias("a"), F.expr(hhmm_hour_spark_sql("crs_dep_time")).alias("b")
+    )
+    assert both.where(~F.col("a").eqNullSafe(F.col("b"))).count() == 0

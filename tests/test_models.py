@@ -48,7 +48,7 @@ def test_split_is_disjoint_and_complete(spark, folder):
 
 def test_category_index_matches_fitted_indexer(spark, folder):
     state = q._state(spark, folder)
-    labels = dict(zip(["origin", "dest", "op_unique_carrier"], state.features.stages[0].labelsArray))
+    labels = dict(zip(["origin", "dest", "op_unique_carrier"], feat.indexer_of(state.features).labelsArray))
     table = q.category_index(spark, folder).collect()
     for column, values in labels.items():
         got = {r.value: r.idx for r in table if r.column_name == column}
@@ -84,7 +84,7 @@ def test_feature_vectors_use_the_fitted_origin_means(spark, folder):
 
 def test_scales_match_the_fitted_scaler(spark, folder):
     state = q._state(spark, folder)
-    fitted = state.features.stages[-1].std.toArray()
+    fitted = next(s for s in state.features.stages if hasattr(s, "std")).std.toArray()
     scales = {r.position: r for r in q.feature_scales(spark, folder).collect()}
     for i, s in enumerate(fitted):
         assert math.isclose(scales[i].std, s, rel_tol=1e-9)

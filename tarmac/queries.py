@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tarmac.models import features as feat
 from tarmac.models import metrics, training
 from tarmac.operators import cleaning, profiling, reports, revisions, rotations, sketches
-from tarmac.plans import reporting
+from tarmac.plans import reporting, scoring
 from tarmac.sources.tables import read_table, stream_input_table
 from tarmac.streaming import jobs as streams
 from tarmac.workspace import run_dir
@@ -505,11 +505,8 @@ def _saved_logistic_bundle(spark, tables_dir) -> str:
 def flight_scoring_job(spark, tables_dir):
     """Score every scheduling request with the saved logistic bundle and
     write the scores; returns the written table."""
-    model = PipelineModel.load(_saved_logistic_bundle(spark, tables_dir))
-    scored = training.score_requests(model, read_table(spark, tables_dir, "score_requests"))
     out = os.path.join(run_dir(spark, "flight_scoring_job"), "scores")
-    scored.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return scoring.flight_scoring_job(spark, tables_dir, _saved_logistic_bundle(spark, tables_dir), out)
 
 
 def save_logistic_model(spark, tables_dir):

@@ -106,3 +106,16 @@ def test_smallest_rows_is_exact(spark, folder, n):
     want = flights.orderBy("flight_id", "loaded_at").limit(n)
     ok, why = same_rows(got.collect(), want.collect())
     assert ok, why
+
+
+def test_command_line_jobs(spark):
+    from tarmac.cli import run
+
+    out = tempfile.mkdtemp(prefix="cli-")
+    reports_out = os.path.join(out, "reports")
+    assert run(["analysis", "--tables", tables_dir(FOLDER), "--out", reports_out], spark).count() == 4
+    assert run(["ingest", "--tables", tables_dir(FOLDER), "--out", os.path.join(out, "ingest")], spark).count() == 3
+    q_out = os.path.join(out, "q")
+    assert run(["query", "hourly_delays", "--tables", tables_dir(FOLDER), "--out", q_out], spark).count() > 0
+    with pytest.raises(SystemExit):
+        run(["query", "no_such_query", "--tables", tables_dir(FOLDER), "--out", q_out], spark)

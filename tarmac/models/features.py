@@ -253,6 +253,28 @@ def origin_mean_train_only(rows: DataFrame) -> DataFrame:
     return per_origin.unionByName(overall)
 
 
+def origin_congestion_drift(rows: DataFrame) -> DataFrame:
+    """Per origin and month of the training rows: the month's mean filled
+    delay beside the origin's full training mean, showing how far the
+    congestion feature (one value per origin) drifts over the season.
+
+    The origin means are a window over the (origin, month) pre-aggregate,
+    at most twelve rows per origin.
+    """
+    monthly = train_part(rows).groupBy("origin", "fl_month").agg(
+        F.count(F.lit(1)).alias("n_train"), F.sum("dep_delay").alias("_sum")
+    )
+    per_origin = Window.partitionBy("origin")
+    origin_mean = F.sum("_sum").over(per_origin) / F.sum("n_train").over(per_origin)
+    return monthly.select(
+        "origin",
+        "fl_month",
+        "n_train",
+        (F.col("_sum") / F.col("n_train")).alias("month_mean"),
+        origin_mean.alias("origin_mean"),
+    ).withColumn("drift", F.col("month_mean") - F.col("origin_mean"))
+
+
 def fitted_state_sizes(fitted: PipelineModel) -> list[tuple[str, int]]:
     """Sizes of the fitted state: indexed values (plus one unseen slot per
     column), origins with a mean (plus the fallback), and scaled slots."""
@@ -293,3 +315,12 @@ SELECT origin, avg(d_dep) AS avg_delay_origin, count(*) AS n_train FROM m GROUP
 UNION ALL
 SELECT CAST(NULL AS VARCHAR), avg(d_dep), count(*) FROM m
 """
+
+ORIGIN_CONGESTION_DRIFT_SQL = f"""
+WITH m AS (SELECT origin, d_month AS fl_month, count(*) AS n_train, sum(d_dep) AS s
+           FROM {_M} WHERE d_split = 'train' GROUP BY origin, d_month)
+SELECT origin, fl_month, n_train, s / n_train AS month_mean,
+       sum(s) OVER (PARTITION BY origin) / sum(n_train) OVER (PARTITION BY origin) AS origin_mean,
+       s / n_train - sum(s) OVER (PARTITION BY origin) / sum(n_train) OVER (PARTITION BY origin) AS drift
+FROM m
+"""

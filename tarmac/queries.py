@@ -472,6 +472,14 @@ def score_calibration(spark, tables_dir):
     return metrics.calibration_bins(_logistic_test_scores(spark, tables_dir))
 
 
+def threshold_tradeoff(spark, tables_dir):
+    return metrics.threshold_tradeoff(_logistic_test_scores(spark, tables_dir))
+
+
+def origin_congestion_drift(spark, tables_dir):
+    return feat.origin_congestion_drift(_model_rows(spark, tables_dir))
+
+
 def binned_auc(spark, tables_dir, bins: int = 1000):
     scores = _logistic_test_scores(spark, tables_dir)
     n = scores.count()

@@ -220,3 +220,15 @@ def test_feature_fit_state(spark, folder):
     assert sizes["index"] == index.count()
     assert sizes["origin_mean"] == q.origin_mean_train_only(spark, folder).count()
     assert sizes["scale"] == 7
+
+
+def test_threshold_tradeoff_against_pandas(spark, folder):
+    got = {round(r.threshold, 1): r for r in q.threshold_tradeoff(spark, folder).collect()}
+    lr = q.batch_scores(spark, folder).where("model = 'logistic'").toPandas()
+    for t in (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9):
+        pred = lr.probability > t
+        tp = int((pred & (lr.is_delayed == 1)).sum())
+        r = got[t]
+        assert r.n_predicted == int(pred.sum()) and r.n_true_positive == tp
+        assert r.recall == tp / int((lr.is_delayed == 1).sum())
+        assert r.precision == (tp / int(pred.sum()) if pred.sum() else None)

@@ -35,7 +35,10 @@ def counts_with_delayed(delayed: Column) -> list[Column]:
 
 
 def with_rate(df: DataFrame, part: str = "n_delayed", total: str = "n_flights", name: str = "delay_rate") -> DataFrame:
-    return df.withColumn(name, F.try_divide(F.lit(100.0) * F.col(part), F.col(total)))
+    """Add ``name`` = 100 * part / total (NULL when total is 0)."""
+    from tarmac.functions import rate_percent
+
+    return df.withColumn(name, rate_percent(part, total))
 
 
 def unpivot_codes(df: DataFrame, columns: list[str], name: str = "column_name", value: str = "value") -> DataFrame:

@@ -32,7 +32,9 @@ def delay_propagation(flights: DataFrame) -> DataFrame:
     Legs are the deduplicated flights with a tail number and an integer
     scheduled time, ordered by scheduled time then flight id within
     (tail_num, fl_date).  An aircraft flies a handful of legs a day, so each
-    window partition is small; the carrier is the one operating the leg.
+    window partition is small; the carrier is the one operating the leg.  A
+    placeholder tail number shared by many reports would form one large
+    partition, which the window operator spills to disk rather than fails on.
     """
     legs = (
         flight_dedup(flights)

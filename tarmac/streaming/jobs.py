@@ -238,9 +238,10 @@ def first_deliveries(stream: DataFrame, sink_dir: str, checkpoint_dir: str, trig
     already emitted by earlier batches (anti-join with the sink's
     ``flight_id`` column) and writes the rest to its own sink partition, so
     a replayed batch rewrites the same rows.  Each batch reads one column of
-    everything emitted so far; larger triggers amortise that scan.  A state
-    store could not do this exactly: within one batch, the earliest report
-    of a flight must win, which needs the batch's rows grouped first.
+    everything emitted so far; larger triggers amortise that scan.  Spark's
+    built-in streaming deduplication would keep whichever report of a flight
+    it meets first inside a batch rather than the earliest, and a per-key
+    state function would run Python once per flight.
     """
     cols = stream.columns
 

@@ -15,6 +15,7 @@ settings are whatever spark-submit or spark-defaults provide.
 from __future__ import annotations
 
 import argparse
+import os
 import sys
 
 from pyspark.sql import SparkSession
@@ -40,7 +41,7 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("--tables", required=True)
     r.add_argument("--state", required=True)
     r.add_argument("--cutoff", required=True)
-    q = sub.add_parser("query", help="run one named query and write its result as parquet")
+    q = sub.add_parser("query", help="run one named query and write its result as parquet to <out>/<name>")
     q.add_argument("name")
     q.add_argument("--tables", required=True)
     q.add_argument("--out", required=True)
@@ -70,8 +71,9 @@ def run(argv: list[str], spark: SparkSession | None = None):
         fn = getattr(queries, args.name, None)
         if fn is None or args.name.startswith("_"):
             raise SystemExit(f"unknown query: {args.name}")
-        fn(spark, args.tables).write.mode("overwrite").parquet(args.out)
-        result = spark.read.parquet(args.out)
+        path = os.path.join(args.out, args.name)
+        fn(spark, args.tables).write.mode("overwrite").parquet(path)
+        result = spark.read.parquet(path)
     result.show(truncate=False)
     return result
 

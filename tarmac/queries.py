@@ -513,7 +513,7 @@ def _saved_logistic_bundle(spark, tables_dir) -> str:
 def flight_scoring_job(spark, tables_dir):
     """Score every scheduling request with the saved logistic bundle and
     write the scores; returns the written table."""
-    out = os.path.join(run_dir(spark, "flight_scoring_job"), "scores")
+    out = run_dir(spark, "flight_scoring_job")
     return scoring.flight_scoring_job(spark, tables_dir, _saved_logistic_bundle(spark, tables_dir), out)
 
 

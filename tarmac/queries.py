@@ -381,8 +381,8 @@ def feature_fit_state(spark, tables_dir):
     """Fit the feature stages on training rows, save them, reload them and
     check that the reloaded unit turns raw flight rows into the same arrays."""
     flights = _flights(spark, tables_dir)
-    rows = training.spread(feat.model_rows(flights))
-    fitted = feat.fit_feature_stages(feat.train_part(rows))
+    state = _state(spark, tables_dir)  # stages fitted once on training rows
+    rows, fitted = state.rows, state.features
     path = training.save_model(fitted, os.path.join(run_dir(spark, "feature_fit_state"), "features"))
     reloaded = PipelineModel.load(path)
     # Raw rows with only the flight_records columns: the unit derives the rest.

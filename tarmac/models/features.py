@@ -34,7 +34,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions import split_of
+from tarmac.functions import hhmm_hour, split_of
 from tarmac.functions.flights import MODEL_ROWS_SQL, hhmm_hour_spark_sql
 from tarmac.operators.cleaning import training_rows
 from tarmac.operators.common import unpivot_codes
@@ -165,8 +165,6 @@ def fit_feature_stages(train_rows: DataFrame, hour_source: str = "hhmm") -> Pipe
 def scoring_columns(rows: DataFrame) -> DataFrame:
     """Raw schedule rows with their hour and month, for checking which
     requests can be scored (the stages derive their own copies)."""
-    from tarmac.functions import hhmm_hour
-
     return rows.withColumns(
         {"dep_hour": hhmm_hour("crs_dep_time"), "fl_month": F.month("fl_date")}
     )

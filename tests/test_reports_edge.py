@@ -70,3 +70,21 @@ def test_report_invariants(spark, clean):
     rate = reports.distance_rate(clean).collect()
     assert hourly == sum(r.total_delayed for r in rate)
     assert sum(r.total_flights for r in rate) == clean.count()
+
+
+def test_reports_do_not_depend_on_partitioning(spark):
+    from tarmac.sources.tables import read_table
+    from tests.compare import same_rows
+    from tests.conftest import tables_dir
+
+    flights = read_table(spark, tables_dir("odd"), "flight_records")
+    shuffled = flights.repartition(13)
+    for build in (
+        lambda f: reports.top_carriers(cleaning.clean_flights(f)),
+        lambda f: reports.distance_rate(cleaning.clean_flights(f)),
+        lambda f: reports.rolling_origin_delay_7d(f),
+        lambda f: reports.origin_traffic_share(f),
+        lambda f: reports.carrier_on_time_rank(f, read_table(spark, tables_dir("odd"), "carriers")),
+    ):
+        ok, why = same_rows(build(flights).collect(), build(shuffled).collect())
+        assert ok, why

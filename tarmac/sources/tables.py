@@ -53,9 +53,17 @@ def stream_input_table(spark: SparkSession, tables_dir: str, name: str, max_file
     read as later micro-batches.
     """
     path = table_path(tables_dir, name)
-    if "://" not in path and os.path.isfile(path):
+    if _is_file(spark, path):
         return stream_table(spark, tables_dir, name, max_files_per_trigger, file_glob=f"{name}*")
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
+
+
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, on any filesystem Spark can read."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile()

@@ -2,6 +2,7 @@
 
     spark-submit --py-files tarmac.zip tarmac/__main__.py analysis --tables DIR --out DIR
     python -m tarmac analysis --tables DIR --out DIR
+    python -m tarmac analysis --csv flights.csv --out DIR
     python -m tarmac ingest  --tables DIR --out DIR
     python -m tarmac train   --tables DIR --models DIR
     python -m tarmac score   --tables DIR --model DIR/logistic --out DIR
@@ -25,13 +26,17 @@ def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="tarmac", description="Airline punctuality jobs on Spark.")
     sub = p.add_subparsers(dest="job", required=True)
     a = sub.add_parser("analysis", help="clean flight reports once and write the four delay reports as CSV")
-    a.add_argument("--tables", required=True)
+    src = a.add_mutually_exclusive_group(required=True)
+    src.add_argument("--tables", help="folder of parquet tables")
+    src.add_argument("--csv", help="flight reports as CSV with a header line")
     a.add_argument("--out", required=True)
     i = sub.add_parser("ingest", help="validate reports, quarantine bad ones, write clean ones by month")
     i.add_argument("--tables", required=True)
     i.add_argument("--out", required=True)
     t = sub.add_parser("train", help="fit, evaluate and save both late-departure classifiers")
-    t.add_argument("--tables", required=True)
+    src = t.add_mutually_exclusive_group(required=True)
+    src.add_argument("--tables", help="folder of parquet tables")
+    src.add_argument("--csv", help="flight reports as CSV with a header line")
     t.add_argument("--models", required=True)
     s = sub.add_parser("score", help="score upcoming flights with a saved bundle")
     s.add_argument("--tables", required=True)
@@ -54,14 +59,20 @@ def run(argv: list[str], spark: SparkSession | None = None):
     from tarmac import queries
     from tarmac.models import training
     from tarmac.plans import reporting, scoring
+    from tarmac.sources.csv import read_flights_csv
     from tarmac.sources.tables import read_table
 
+    def flights():
+        if getattr(args, "csv", None):
+            return read_flights_csv(spark, args.csv)
+        return read_table(spark, args.tables, "flight_records")
+
     if args.job == "analysis":
-        result = reporting.analysis_job(spark, args.tables, args.out)
+        result = reporting.write_analysis_reports(flights(), args.out)
     elif args.job == "ingest":
         result = reporting.flight_ingest(spark, args.tables, args.out)
     elif args.job == "train":
-        result = training.training_job(spark, read_table(spark, args.tables, "flight_records"), args.models)
+        result = training.training_job(spark, flights(), args.models)
     elif args.job == "score":
         result = scoring.flight_scoring_job(spark, args.tables, args.model, args.out)
     elif args.job == "refresh":

@@ -84,11 +84,21 @@ def write_report(report: DataFrame, path: str, order=None) -> int:
 
 
 def analysis_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Clean flight reports once and write the four delay reports as CSV.
+    """Clean ``flight_records`` of a table folder once and write the four
+    delay reports as CSV under ``out_dir``.
 
     Returns one row per report: its name, row count and folder.
     """
-    flights = read_table(spark, tables_dir, "flight_records")
+    return write_analysis_reports(read_table(spark, tables_dir, "flight_records"), out_dir)
+
+
+def write_analysis_reports(flights: DataFrame, out_dir: str) -> DataFrame:
+    """Clean raw flight reports once and write the four delay reports as CSV
+    folders ``<out_dir>/<report>``, each replacing its earlier output.
+
+    Only the columns the reports read are cached, and released afterwards.
+    """
+    spark = flights.sparkSession
     clean = clean_flights(flights).select(*_REPORT_INPUT).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         written = []

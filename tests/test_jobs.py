@@ -119,3 +119,16 @@ def test_command_line_jobs(spark):
     assert run(["query", "hourly_delays", "--tables", tables_dir(FOLDER), "--out", q_out], spark).count() > 0
     with pytest.raises(SystemExit):
         run(["query", "no_such_query", "--tables", tables_dir(FOLDER), "--out", q_out], spark)
+    # The same reports from a CSV export of the table.
+    csv_in = os.path.join(out, "flights_csv")
+    read_table(spark, tables_dir(FOLDER), "flight_records").write.option("header", True).csv(csv_in)
+    from_csv = {r.report: r.n_rows for r in run(["analysis", "--csv", csv_in, "--out", os.path.join(out, "r2")], spark).collect()}
+    from_tables = {r.report: r.n_rows for r in run(["analysis", "--tables", tables_dir(FOLDER), "--out", reports_out], spark).collect()}
+    assert from_csv == from_tables
+    # Score with a saved bundle, and refresh the monthly report.
+    bundle = q._saved_logistic_bundle(spark, tables_dir(FOLDER))
+    scores = run(["score", "--tables", tables_dir(FOLDER), "--model", bundle, "--out", os.path.join(out, "s")], spark)
+    assert scores.count() == read_table(spark, tables_dir(FOLDER), "score_requests").count()
+    monthly = run(["refresh", "--tables", tables_dir(FOLDER), "--state", os.path.join(out, "m"),
+                   "--cutoff", "2030-01-01 00:00:00.000000"], spark)
+    assert monthly.count() == 12

@@ -8,10 +8,12 @@ from __future__ import annotations
 
 import math
 import os
+import tempfile
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tarmac import queries as q
@@ -232,3 +234,28 @@ def test_threshold_tradeoff_against_pandas(spark, folder):
         assert r.n_predicted == int(pred.sum()) and r.n_true_positive == tp
         assert r.recall == tp / int((lr.is_delayed == 1).sum())
         assert r.precision == (tp / int(pred.sum()) if pred.sum() else None)
+
+
+def test_failed_save_raises(spark, folder):
+    from tarmac.models import training
+
+    state = q._state(spark, folder, logistic=True)
+    blocker = os.path.join(tempfile.mkdtemp(prefix="blocked-"), "file")
+    with open(blocker, "w") as fh:
+        fh.write("not a folder\n")
+    with pytest.raises(Exception):
+        training.save_model(training.bundle(state, state.logistic), os.path.join(blocker, "model"))
+
+
+def test_fitting_on_all_rows_lets_test_delays_in(spark, folder):
+    from tarmac.models import training
+
+    flights = read_table(spark, folder, "flight_records")
+    leaky = training.prepare(flights, fit_on="all")
+    try:
+        train_only = q._state(spark, folder)
+        a = train_only.test.select(vector_to_array("features_unscaled")[6].alias("m"))
+        b = leaky.test.select(vector_to_array("features_unscaled")[6].alias("m"))
+        assert sorted(r.m for r in a.collect()) != sorted(r.m for r in b.collect())
+    finally:
+        leaky.release()

@@ -381,6 +381,16 @@ def origin_enrich(training: DataFrame) -> DataFrame:
     )
 
 
+def hourly_delay_rate(flights: DataFrame) -> DataFrame:
+    """Reports, delayed reports and delayed share per scheduled hour.
+
+    The hourly report counts delayed departures only; busy hours then look
+    bad by volume alone.  The share separates volume from punctuality.
+    """
+    agg = flights.groupBy(hhmm_hour("crs_dep_time").alias("dep_hour")).agg(*counts_with_delayed(delayed_flag()))
+    return with_rate(agg)
+
+
 def carrier_cause_mix(clean: DataFrame) -> DataFrame:
     """Per carrier and primary cause: delayed flights, winning minutes, and
     the cause's share of the carrier's primary-cause minutes.
@@ -597,3 +607,9 @@ SELECT *, CASE WHEN sum(delay_minutes) OVER (PARTITION BY op_unique_carrier) <>
             AS minutes_share
 FROM g
 """
+
+HOURLY_DELAY_RATE_SQL = f"""
+SELECT d_hour AS dep_hour, count(*) AS n_flights, CAST(sum(d_delayed) AS BIGINT) AS n_delayed,
+       100.0 * sum(d_delayed) / count(*) AS delay_rate
+FROM {_F} GROUP BY d_hour
+"""

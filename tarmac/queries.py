@@ -170,6 +170,10 @@ def origin_enrich(spark, tables_dir):
     return reports.origin_enrich(cleaning.training_rows(_flights(spark, tables_dir)))
 
 
+def hourly_delay_rate(spark, tables_dir):
+    return reports.hourly_delay_rate(_flights(spark, tables_dir))
+
+
 def carrier_cause_mix(spark, tables_dir):
     return reports.carrier_cause_mix(_clean(spark, tables_dir))
 

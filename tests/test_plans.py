@@ -20,6 +20,7 @@ REPORT_QUERIES = [
     "typed_flights", "data_quality_report", "key_variants", "unknown_airports", "scheduled_hour",
     "flight_dedup", "revision_merge", "duplicate_deliveries", "exact_delay_percentiles",
     "approx_delay_percentiles", "approx_distinct_tails", "tail_daily_rotations",
+    "hourly_delay_rate", "carrier_cause_mix", "delay_propagation",
 ]
 
 

@@ -17,7 +17,13 @@ from tarmac.operators import cleaning, reports, revisions
 from tarmac.plans import reporting
 from tarmac.sources.tables import read_table, stream_table
 from tarmac.streaming import jobs
-from tarmac.streaming.sinks import latest_rows, read_changelog, run_available, write_changelog
+from tarmac.streaming.sinks import (
+    latest_rows,
+    read_changelog,
+    run_available,
+    snapshot_changelog,
+    write_changelog,
+)
 from tests.compare import same_rows
 from tests.conftest import tables_dir
 
@@ -179,3 +185,7 @@ def test_replayed_changelog_batch_changes_nothing(spark):
     write_changelog(b1, 1, sink)
     got = {r.k: r.n for r in latest_rows(read_changelog(spark, sink, b0.schema), ["k"]).collect()}
     assert got == {"AA": 5, "BB": 2}
+    snap = snapshot_changelog(spark, sink, b0.schema, ["k"], sink + "-snapshot")
+    assert {r.k: r.n for r in snap.collect()} == got
+    with pytest.raises(ValueError):
+        snapshot_changelog(spark, sink, b0.schema, ["k"], sink)

@@ -23,9 +23,11 @@ from pyspark.sql.types import (
 )
 
 from tarmac.functions import delayed_flag, filled
-from tarmac.functions.flights import FLIGHTS_WITH_CAUSE_SQL
+from tarmac.functions.flights import FLIGHTS_DERIVED_SQL, FLIGHTS_WITH_CAUSE_SQL
 from tarmac.operators.cleaning import clean_flights, with_validation
 from tarmac.operators.reports import (
+    MONTHLY_DELAY_TREND_SQL,
+    TOP_CARRIERS_SQL,
     delay_cause_breakdown,
     distance_rate,
     hourly_delays,
@@ -307,3 +309,20 @@ SELECT 'distance_rate', d_group, 100.0 * sum(d_delayed) / count(*) FROM f GROUP
 UNION ALL
 SELECT 'delay_cause_breakdown', d_cause, sum(d_max) FROM f WHERE d_delayed = 1 GROUP BY d_cause
 """
+
+# Rows per validation outcome, zero counts included.
+FLIGHT_INGEST_SQL = f"""
+WITH v AS (
+  SELECT CASE WHEN crs_dep_time IS NOT NULL AND d_hour IS NULL THEN 'bad_time'
+              WHEN op_unique_carrier IS NULL OR origin IS NULL OR dest IS NULL THEN 'missing_key'
+              ELSE 'clean' END AS outcome
+  FROM ({FLIGHTS_DERIVED_SQL})),
+o AS (SELECT * FROM (VALUES ('clean'), ('bad_time'), ('missing_key')) t(outcome))
+SELECT o.outcome, count(v.outcome) AS n_rows FROM o LEFT JOIN v ON v.outcome = o.outcome GROUP BY o.outcome
+"""
+
+# Reading the top-carriers folder back gives the report's own rows.
+REPORT_READBACK_SQL = TOP_CARRIERS_SQL
+
+# After a run past the last load, the stored report is the full-table one.
+INCREMENTAL_MONTHLY_REFRESH_SQL = MONTHLY_DELAY_TREND_SQL

@@ -27,6 +27,10 @@ from tarmac.functions import delayed_flag, filled, hhmm_hour, lag_days
 from tarmac.models.training import score_requests
 from tarmac.operators.cleaning import clean_flights, with_validation
 from tarmac.operators.revisions import REVISED_COLUMNS, normalized_change_type
+from tarmac.functions.flights import FLIGHTS_DERIVED_SQL
+from tarmac.operators.reports import HOURLY_DELAYS_SQL
+from tarmac.operators.revisions import REVISION_MERGE_SQL
+from tarmac.plans.reporting import FLIGHT_INGEST_SQL
 from tarmac.sources.schemas import FLIGHT_RECORDS
 from tarmac.streaming.sinks import (
     BATCH_COLUMN,
@@ -319,3 +323,37 @@ def read_revised_flights(spark: SparkSession, base_flights: DataFrame, sink_dir:
     untouched = base_flights.join(changes.select("flight_id"), "flight_id", "left_anti")
     current = changes.where(~F.col("_deleted")).select(*base_flights.columns)
     return untouched.unionByName(current)
+
+
+# --- reference SQL (DuckDB) for the checks ---------------------------------
+#
+# Once every row has arrived, each stream's table equals a batch query over
+# the whole input table.
+
+STREAMING_CARRIER_TOTALS_SQL = f"""
+SELECT op_unique_carrier, count(*) AS n_flights, CAST(sum(d_delayed) AS BIGINT) AS n_delayed,
+       sum(d_dep) AS sum_dep_delay
+FROM ({FLIGHTS_DERIVED_SQL}) GROUP BY op_unique_carrier
+"""
+
+STREAMING_HOURLY_DELAYS_SQL = HOURLY_DELAYS_SQL
+
+STREAMING_DAILY_CARRIER_DELAYS_SQL = f"""
+SELECT op_unique_carrier, fl_date, count(*) AS n_flights, CAST(sum(d_delayed) AS BIGINT) AS n_delayed
+FROM ({FLIGHTS_DERIVED_SQL}) GROUP BY op_unique_carrier, fl_date
+"""
+
+STREAMING_DEDUP_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY flight_id ORDER BY loaded_at) AS rn FROM flight_records)
+WHERE rn = 1
+"""
+
+STREAMING_INGEST_SQL = FLIGHT_INGEST_SQL
+
+STREAMING_REVISION_UPSERT_SQL = REVISION_MERGE_SQL
+
+LATE_ROW_ALERTS_SQL = """
+SELECT flight_id, fl_date, loaded_at, CAST(date_diff('day', fl_date, CAST(loaded_at AS DATE)) AS INTEGER) AS lag_days
+FROM flight_records WHERE date_diff('day', fl_date, CAST(loaded_at AS DATE)) > 7
+"""

@@ -322,3 +322,53 @@ SELECT origin, fl_month, n_train, s / n_train AS month_mean,
        s / n_train - sum(s) OVER (PARTITION BY origin) / sum(n_train) OVER (PARTITION BY origin) AS drift
 FROM m
 """
+
+# Unscaled model features per model row, from the SQL index and mean tables.
+FEATURE_VECTORS_SQL = f"""
+WITH m AS ({MODEL_ROWS_SQL}),
+ci AS ({CATEGORY_INDEX_SQL}),
+om AS ({ORIGIN_MEAN_TRAIN_ONLY_SQL})
+SELECT m.flight_id, m.loaded_at, m.d_split AS split, m.d_delayed AS is_delayed,
+  [CAST(coalesce(o.idx, (SELECT idx FROM ci WHERE column_name = 'origin' AND value IS NULL)) AS DOUBLE),
+   CAST(coalesce(d.idx, (SELECT idx FROM ci WHERE column_name = 'dest' AND value IS NULL)) AS DOUBLE),
+   CAST(coalesce(c.idx, (SELECT idx FROM ci WHERE column_name = 'op_unique_carrier' AND value IS NULL)) AS DOUBLE),
+   m.distance, CAST(m.d_hour AS DOUBLE), CAST(m.d_month AS DOUBLE),
+   coalesce(mo.avg_delay_origin, (SELECT avg_delay_origin FROM om WHERE origin IS NULL))] AS features
+FROM m
+LEFT JOIN ci o ON o.column_name = 'origin' AND o.value = m.origin
+LEFT JOIN ci d ON d.column_name = 'dest' AND d.value = m.dest
+LEFT JOIN ci c ON c.column_name = 'op_unique_carrier' AND c.value = m.op_unique_carrier
+LEFT JOIN om mo ON mo.origin = m.origin
+"""
+
+FEATURE_SCALES_SQL = "\nUNION ALL\n".join(
+    f"SELECT CAST({i} AS INTEGER) AS position, '{name}' AS name, avg(features[{i + 1}]) AS mean, "
+    f"stddev_samp(features[{i + 1}]) AS std FROM ({FEATURE_VECTORS_SQL}) WHERE split = 'train'"
+    for i, name in enumerate(FEATURE_SLOTS)
+)
+
+SCALED_FEATURES_SQL = f"""
+WITH v AS ({FEATURE_VECTORS_SQL}),
+s AS (SELECT {", ".join(f"stddev_samp(features[{i + 1}]) AS s{i}" for i in range(len(FEATURE_SLOTS)))}
+      FROM v WHERE split = 'train')
+SELECT flight_id, loaded_at, split, is_delayed,
+  [{", ".join(f"CASE WHEN (SELECT s{i} FROM s) = 0 THEN 0.0 ELSE features[{i + 1}] / (SELECT s{i} FROM s) END" for i in range(len(FEATURE_SLOTS)))}]
+    AS scaled
+FROM v
+"""
+
+# Majority rate, the hour rule and the origin-mean ROC area (ties half) on test rows.
+BASELINE_METRICS_SQL = f"""
+WITH t AS (SELECT * FROM ({FEATURE_VECTORS_SQL}) WHERE split = 'test'),
+g AS (SELECT features[7] AS s, sum(is_delayed) AS p, count(*) - sum(is_delayed) AS n FROM t GROUP BY features[7]),
+c AS (SELECT p, n, coalesce(sum(n) OVER (ORDER BY s ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below
+      FROM g)
+SELECT (SELECT count(*) FROM t) AS test_rows,
+       (SELECT greatest(avg(is_delayed), 1 - avg(is_delayed)) FROM t) AS majority_rate,
+       (SELECT avg(CASE WHEN (CASE WHEN features[5] >= 15 THEN 1 ELSE 0 END) = is_delayed THEN 1.0 ELSE 0.0 END)
+        FROM t) AS hour_rule_accuracy,
+       CASE WHEN sum(p) = 0 OR sum(n) = 0 THEN NULL
+            ELSE CAST(sum(p * (below + 0.5 * n)) AS DOUBLE) / (CAST(sum(p) AS DOUBLE) * sum(n)) END
+         AS origin_mean_auc
+FROM c
+"""

@@ -14,6 +14,7 @@ DUCK_TO_SPARK = {
     "DATE": "date",
     "TIMESTAMP": "timestamp_ntz",
     "BOOLEAN": "boolean",
+    "DOUBLE[]": "array<double>",
 }
 
 
@@ -32,6 +33,8 @@ def _sort_key(row):
             out.append((0, ""))
         elif isinstance(v, float):
             out.append((1, f"{v:.6g}"))
+        elif isinstance(v, (list, tuple)):
+            out.append((4, ",".join(f"{x:.6g}" if isinstance(x, float) else repr(x) for x in v)))
         elif isinstance(v, (datetime.date, datetime.datetime)):
             out.append((2, v.isoformat()))
         else:
@@ -40,6 +43,8 @@ def _sort_key(row):
 
 
 def _close(a, b) -> bool:
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
     if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):

@@ -372,3 +372,11 @@ SELECT (SELECT count(*) FROM t) AS test_rows,
          AS origin_mean_auc
 FROM c
 """
+
+# Sizes of the fitted state: indexed values plus unseen slots, origins plus
+# the fallback, and the scaled slots.
+FEATURE_FIT_STATE_SQL = f"""
+SELECT 'index' AS stage, count(*) AS n_values FROM ({CATEGORY_INDEX_SQL})
+UNION ALL SELECT 'origin_mean', count(*) FROM ({ORIGIN_MEAN_TRAIN_ONLY_SQL})
+UNION ALL SELECT 'scale', CAST({len(FEATURE_SLOTS)} AS BIGINT)
+"""

@@ -255,3 +255,20 @@ UNION ALL SELECT 'null_distance', count(*) FILTER (WHERE null_distance) FROM fla
 UNION ALL SELECT 'unseen_origin', count(*) FILTER (WHERE unseen_origin) FROM flags
 UNION ALL SELECT 'repeat_request', count(*) FILTER (WHERE repeat_request) FROM flags
 """
+
+_SUMMARY_TABLES = ["flight_records", "delay_revisions", "score_requests", "airports", "carriers"]
+
+# Column metadata of the five input tables, with Spark's type names.
+TABLE_SUMMARY_SQL = f"""
+WITH c AS (
+  SELECT table_name, column_name, CAST(ordinal_position AS INTEGER) AS position,
+         CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double'
+                        WHEN 'VARCHAR' THEN 'string' WHEN 'DATE' THEN 'date' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+                        ELSE lower(data_type) END AS data_type,
+         true AS nullable
+  FROM information_schema.columns
+  WHERE table_name IN ({", ".join(f"'{t}'" for t in _SUMMARY_TABLES)})),
+n AS ({" UNION ALL ".join(f"SELECT '{t}' AS table_name, count(*) AS n_rows FROM {t}" for t in _SUMMARY_TABLES)})
+SELECT c.table_name, c.column_name, c.position, c.data_type, c.nullable, n.n_rows
+FROM c JOIN n ON n.table_name = c.table_name
+"""

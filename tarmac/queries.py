@@ -40,26 +40,33 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def typed_flights(spark, tables_dir):
+    """Give raw reports their analysis types."""
     return cleaning.typed_flights(_flights(spark, tables_dir))
 
 
 def clean_flights(spark, tables_dir):
+    """Reports cleaned for the delay reports, every row kept: minutes filled,
+    label, hour, month, haul class and primary cause added."""
     return _clean(spark, tables_dir)
 
 
 def training_rows(spark, tables_dir):
+    """Labelled rows usable for model training: all three codes known."""
     return cleaning.training_rows(_flights(spark, tables_dir))
 
 
 def late_departures(spark, tables_dir):
+    """Reports that left late at all: departure delay, NULL as 0, above 0."""
     return cleaning.late_departures(_flights(spark, tables_dir))
 
 
 def delayed_flights(spark, tables_dir):
+    """Reports labelled delayed, with their hour and primary delay cause."""
     return cleaning.delayed_flights(_flights(spark, tables_dir))
 
 
 def quarantine_rows(spark, tables_dir):
+    """Reports that fail validation, unchanged, with their reason."""
     return cleaning.quarantine_rows(_flights(spark, tables_dir))
 
 
@@ -73,26 +80,32 @@ def capped_input(spark, tables_dir, n: int = 200_000):
 
 
 def top_carriers(spark, tables_dir):
+    """Carriers with the highest mean delay among flights that left late at all."""
     return reports.top_carriers(_clean(spark, tables_dir))
 
 
 def hourly_delays(spark, tables_dir):
+    """Delayed departures per scheduled hour; a NULL hour is its own row."""
     return reports.hourly_delays(_clean(spark, tables_dir))
 
 
 def distance_rate(spark, tables_dir):
+    """Delayed count, total and percentage per haul class, over all reports."""
     return reports.distance_rate(_clean(spark, tables_dir))
 
 
 def delay_cause_breakdown(spark, tables_dir):
+    """Minutes of delayed flights, each flight's winning cause only."""
     return reports.delay_cause_breakdown(_clean(spark, tables_dir))
 
 
 def cause_share(spark, tables_dir):
+    """Each cause's percentage of all primary-cause minutes."""
     return reports.cause_share(reports.delay_cause_breakdown(_clean(spark, tables_dir)))
 
 
 def carrier_report_named(spark, tables_dir):
+    """The top-carriers report with each carrier's published name."""
     top = reports.top_carriers(_clean(spark, tables_dir))
     return reports.carrier_report_named(top, read_table(spark, tables_dir, "carriers"))
 
@@ -101,88 +114,112 @@ def carrier_report_named(spark, tables_dir):
 
 
 def all_cause_minutes(spark, tables_dir):
+    """Per cause: all its minutes on delayed flights beside its primary share."""
     return reports.all_cause_minutes(_flights(spark, tables_dir))
 
 
 def monthly_delay_trend(spark, tables_dir):
+    """Flights, delayed share and mean (filled) delay per month of the year."""
     return reports.monthly_delay_trend(_flights(spark, tables_dir))
 
 
 def carrier_month_rates(spark, tables_dir):
+    """Delayed share per carrier (as delivered) and month."""
     return reports.carrier_month_rates(_flights(spark, tables_dir))
 
 
 def route_delay_rates(spark, tables_dir):
+    """Delayed share, mean delay and distance per ordered (origin, dest) route."""
     return reports.route_delay_rates(_flights(spark, tables_dir))
 
 
 def top_delay_origins(spark, tables_dir):
+    """Origins with the highest delayed share; ties by volume, then code."""
     return reports.top_delay_origins(_flights(spark, tables_dir))
 
 
 def region_delay_report(spark, tables_dir):
+    """Delayed share per region of the origin airport; unmatched codes form a NULL row."""
     return reports.region_delay_report(
         _flights(spark, tables_dir), read_table(spark, tables_dir, "airports")
     )
 
 
 def origin_traffic_share(spark, tables_dir):
+    """Departures per origin, its share of all reports, and its volume rank."""
     return reports.origin_traffic_share(_flights(spark, tables_dir))
 
 
 def carrier_hour_counts(spark, tables_dir):
+    """Delayed departures per carrier and scheduled hour, with carrier names."""
     return reports.carrier_hour_counts(
         _flights(spark, tables_dir), read_table(spark, tables_dir, "carriers")
     )
 
 
 def arr_dep_delay_correlation(spark, tables_dir):
+    """Pearson correlation of arrival on departure delay, per carrier and overall."""
     return reports.arr_dep_delay_correlation(_flights(spark, tables_dir))
 
 
 def air_time_profile(spark, tables_dir):
+    """Air time and implied speed per haul class."""
     return reports.air_time_profile(_flights(spark, tables_dir))
 
 
 def cancellation_summary(spark, tables_dir):
+    """Cancelled flights per carrier and reason, as a share of the carrier's reports."""
     return reports.cancellation_summary(_flights(spark, tables_dir))
 
 
 def carrier_on_time_rank(spark, tables_dir):
+    """Carriers ranked by on-time share, equal shares sharing a rank."""
     return reports.carrier_on_time_rank(
         _flights(spark, tables_dir), read_table(spark, tables_dir, "carriers")
     )
 
 
 def rolling_origin_delay_7d(spark, tables_dir):
+    """Trailing seven-day delayed share per origin and flight date."""
     return reports.rolling_origin_delay_7d(_flights(spark, tables_dir))
 
 
 def hub_hourly_profile(spark, tables_dir):
+    """Delayed share per scheduled hour at the busiest origin versus all others."""
     return reports.hub_hourly_profile(_flights(spark, tables_dir))
 
 
 def origin_avg_delay(spark, tables_dir):
+    """Mean filled departure delay per origin over training rows: the congestion
+    feature. Early departures and missing delays (as 0) count."""
     return reports.origin_avg_delay(cleaning.training_rows(_flights(spark, tables_dir)))
 
 
 def origin_enrich(spark, tables_dir):
+    """Each training row with its origin's mean delay, row count unchanged."""
     return reports.origin_enrich(cleaning.training_rows(_flights(spark, tables_dir)))
 
 
 def hourly_delay_rate(spark, tables_dir):
+    """Reports, delayed reports and delayed share per scheduled hour."""
     return reports.hourly_delay_rate(_flights(spark, tables_dir))
 
 
 def carrier_cause_mix(spark, tables_dir):
+    """Per carrier and primary cause: delayed flights, winning minutes, and the
+    cause's share of the carrier's primary-cause minutes."""
     return reports.carrier_cause_mix(_clean(spark, tables_dir))
 
 
 def delay_propagation(spark, tables_dir):
+    """Per carrier: legs that follow an earlier leg of the same aircraft on the
+    same day, split by whether that previous leg was delayed."""
     return rotations.delay_propagation(_flights(spark, tables_dir))
 
 
 def late_loaded_rows(spark, tables_dir):
+    """Per flight month: reports loaded more than a week after the flight, and the
+    worst lag."""
     return reports.late_loaded_rows(_flights(spark, tables_dir))
 
 
@@ -192,37 +229,46 @@ INPUT_TABLES = ["flight_records", "delay_revisions", "score_requests", "airports
 
 
 def table_summary(spark, tables_dir):
+    """One row per column of each table: place, type, nullability, row count."""
     tables = {name: read_table(spark, tables_dir, name) for name in INPUT_TABLES}
     return profiling.table_summary(tables)
 
 
 def data_quality_report(spark, tables_dir):
+    """Per column: rows, NULLs and exact distinct non-NULL values."""
     return profiling.data_quality_report(_flights(spark, tables_dir))
 
 
 def key_variants(spark, tables_dir):
+    """Codes written several ways that differ only in case or surrounding spaces."""
     return profiling.key_variants(_flights(spark, tables_dir))
 
 
 def unknown_airports(spark, tables_dir):
+    """Origin and destination codes missing from the airport list, and whether
+    trimming spaces and upper-casing ASCII letters would make them match."""
     return profiling.unknown_airports(
         _flights(spark, tables_dir), read_table(spark, tables_dir, "airports")
     )
 
 
 def scheduled_hour(spark, tables_dir):
+    """Every distinct raw scheduled-time text with its hour and row count."""
     return profiling.scheduled_hour(_flights(spark, tables_dir))
 
 
 def distance_groups(spark, tables_dir):
+    """Rows per haul class and the whole-mile range each class holds."""
     return profiling.distance_groups(_flights(spark, tables_dir))
 
 
 def primary_causes(spark, tables_dir):
+    """How often each cause wins on delayed reports, and how many had no cause data."""
     return profiling.primary_causes(_flights(spark, tables_dir))
 
 
 def score_request_check(spark, tables_dir):
+    """Requests per problem that would stop or skew scoring; zero counts kept."""
     origins = cleaning.training_rows(_flights(spark, tables_dir)).select("origin")
     return profiling.score_request_check(read_table(spark, tables_dir, "score_requests"), origins)
 
@@ -231,38 +277,48 @@ def score_request_check(spark, tables_dir):
 
 
 def flight_dedup(spark, tables_dir):
+    """One row per flight: its report with the latest ``loaded_at``."""
     return revisions.flight_dedup(_flights(spark, tables_dir))
 
 
 def revision_latest(spark, tables_dir):
+    """The winning correction per flight (latest ``revised_at``, ties to the larger
+    ``revision_id``) and how many distinct revisions the flight got."""
     return revisions.revision_latest(read_table(spark, tables_dir, "delay_revisions"))
 
 
 def revision_merge(spark, tables_dir):
+    """Current state of every flight: deduplicated, corrected, deletes removed."""
     return revisions.revision_merge(
         _flights(spark, tables_dir), read_table(spark, tables_dir, "delay_revisions")
     )
 
 
 def orphan_revisions(spark, tables_dir):
+    """Revisions naming a flight that was never delivered, one row per revision."""
     return revisions.orphan_revisions(
         read_table(spark, tables_dir, "delay_revisions"), _flights(spark, tables_dir)
     )
 
 
 def rereport_changes(spark, tables_dir):
+    """Flights delivered again later, with first and last reported delay."""
     return revisions.rereport_changes(_flights(spark, tables_dir))
 
 
 def duplicate_deliveries(spark, tables_dir):
+    """One-row measure of redelivery: exact repeats and re-reported flights."""
     return revisions.duplicate_deliveries(_flights(spark, tables_dir))
 
 
 def tail_daily_rotations(spark, tables_dir):
+    """Per aircraft and day over deduplicated flights: legs, delayed legs, span of
+    scheduled hours and total delay."""
     return revisions.tail_daily_rotations(_flights(spark, tables_dir))
 
 
 def merged_delay_reports(spark, tables_dir):
+    """The four delay reports over the current flight state, as long rows."""
     return reporting.merged_delay_reports(
         _flights(spark, tables_dir), read_table(spark, tables_dir, "delay_revisions")
     )
@@ -272,22 +328,28 @@ def merged_delay_reports(spark, tables_dir):
 
 
 def exact_delay_percentiles(spark, tables_dir):
+    """Exact p50/p90/p99 of departure delay per carrier (non-NULL delays only)."""
     return sketches.exact_delay_percentiles(_flights(spark, tables_dir))
 
 
 def approx_delay_percentiles(spark, tables_dir):
+    """Approximate p50/p90/p99 of departure delay per carrier."""
     return sketches.approx_delay_percentiles(_flights(spark, tables_dir))
 
 
 def approx_distinct_tails(spark, tables_dir):
+    """Approximate distinct aircraft per carrier from an HLL sketch."""
     return sketches.approx_distinct_tails(_flights(spark, tables_dir))
 
 
 def route_heavy_hitters(spark, tables_dir):
+    """Routes carrying at least 0.5% of the reports with known endpoints, with
+    their counts."""
     return sketches.route_heavy_hitters(_flights(spark, tables_dir))
 
 
 def sampled_delay_rate(spark, tables_dir):
+    """Delayed share per carrier estimated from a Bernoulli row sample."""
     return sketches.sampled_delay_rate(_flights(spark, tables_dir))
 
 
@@ -295,10 +357,14 @@ def sampled_delay_rate(spark, tables_dir):
 
 
 def analysis_job(spark, tables_dir):
+    """Clean ``flight_records`` of a table folder once and write the four delay
+    reports as CSV under ``out_dir``."""
     return reporting.analysis_job(spark, tables_dir, run_dir(spark, "analysis_job"))
 
 
 def report_readback(spark, tables_dir):
+    """Write the analysis reports, then read the top-carriers folder back as one
+    numbered table."""
     out = run_dir(spark, "report_readback")
     reporting.analysis_job(spark, tables_dir, out)
     folder = os.path.join(out, "top_carriers")
@@ -307,6 +373,7 @@ def report_readback(spark, tables_dir):
 
 
 def flight_ingest(spark, tables_dir):
+    """Validate raw reports, quarantine bad ones and write clean ones by month."""
     return reporting.flight_ingest(spark, tables_dir, run_dir(spark, "flight_ingest"))
 
 
@@ -355,27 +422,34 @@ def _model_rows(spark, tables_dir):
 
 
 def category_index(spark, tables_dir):
+    """Index of each code per category column, counted on training rows."""
     return feat.category_index(_model_rows(spark, tables_dir))
 
 
 def origin_mean_train_only(spark, tables_dir):
+    """Mean filled delay per origin on training rows, plus the NULL-origin fallback
+    row (mean over all training rows) used for unseen origins."""
     return feat.origin_mean_train_only(_model_rows(spark, tables_dir))
 
 
 def train_test_split(spark, tables_dir):
+    """Rows, delayed rows and distinct flights per split."""
     return feat.split_sizes(_model_rows(spark, tables_dir))
 
 
 def feature_vectors(spark, tables_dir):
+    """Each model row's seven unscaled features as an array."""
     state = _state(spark, tables_dir)
     return feat.feature_vectors(state.rows, state.features)
 
 
 def feature_scales(spark, tables_dir):
+    """Mean and sample standard deviation of each slot over training rows."""
     return feat.feature_scales(feature_vectors(spark, tables_dir))
 
 
 def scaled_features(spark, tables_dir):
+    """Each model row's feature array divided by the training deviations."""
     state = _state(spark, tables_dir)
     return feat.scaled_features(state.rows, state.features)
 
@@ -399,6 +473,8 @@ def feature_fit_state(spark, tables_dir):
 
 
 def baseline_metrics(spark, tables_dir):
+    """Scores a trained model must beat on the test split: majority class, an hour
+    rule (late from 15:00 on) and the origin-mean ROC area."""
     state = _state(spark, tables_dir)
     test = feat.feature_vectors(feat.test_part(state.rows), state.features).select(
         "is_delayed",
@@ -415,11 +491,15 @@ def baseline_metrics(spark, tables_dir):
 
 
 def logistic_delay_model(spark, tables_dir):
+    """Coefficients of the logistic late-departure model fitted on the scaled
+    training features."""
     state = _state(spark, tables_dir, logistic=True)
     return training.coefficients_table(spark, state.logistic)
 
 
 def forest_delay_model(spark, tables_dir):
+    """Depth and node count of each tree of a small forest (10 trees, depth at most
+    5)."""
     state = _state(spark, tables_dir)
     model = state.extra.get("small_forest")
     if model is None:
@@ -429,6 +509,7 @@ def forest_delay_model(spark, tables_dir):
 
 
 def forest_cross_validation(spark, tables_dir):
+    """Mean three-fold ROC area of each forest grid combination."""
     state = _state(spark, tables_dir, forest=True)
     return spark.createDataFrame(
         training.grid_results(state.cv), "combo int, num_trees int, max_depth int, mean_auc double"
@@ -436,12 +517,14 @@ def forest_cross_validation(spark, tables_dir):
 
 
 def best_forest_params(spark, tables_dir):
+    """Tree count and depth that cross-validation chose, with its mean ROC area."""
     state = _state(spark, tables_dir, forest=True)
     combo, trees, depth, auc = training.best_combo(training.grid_results(state.cv))
     return spark.createDataFrame([(trees, depth, auc)], "num_trees int, max_depth int, best_mean_auc double")
 
 
 def forest_feature_importance(spark, tables_dir):
+    """Each feature slot's share of impurity decrease in the tuned forest."""
     state = _state(spark, tables_dir, forest=True)
     return training.importance_table(spark, state.forest)
 
@@ -454,6 +537,7 @@ def _logistic_test_scores(spark, tables_dir):
 
 
 def batch_scores(spark, tables_dir):
+    """Both models' raw score, probability and prediction for every test row."""
     state = _state(spark, tables_dir, logistic=True, forest=True)
     parts = []
     for name, model in (("logistic", state.logistic), ("forest", state.forest)):
@@ -472,18 +556,25 @@ def batch_scores(spark, tables_dir):
 
 
 def score_calibration(spark, tables_dir):
+    """Tenth-wide probability bins: rows, mean probability, observed rate."""
     return metrics.calibration_bins(_logistic_test_scores(spark, tables_dir))
 
 
 def threshold_tradeoff(spark, tables_dir):
+    """Precision, recall and predicted-positive share at each probability cut-off
+    (predict 1 when probability exceeds it), in one aggregation."""
     return metrics.threshold_tradeoff(_logistic_test_scores(spark, tables_dir))
 
 
 def origin_congestion_drift(spark, tables_dir):
+    """Per origin and month of the training rows: the month's mean filled delay
+    beside the origin's full training mean, showing how far the congestion
+    feature (one value per origin) drifts over the season."""
     return feat.origin_congestion_drift(_model_rows(spark, tables_dir))
 
 
 def binned_auc(spark, tables_dir, bins: int = 1000):
+    """Exact and at-most-1,000-bin ROC areas of the logistic test scores."""
     scores = _logistic_test_scores(spark, tables_dir)
     n = scores.count()
     exact = metrics.roc_auc(scores, "probability", num_bins=0)
@@ -492,6 +583,7 @@ def binned_auc(spark, tables_dir, bins: int = 1000):
 
 
 def training_job(spark, tables_dir):
+    """Fit, evaluate and save both classifiers."""
     state = _state(spark, tables_dir, logistic=True, forest=True)
     model_dir = run_dir(spark, "training_job")
     state.extra["model_dir"] = model_dir
@@ -499,6 +591,7 @@ def training_job(spark, tables_dir):
 
 
 def quick_training_job(spark, tables_dir):
+    """Both classifiers with small fixed settings; hold-out accuracy only."""
     return training.quick_training_job(spark, capped_input(spark, tables_dir))
 
 
@@ -577,48 +670,62 @@ def _flight_stream(spark, tables_dir):
 
 
 def streaming_carrier_totals(spark, tables_dir):
+    """Per-carrier reports, delayed reports and delay minutes, kept current by a
+    restartable stream."""
     sink, ck = _stream_dirs(spark, "streaming_carrier_totals")
     _run_twice(lambda: streams.carrier_totals(_flight_stream(spark, tables_dir), sink, ck))
     return streams.read_carrier_totals(spark, sink)
 
 
 def streaming_hourly_delays(spark, tables_dir):
+    """Delayed departures per scheduled hour, kept current by a restartable stream."""
     sink, ck = _stream_dirs(spark, "streaming_hourly_delays")
     _run_twice(lambda: streams.hourly_delays(_flight_stream(spark, tables_dir), sink, ck))
     return streams.read_hourly_delays(spark, sink)
 
 
 def streaming_daily_carrier_delays(spark, tables_dir):
+    """Per carrier and flight date, running report and delayed counts upserted by a
+    restartable stream."""
     sink, ck = _stream_dirs(spark, "streaming_daily_carrier_delays")
     _run_twice(lambda: streams.daily_carrier_delays(_flight_stream(spark, tables_dir), sink, ck))
     return streams.read_daily_carrier_delays(spark, sink)
 
 
 def watermark_daily_delays(spark, tables_dir):
+    """Daily delayed counts per carrier, emitted once the stream is a week past the
+    day."""
     sink, ck = _stream_dirs(spark, "watermark_daily_delays")
     _run_twice(lambda: streams.watermark_daily_delays(_flight_stream(spark, tables_dir), sink, ck))
     return spark.read.parquet(sink)
 
 
 def late_row_alerts(spark, tables_dir):
+    """One alert per arriving report loaded more than a week after its flight."""
     sink, ck = _stream_dirs(spark, "late_row_alerts")
     _run_twice(lambda: streams.late_row_alerts(_flight_stream(spark, tables_dir), sink, ck))
     return spark.read.parquet(sink)
 
 
 def streaming_ingest(spark, tables_dir):
+    """Streamed ingest: arriving reports validated, clean ones appended by month,
+    bad ones quarantined; rows per outcome."""
     out, ck = _stream_dirs(spark, "streaming_ingest")
     _run_twice(lambda: streams.ingest(_flight_stream(spark, tables_dir), out, ck))
     return streams.ingest_outcomes(spark, out)
 
 
 def streaming_dedup(spark, tables_dir):
+    """Each flight's first delivered report, passed on once by a restartable
+    stream."""
     sink, ck = _stream_dirs(spark, "streaming_dedup")
     _run_twice(lambda: streams.first_deliveries(_flight_stream(spark, tables_dir), sink, ck))
     return streams.read_first_deliveries(spark, sink)
 
 
 def streaming_revision_upsert(spark, tables_dir):
+    """Corrections streamed into the deduplicated flight table: the current state
+    of every flight."""
     sink, ck = _stream_dirs(spark, "streaming_revision_upsert")
     base_dir = os.path.join(os.path.dirname(sink), "base")
     # The flight table the corrections merge into: one row per flight,
@@ -631,6 +738,7 @@ def streaming_revision_upsert(spark, tables_dir):
 
 
 def streaming_request_scoring(spark, tables_dir):
+    """Scheduling requests scored as they arrive with the saved logistic bundle."""
     sink, ck = _stream_dirs(spark, "streaming_request_scoring")
     model_path = _saved_logistic_bundle(spark, tables_dir)
     reqs = stream_input_table(spark, tables_dir, "score_requests")

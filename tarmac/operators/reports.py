@@ -328,16 +328,26 @@ def rolling_origin_delay_7d(flights: DataFrame, days: int = 7) -> DataFrame:
 def hub_hourly_profile(flights: DataFrame) -> DataFrame:
     """Delayed share per scheduled hour at the busiest origin versus all others.
 
-    The hub (most reports, ties to the smaller code) is a scalar subquery
-    over per-origin counts; the profile itself is one aggregation.
+    Reports are reduced once to (origin, hour) counts; the hub (most reports,
+    ties to the smaller code) is a scalar subquery over that pre-aggregate,
+    and the profile sums it again by scope, so the table is scanned once.
     """
-    per_origin = flights.where(F.col("origin").isNotNull()).groupBy("origin").agg(
-        F.count(F.lit(1)).alias("n")
+    per_origin_hour = flights.groupBy("origin", hhmm_hour("crs_dep_time").alias("dep_hour")).agg(
+        *counts_with_delayed(delayed_flag())
+    )
+    hub = (
+        per_origin_hour.where(F.col("origin").isNotNull())
+        .groupBy("origin")
+        .agg(F.sum("n_flights").alias("n"))
+        .orderBy(F.col("n").desc(), F.col("origin").asc())
+        .limit(1)
+        .select("origin")
+        .scalar()
     )
-    hub = per_origin.orderBy(F.col("n").desc(), F.col("origin").asc()).limit(1).select("origin").scalar()
     scope = F.when(F.col("origin") == hub, F.lit("hub")).otherwise(F.lit("other"))
-    agg = flights.groupBy(scope.alias("scope"), hhmm_hour("crs_dep_time").alias("dep_hour")).agg(
-        *counts_with_delayed(delayed_flag())
+    agg = per_origin_hour.groupBy(scope.alias("scope"), "dep_hour").agg(
+        F.sum("n_flights").cast("bigint").alias("n_flights"),
+        F.sum("n_delayed").cast("bigint").alias("n_delayed"),
     )
     return with_rate(agg)
 

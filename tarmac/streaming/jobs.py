@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, S
 from tarmac.functions import delayed_flag, filled, hhmm_hour, lag_days
 from tarmac.models.training import score_requests
 from tarmac.operators.cleaning import clean_flights, with_validation
+from tarmac.operators.common import BROADCAST_MAX_ROWS
 from tarmac.operators.revisions import REVISED_COLUMNS, normalized_change_type
 from tarmac.functions.flights import FLIGHTS_DERIVED_SQL
 from tarmac.operators.reports import HOURLY_DELAYS_SQL
@@ -45,6 +47,12 @@ __all__ = ["run_available"]
 AVAILABLE_NOW = {"availableNow": True}
 
 
+def _bounded_side(df: DataFrame) -> DataFrame:
+    """Broadcast a (persisted) micro-batch side once its row count is known
+    to be within the broadcast bound; otherwise leave it to be shuffled."""
+    return F.broadcast(df) if df.count() <= BROADCAST_MAX_ROWS else df
+
+
 def _start(writer, checkpoint_dir: str, trigger: dict | None, name: str | None = None):
     writer = writer.option("checkpointLocation", checkpoint_dir).trigger(**(trigger or AVAILABLE_NOW))
     if name:
@@ -252,9 +260,20 @@ def first_deliveries(stream: DataFrame, sink_dir: str, checkpoint_dir: str, trig
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         row = F.struct(*[F.col(c) for c in cols])
-        earliest = batch.groupBy("flight_id").agg(F.min_by(row, F.col("loaded_at")).alias("_r")).select("_r.*")
-        seen = read_changelog(spark, sink_dir, stream.schema, before=batch_id).select("flight_id")
-        write_changelog(earliest.join(seen, "flight_id", "left_anti"), batch_id, sink_dir)
+        earliest = (
+            batch.groupBy("flight_id").agg(F.min_by(row, F.col("loaded_at")).alias("_r")).select("_r.*")
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            ids = _bounded_side(earliest.select("flight_id"))
+            seen = read_changelog(spark, sink_dir, stream.schema, before=batch_id).select("flight_id")
+            # Probe the (large) emitted set with the batch's ids, then drop those.
+            already = seen.join(ids, "flight_id", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                write_changelog(earliest.join(_bounded_side(already), "flight_id", "left_anti"), batch_id, sink_dir)
+            finally:
+                already.unpersist()
+        finally:
+            earliest.unpersist()
 
     return _start(stream.writeStream.foreachBatch(merge), checkpoint_dir, trigger)
 
@@ -296,20 +315,25 @@ def revision_upsert(
             F.col("w.change_type").alias("_change"),
             F.col("w.revised_at").alias("_revised_at"),
             *[F.col(f"w.{c}").alias(f"_new_{c}") for c in REVISED_COLUMNS],
-        )
-        changed = base_flights.join(w, "flight_id", "inner")
-        applies = F.col("_revised_at") > F.col("loaded_at")
-        is_update = applies & (F.col("_change") == "update")
-        rows = changed.select(
-            *[
-                F.when(is_update, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
-                if c in REVISED_COLUMNS
-                else F.col(c)
-                for c in base_cols
-            ],
-            (applies & (F.col("_change") == "delete")).alias("_deleted"),
-        )
-        write_changelog(rows, batch_id, sink_dir)
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            # The batch's winners probe the flight table map-side when they
+            # are few; otherwise both sides shuffle on flight_id.
+            changed = base_flights.join(_bounded_side(w), "flight_id", "inner")
+            applies = F.col("_revised_at") > F.col("loaded_at")
+            is_update = applies & (F.col("_change") == "update")
+            rows = changed.select(
+                *[
+                    F.when(is_update, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
+                    if c in REVISED_COLUMNS
+                    else F.col(c)
+                    for c in base_cols
+                ],
+                (applies & (F.col("_change") == "delete")).alias("_deleted"),
+            )
+            write_changelog(rows, batch_id, sink_dir)
+        finally:
+            w.unpersist()
 
     writer = winners.writeStream.outputMode("update").foreachBatch(merge)
     return _start(writer, checkpoint_dir, trigger)

@@ -23,7 +23,7 @@ from tarmac.models import metrics, training
 from tarmac.operators import cleaning, profiling, reports, revisions, rotations, sketches
 from tarmac.operators.common import smallest_rows
 from tarmac.plans import reporting, scoring
-from tarmac.sources.tables import read_table, stream_input_table
+from tarmac.sources.tables import read_table, stream_input_table, table_version
 from tarmac.streaming import jobs as streams
 from tarmac.workspace import run_dir
 
@@ -400,12 +400,17 @@ def incremental_monthly_refresh(spark, tables_dir, runs: int = 3):
 # --- late-departure models -------------------------------------------------
 
 # Training state shared by the model queries of one session, keyed by
-# application and input folder, so a session fits each model once.
+# application, input folder and the table's modification time, so a session
+# fits each model once per version of the input.
 _TRAINED: dict[tuple, training.TrainedModels] = {}
 
 
 def _state(spark, tables_dir, logistic: bool = False, forest: bool = False) -> training.TrainedModels:
-    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir))
+    key = (
+        spark.sparkContext.applicationId,
+        os.path.abspath(tables_dir),
+        table_version(spark, tables_dir, "flight_records"),
+    )
     state = _TRAINED.get(key)
     if state is None:
         state = training.prepare(_flights(spark, tables_dir))

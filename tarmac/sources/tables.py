@@ -67,3 +67,18 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile()
+
+
+def table_version(spark: SparkSession, tables_dir: str, name: str) -> int:
+    """Latest modification time (ms) of a table's files: changes whenever
+    the table is rewritten, so cached results keyed by it go stale safely."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return -1
+    it = fs.listFiles(path, True)
+    newest = fs.getFileStatus(path).getModificationTime()
+    while it.hasNext():
+        newest = max(newest, it.next().getModificationTime())
+    return int(newest)

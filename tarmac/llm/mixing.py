@@ -61,8 +61,8 @@ def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, max_copies: int = MAX
 
     Size is the number of words (runs of other characters than ASCII white
     space).  Rates become whole copies by counting along each source's
-    documents in order of size, so that a source misses its target by less than
-    one document (per million, where it is larger).  Repeated runs agree.
+    documents in a fixed random order; of several counts the one that meets the
+    target best is kept, for every million documents.  Repeated runs agree.
 
     Returns ``doc_id``, ``size``, ``source_size``, ``target`` and ``copies``.
     Null and empty texts have size 0; null is a source of its own.  Repeated
@@ -75,7 +75,7 @@ def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, max_copies: int = MAX
     parts = 1 + sizes.count() // ROUNDING_ROWS
     mixed = sizes.join(rates.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
     mixed = mixed.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(parts)))
-    place = F.row_number().over(Window.partitionBy("source", "part").orderBy("size", "doc_id"))
+    place = F.row_number().over(Window.partitionBy("source", "part").orderBy(F.xxhash64("doc_id", "size"), "doc_id", "size"))
     placed = cut_lineage(mixed.select("doc_id", "size", "source", "part", "source_size", "target", F.round("rate", 8).alias("rate"), place.alias("place")))
 
     def copies(start):

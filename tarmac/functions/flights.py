@@ -50,7 +50,7 @@ def hhmm_hour(c) -> Column:
     t = trim_space(c)
     v = t.try_cast("bigint")
     # Exact floor division: v minus its non-negative remainder is a multiple of 100.
-    whole = (v - F.pmod(v, F.lit(100))) / F.lit(100)
+    whole = F.try_subtract(v, F.pmod(v, F.lit(100))) / F.lit(100)
     return F.when(t.rlike(_INTEGER_TEXT), whole.try_cast("int"))
 
 
@@ -153,7 +153,7 @@ _SPARK_TRIMMED = "btrim({c}, concat(' ', char(9), char(10), char(11), char(12),
 def hhmm_hour_spark_sql(column: str = "crs_dep_time") -> str:
     t = _SPARK_TRIMMED.format(c=column)
     v = f"try_cast({t} AS BIGINT)"
-    return f"CASE WHEN {t} RLIKE '^[+-]?[0-9]+$' THEN try_cast(({v} - pmod({v}, 100)) / 100 AS INT) END"
+    return f"CASE WHEN {t} RLIKE '^[+-]?[0-9]+$' THEN try_cast(try_subtract({v}, pmod({v}, 100)) / 100 AS INT) END"
 
 
 # --- the same rules in plain SQL -------------------------------------------

@@ -166,13 +166,6 @@ class TrainedModels:
         self.test.unpersist()
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Hash-partition model rows by flight so every core takes part in the
-    iterative fits; never fewer partitions than the input already has."""
-    target = max(rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
-    return rows.repartition(target, "flight_id")
-
-
 def prepare(flights: DataFrame, fit_on: str = "train", hour_source: str = "hhmm") -> TrainedModels:
     """Model rows, split, feature stages fitted on training rows, and the
     transformed train and test sets (persisted, as every fit rescans them).
@@ -180,8 +173,9 @@ def prepare(flights: DataFrame, fit_on: str = "train", hour_source: str = "hhmm"
     ``fit_on="all"`` fits the feature stages on all model rows instead,
     letting test rows' delays into the origin means; only for comparison.
     """
-    rows = spread(model_rows(flights, hour_source))
-    train_rows = train_part(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = model_rows(flights, hour_source)
+    # Only what the fits rescan is dealt out anew, so that every core takes part.
+    train_rows = train_part(rows).repartition("flight_id").persist(StorageLevel.MEMORY_AND_DISK)
     fitted = fit_feature_stages(rows if fit_on == "all" else train_rows, hour_source)
     train = fitted.transform(train_rows).persist(StorageLevel.MEMORY_AND_DISK)
     test = fitted.transform(test_part(rows)).persist(StorageLevel.MEMORY_AND_DISK)

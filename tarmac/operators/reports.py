@@ -220,8 +220,10 @@ def carrier_hour_counts(flights: DataFrame, carriers: DataFrame) -> DataFrame:
     )
 
 
-def _nan_as_null(c):
-    return F.when(~F.isnan(c), c)
+def _correlation(x: str, y: str):
+    """Pearson correlation, NULL where either column is constant."""
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return F.when(varies, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
 
 
 def arr_dep_delay_correlation(flights: DataFrame) -> DataFrame:
@@ -229,7 +231,7 @@ def arr_dep_delay_correlation(flights: DataFrame) -> DataFrame:
     pairs = flights.where(F.col("dep_delay").isNotNull() & F.col("arr_delay").isNotNull())
     measures = [
         F.count(F.lit(1)).alias("n_pairs"),
-        _nan_as_null(F.corr("dep_delay", "arr_delay")).alias("correlation"),
+        _correlation("dep_delay", "arr_delay").alias("correlation"),
         F.avg(F.col("arr_delay") - F.col("dep_delay")).alias("mean_gain"),
     ]
     per_carrier = pairs.groupBy("op_unique_carrier").agg(*measures).select(

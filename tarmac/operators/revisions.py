@@ -28,10 +28,14 @@ REVISED_COLUMNS = [
 
 
 def latest_per_key(df: DataFrame, key: str, order) -> DataFrame:
-    """The row with the greatest ``order`` for each ``key``, all columns kept."""
+    """The row with the greatest ``order`` for each ``key``, all columns kept.
+
+    Few rows repeat a key, so rows are shuffled before they are combined:
+    that takes one sort instead of one on each side of the shuffle.
+    """
     cols = df.columns
     row = F.struct(*[F.col(c) for c in cols])
-    return df.groupBy(key).agg(F.max_by(row, order).alias("_row")).select("_row.*").select(*cols)
+    return df.repartition(key).groupBy(key).agg(F.max_by(row, order).alias("_row")).select("_row.*").select(*cols)
 
 
 def flight_dedup(flights: DataFrame) -> DataFrame:
@@ -168,8 +172,9 @@ def tail_daily_rotations(flights: DataFrame) -> DataFrame:
     """Per aircraft and day over deduplicated flights: legs, delayed legs,
     span of scheduled hours and total delay."""
     hour = hhmm_hour("crs_dep_time")
+    columns = ["flight_id", "loaded_at", "tail_num", "fl_date", "crs_dep_time", "dep_delay"]
     return (
-        flight_dedup(flights)
+        flight_dedup(flights.select(*columns))
         .where(F.col("tail_num").isNotNull())
         .groupBy("tail_num", "fl_date")
         .agg(

@@ -36,8 +36,9 @@ def delay_propagation(flights: DataFrame) -> DataFrame:
     placeholder tail number shared by many reports would form one large
     partition, which the window operator spills to disk rather than fails on.
     """
+    columns = ["flight_id", "loaded_at", "tail_num", "fl_date", "crs_dep_time", "dep_delay", "op_unique_carrier"]
     legs = (
-        flight_dedup(flights)
+        flight_dedup(flights.select(*columns))
         .where(F.col("tail_num").isNotNull())
         .select(
             "tail_num",

@@ -72,12 +72,13 @@ def approx_distinct_tails(flights: DataFrame, lg_config_k: int = 14) -> DataFram
 
     The sketch holds a short exact list of hashes while a carrier has few
     aircraft, and switches to 2^``lg_config_k`` registers (about 1% error at
-    the default) beyond that.
+    the default) beyond that.  Sketches skip empty text, so each tail number
+    gets a letter in front.
     """
     rows = flights.where(F.col("tail_num").isNotNull())
     return rows.groupBy("op_unique_carrier").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("tail_num", lg_config_k)).alias("approx_tails"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("t"), "tail_num"), lg_config_k)).alias("approx_tails"),
     )
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -25,17 +25,15 @@ from pyspark.sql.types import (
 from tarmac.functions import delayed_flag, filled
 from tarmac.functions.flights import FLIGHTS_DERIVED_SQL, FLIGHTS_WITH_CAUSE_SQL
 from tarmac.operators.cleaning import clean_flights, with_validation
+from tarmac.operators.common import ranked_top, with_rate
 from tarmac.operators.reports import (
     MONTHLY_DELAY_TREND_SQL,
     TOP_CARRIERS_SQL,
-    delay_cause_breakdown,
-    distance_rate,
-    hourly_delays,
-    top_carriers,
 )
 from tarmac.operators.revisions import REVISION_MERGE_SQL, revision_merge
 from tarmac.sources.csv import read_csv_report, write_csv_report
 from tarmac.sources.tables import read_table
+from tarmac.workspace import cut_lineage
 
 def report_order(name: str) -> list:
     """Row order of each written analysis report."""
@@ -56,27 +54,49 @@ REPORT_SCHEMAS = {
             StructField("total_delayed_flights", LongType()),
         ]
     ),
+    "hourly_delays": StructType([StructField("dep_hour", IntegerType()), StructField("delay_count", LongType())]),
+    "distance_rate": StructType(
+        [
+            StructField("distance_group", StringType()),
+            StructField("total_delayed", LongType()),
+            StructField("total_flights", LongType()),
+            StructField("delay_rate", DoubleType()),
+        ]
+    ),
+    "delay_cause_breakdown": StructType(
+        [StructField("primary_delay_cause", StringType()), StructField("total_delay_minutes", DoubleType())]
+    ),
 }
 
-# Columns the four reports read from the cleaned table; only these are cached.
-_REPORT_INPUT = [
-    "op_unique_carrier",
-    "dep_delay",
-    "is_delayed",
-    "dep_hour",
-    "distance_group",
-    "max_delay_min",
-    "primary_delay_cause",
-]
+
+def report_totals(clean: DataFrame) -> DataFrame:
+    """Flights and minutes per combination of all that the four reports group
+    by: a few thousand rows, whatever the number of flights."""
+    keys = ["op_unique_carrier", "dep_hour", "distance_group", "primary_delay_cause", "is_delayed"]
+    return clean.groupBy(*keys, (F.col("dep_delay") > 0).alias("late")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("dep_delay").alias("dep_minutes"), F.sum("max_delay_min").alias("cause_minutes")
+    )
 
 
 def analysis_reports(clean: DataFrame) -> dict[str, DataFrame]:
-    """The four delay reports over one cleaned table, keyed by report name."""
+    """The four delay reports over one cleaned table, keyed by report name.
+
+    The table is read once, into totals that feed all four.
+    """
+    totals = cut_lineage(report_totals(clean))
+    delayed = totals.where("is_delayed = 1")
+    carriers = totals.where("late").groupBy("op_unique_carrier").agg(
+        (F.sum("dep_minutes") / F.sum("n")).alias("avg_dep_delay_min"), F.sum("n").alias("total_delayed_flights")
+    )
+    order = [F.col("avg_dep_delay_min").desc(), F.col("op_unique_carrier").asc_nulls_last()]
+    groups = totals.groupBy("distance_group").agg(
+        F.sum(F.when(F.col("is_delayed") == 1, F.col("n")).otherwise(0)).alias("total_delayed"), F.sum("n").alias("total_flights")
+    )
     return {
-        "top_carriers": top_carriers(clean),
-        "hourly_delays": hourly_delays(clean),
-        "distance_rate": distance_rate(clean),
-        "delay_cause_breakdown": delay_cause_breakdown(clean),
+        "top_carriers": ranked_top(carriers, order, 10),
+        "hourly_delays": delayed.groupBy("dep_hour").agg(F.sum("n").alias("delay_count")),
+        "distance_rate": with_rate(groups, "total_delayed", "total_flights"),
+        "delay_cause_breakdown": delayed.groupBy("primary_delay_cause").agg(F.sum("cause_minutes").alias("total_delay_minutes")),
     }
 
 
@@ -97,18 +117,12 @@ def analysis_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFram
 def write_analysis_reports(flights: DataFrame, out_dir: str) -> DataFrame:
     """Clean raw flight reports once and write the four delay reports as CSV
     folders ``<out_dir>/<report>``, each replacing its earlier output.
-
-    Only the columns the reports read are cached, and released afterwards.
     """
     spark = flights.sparkSession
-    clean = clean_flights(flights).select(*_REPORT_INPUT).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        written = []
-        for name, report in analysis_reports(clean).items():
-            path = os.path.join(out_dir, name)
-            written.append((name, write_report(report, path, report_order(name)), path))
-    finally:
-        clean.unpersist()
+    written = []
+    for name, report in analysis_reports(clean_flights(flights)).items():
+        path = os.path.join(out_dir, name)
+        written.append((name, write_report(report, path, report_order(name)), path))
     schema = StructType(
         [
             StructField("report", StringType()),
@@ -140,8 +154,8 @@ def flight_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFra
 
     Clean rows go to ``<out_dir>/flights`` partitioned by ``fl_month``; bad
     rows, unchanged plus ``reason``, to ``<out_dir>/quarantine``, also by
-    month.  Rewriting replaces only the months written.  Returns the rows
-    per outcome.
+    month.  A run replaces both tables whole, so that no row repaired since
+    the last run stays in quarantine.  Returns the rows per outcome.
     """
     validated = with_validation(read_table(spark, tables_dir, "flight_records"))
     bad = validated.where(F.col("reason").isNotNull())
@@ -149,13 +163,13 @@ def flight_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFra
     (
         bad.withColumn("fl_month", F.month("fl_date"))
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("fl_month")
         .parquet(os.path.join(out_dir, "quarantine"))
     )
     (
         good.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("fl_month")
         .parquet(os.path.join(out_dir, "flights"))
     )
@@ -222,14 +236,13 @@ def monthly_report_from_state(state: DataFrame) -> DataFrame:
     )
 
 
-def _committed_cutoffs(spark: SparkSession, state_dir: str) -> list[str]:
+def _last_cutoff(spark: SparkSession, state_dir: str, before: str) -> str | None:
+    """The latest committed run's cut-off earlier than ``before``."""
     try:
-        df = _read_state(spark, state_dir)
-        # One row per committed run: bounded by the number of runs.
-        return sorted(r[0] for r in df.select("run_cutoff").distinct().collect())
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return []
+        return _read_state(spark, state_dir).where(F.col("run_cutoff") < before).agg(F.max("run_cutoff")).first()[0]
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
         raise
 
 
@@ -246,10 +259,9 @@ def incremental_monthly_refresh(
     its own partition.  A failed run commits nothing; repeating a run
     overwrites its partition with the same values.
     """
-    earlier = [c for c in _committed_cutoffs(spark, state_dir) if c < cutoff]
+    prev = _last_cutoff(spark, state_dir, cutoff)
     new_rows = flights.where(F.col("loaded_at") <= F.lit(cutoff).cast("timestamp_ntz"))
-    if earlier:
-        prev = earlier[-1]
+    if prev is not None:
         new_rows = new_rows.where(F.col("loaded_at") > F.lit(prev).cast("timestamp_ntz"))
         base = _read_state(spark, state_dir).where(F.col("run_cutoff") == prev).select(*_STATE_COLUMNS)
         parts = base.unionByName(monthly_partials(new_rows))

@@ -32,6 +32,13 @@ def _flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "flight_records")
 
 
+def _written(table: DataFrame, job: str) -> DataFrame:
+    """``table`` after writing it to a new folder of the job's."""
+    path = os.path.join(run_dir(table.sparkSession, job), "table")
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_flights(_flights(spark, tables_dir))
 
@@ -277,8 +284,9 @@ def score_request_check(spark, tables_dir):
 
 
 def flight_dedup(spark, tables_dir):
-    """One row per flight: its report with the latest ``loaded_at``."""
-    return revisions.flight_dedup(_flights(spark, tables_dir))
+    """One row per flight: its report with the latest ``loaded_at``, written as
+    a table and read back."""
+    return _written(revisions.flight_dedup(_flights(spark, tables_dir)), "flight_dedup")
 
 
 def revision_latest(spark, tables_dir):
@@ -288,10 +296,10 @@ def revision_latest(spark, tables_dir):
 
 
 def revision_merge(spark, tables_dir):
-    """Current state of every flight: deduplicated, corrected, deletes removed."""
-    return revisions.revision_merge(
-        _flights(spark, tables_dir), read_table(spark, tables_dir, "delay_revisions")
-    )
+    """Current state of every flight: deduplicated, corrected, deletes removed;
+    written as a table and read back."""
+    merged = revisions.revision_merge(_flights(spark, tables_dir), read_table(spark, tables_dir, "delay_revisions"))
+    return _written(merged, "revision_merge")
 
 
 def orphan_revisions(spark, tables_dir):
@@ -583,7 +591,7 @@ def binned_auc(spark, tables_dir, bins: int = 1000):
     scores = _logistic_test_scores(spark, tables_dir)
     n = scores.count()
     exact = metrics.roc_auc(scores, "probability", num_bins=0)
-    approx = metrics.roc_auc(scores, "probability", num_bins=bins)
+    approx = metrics.roc_auc(metrics.in_bins(scores, "probability", bins), "probability")
     return spark.createDataFrame([(n, exact, approx)], "n_rows bigint, exact_auc double, binned_auc double")
 
 
@@ -602,6 +610,8 @@ def quick_training_job(spark, tables_dir):
 
 def _saved_logistic_bundle(spark, tables_dir) -> str:
     state = _state(spark, tables_dir, logistic=True)
+    if "model_dir" in state.extra:  # training_job has saved it
+        return os.path.join(state.extra["model_dir"], "logistic")
     path = state.extra.get("logistic_bundle")
     if path is None:
         path = training.save_model(

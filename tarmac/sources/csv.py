@@ -19,6 +19,10 @@ from pyspark.sql.types import StructType
 from tarmac.sources.schemas import FLIGHT_RECORDS
 
 
+# Text keeps its surrounding spaces.
+_EXACT_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def read_flights_csv(
     spark: SparkSession,
     path: str,
@@ -57,7 +61,7 @@ def write_csv_report(report: DataFrame, path: str, order=None) -> int:
     # one ordered file without a range-partitioning pass.
     out = report.coalesce(1)
     out = out.sortWithinPartitions(*order) if order else out
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.mode("overwrite").options(**_EXACT_TEXT).option("header", True).csv(path)
     return read_csv_report(report.sparkSession, path, report.schema).count()
 
 
@@ -65,10 +69,14 @@ def read_csv_report(spark: SparkSession, folder: str, schema: StructType) -> Dat
     """All ``part-*`` CSV files of a written report as one table, repeats kept.
 
     A missing folder raises an error; parts holding only a header add no rows.
+    Reports write NULL as nothing and empty text as quotes; naming another
+    NULL marker here keeps the two apart.
     """
     return (
         spark.read.schema(schema)
+        .options(**_EXACT_TEXT)
         .option("header", True)
+        .option("nullValue", "\\N")
         .option("pathGlobFilter", "part-*")
         .csv(folder)
     )

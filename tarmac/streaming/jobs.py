@@ -151,16 +151,17 @@ def watermark_daily_delays(
     seen is more than ``lateness`` past the day's end; its counts are then
     appended once, and reports for a closed day are dropped.
     """
-    events = stream.withColumn("event_time", F.col("fl_date").cast("timestamp")).withWatermark(
+    # The day's end as event time itself: a window's days would be those of UTC.
+    events = stream.withColumn("event_time", F.date_add("fl_date", 1).cast("timestamp")).withWatermark(
         "event_time", lateness
     )
-    agg = events.groupBy(F.window("event_time", "1 day").alias("day"), "op_unique_carrier").agg(
+    agg = events.groupBy("event_time", "op_unique_carrier").agg(
         F.count(F.lit(1)).alias("n_flights"),
         F.sum(delayed_flag()).cast("bigint").alias("n_delayed"),
     )
     out = agg.select(
         "op_unique_carrier",
-        F.to_date(F.col("day.start")).alias("fl_date"),
+        F.date_sub(F.to_date("event_time"), 1).alias("fl_date"),
         "n_flights",
         "n_delayed",
     )
@@ -214,8 +215,9 @@ def ingest(stream: DataFrame, out_dir: str, checkpoint_dir: str, trigger=None) -
 
 def ingest_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rows per outcome in the ingest outputs, zero counts included."""
-    clean = spark.read.parquet(os.path.join(out_dir, "flights"))
-    bad = spark.read.parquet(os.path.join(out_dir, "quarantine"))
+    # Declared columns, as an output without rows has no file to infer them from.
+    clean = spark.read.schema("dep_delay double").parquet(os.path.join(out_dir, "flights"))
+    bad = spark.read.schema("reason string").parquet(os.path.join(out_dir, "quarantine"))
     n_clean = clean.select(F.count(F.lit(1))).scalar()
     counts = bad.agg(
         F.count(F.when(F.col("reason") == "bad_time", F.lit(1))).alias("bad_time"),

@@ -19,8 +19,6 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, set up for local runs if unset."""
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if path:
-        if path.startswith("file:"):
-            path = path[len("file:"):]
         return path
     master = spark.sparkContext.master
     if not master.startswith("local"):
@@ -33,10 +31,9 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
-    """A new, empty folder for one run of ``job`` inside the shared folder."""
-    path = os.path.join(shared_dir(spark), "tarmac", job, uuid.uuid4().hex)
-    os.makedirs(path, exist_ok=True) if "://" not in path else None
-    return path
+    """A new folder for one run of ``job`` inside the shared folder; Spark makes
+    it, on whatever filesystem, when the job writes there."""
+    return os.path.join(shared_dir(spark), "tarmac", job, uuid.uuid4().hex)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tarmac import queries as q
-from tarmac.operators import cleaning
+from tarmac.operators import cleaning, revisions
 from tarmac.sources.tables import read_table
 from tests.conftest import tables_dir
 
@@ -50,9 +50,15 @@ def test_reference_lists_are_broadcast(spark, name):
     assert "BroadcastHashJoin" in plan_of(getattr(q, name)(spark, tables_dir(FOLDER)))
 
 
-def test_dedup_aggregates_map_side(spark):
-    plan = plan_of(q.flight_dedup(spark, tables_dir(FOLDER)))
+def test_dedup_combines_rows_in_one_shuffle(spark):
+    flights = read_table(spark, tables_dir(FOLDER), "flight_records")
+    plan = plan_of(revisions.flight_dedup(flights))
     assert "partial_max_by" in plan
+    assert plan.count("Exchange ") == 1
+    merged = plan_of(revisions.revision_merge(flights, read_table(spark, tables_dir(FOLDER), "delay_revisions")))
+    for plan in (plan, merged):
+        for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct", "BroadcastNestedLoopJoin"):
+            assert node not in plan
 
 
 def test_loaded_at_range_reaches_the_scan(spark):

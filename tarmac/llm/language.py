@@ -45,14 +45,17 @@ def _trigrams(text: str) -> np.ndarray:
 def fit_letters(texts: DataFrame, sample: int = SAMPLE_TEXTS, text_col: str = "text", lang_col: str = "lang") -> tuple[list[str], np.ndarray]:
     """Languages and the log likelihood of each letter triple in them.
 
-    Fitted on ``sample`` whole texts of each language, chosen by hash, of at
-    most 20,000 bytes each.
+    Fitted on ``sample`` different whole texts of each language, chosen by hash,
+    of at most 20,000 bytes each.
     """
     rows = texts.where(F.col(lang_col).isNotNull() & (F.octet_length(text_col) <= 20_000)).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     langs = sorted(r.lang for r in rows.select("lang").distinct().collect())
     tables = []
     for lang in langs:
-        own = rows.where(F.col("lang") == lang).orderBy(F.xxhash64("text"), "text").limit(sample).select("text").collect()
+        own = rows.where(F.col("lang") == lang).withColumn("key", F.xxhash64("text"))
+        # Keys are ranked first, so that only the sample's texts leave the tasks.
+        last = own.select("key").distinct().orderBy("key").limit(sample).agg(F.max("key")).first()[0]
+        own = own.where(F.col("key") <= last).groupBy("key").agg(F.min("text").alias("text")).select("text").collect() if last is not None else []
         counts = np.bincount(np.concatenate([np.empty(0, np.int64), *(_trigrams(r.text) for r in own)]).astype(np.int64), minlength=CODES) + 0.1
         tables.append(np.log(counts / counts.sum()))
     return langs, np.array(tables, np.float64).reshape(-1, CODES).T.copy()

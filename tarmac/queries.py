@@ -743,12 +743,11 @@ def streaming_revision_upsert(spark, tables_dir):
     of every flight."""
     sink, ck = _stream_dirs(spark, "streaming_revision_upsert")
     base_dir = os.path.join(os.path.dirname(sink), "base")
-    # The flight table the corrections merge into: one row per flight,
-    # written once and sorted by flight_id so per-batch lookups skip row groups.
-    revisions.flight_dedup(_flights(spark, tables_dir)).sortWithinPartitions("flight_id").write.parquet(base_dir)
+    # The flight table the corrections merge into: one row per flight.
+    revisions.flight_dedup(_flights(spark, tables_dir)).write.parquet(base_dir)
     base = spark.read.parquet(base_dir)
     revs = stream_input_table(spark, tables_dir, "delay_revisions")
-    _run_twice(lambda: streams.revision_upsert(revs, base, sink, ck))
+    _run_twice(lambda: streams.revision_upsert(revs, sink, ck))
     return streams.read_revised_flights(spark, base, sink)
 
 

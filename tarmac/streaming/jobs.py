@@ -7,35 +7,31 @@ folder, starts one or more streaming queries and returns them.  A matching
 at any point and started again with the same checkpoint: offsets, state and
 sink commits are all recovered from it, so no row is counted twice.
 
-Stateful operators keep bounded state: running totals per carrier, hour or
-(carrier, day); the newest revision per revised flight.  Deduplication
-keeps no state of its own: each micro-batch is anti-joined with the flights
-already emitted, read back (one column) from the sink.
+State is one row per key: running totals per carrier, hour or (carrier, day),
+the newest revision per revised flight, the earliest report per flight.  No
+micro-batch reads back what earlier ones wrote.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tarmac.functions import delayed_flag, filled, hhmm_hour, lag_days
 from tarmac.models.training import score_requests
 from tarmac.operators.cleaning import clean_flights, with_validation
-from tarmac.operators.common import BROADCAST_MAX_ROWS
-from tarmac.operators.revisions import REVISED_COLUMNS, normalized_change_type
+from tarmac.operators.revisions import REVISED_COLUMNS, apply_revisions, normalized_change_type
 from tarmac.functions.flights import FLIGHTS_DERIVED_SQL
 from tarmac.operators.reports import HOURLY_DELAYS_SQL
 from tarmac.operators.revisions import REVISION_MERGE_SQL
 from tarmac.plans.reporting import FLIGHT_INGEST_SQL
-from tarmac.sources.schemas import FLIGHT_RECORDS
+from tarmac.sources.schemas import DELAY_REVISIONS, FLIGHT_RECORDS
 from tarmac.streaming.sinks import (
-    BATCH_COLUMN,
     latest_rows,
     read_changelog,
     run_available,
@@ -47,12 +43,6 @@ __all__ = ["run_available"]
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def _bounded_side(df: DataFrame) -> DataFrame:
-    """Broadcast a (persisted) micro-batch side once its row count is known
-    to be within the broadcast bound; otherwise leave it to be shuffled."""
-    return F.broadcast(df) if df.count() <= BROADCAST_MAX_ROWS else df
-
-
 def _start(writer, checkpoint_dir: str, trigger: dict | None, name: str | None = None):
     writer = writer.option("checkpointLocation", checkpoint_dir).trigger(**(trigger or AVAILABLE_NOW))
     if name:
@@ -248,107 +238,45 @@ def request_scoring(
 def first_deliveries(stream: DataFrame, sink_dir: str, checkpoint_dir: str, trigger=None) -> StreamingQuery:
     """Pass each flight on once: its first delivered report.
 
-    Each micro-batch keeps its earliest report per flight, drops flights
-    already emitted by earlier batches (anti-join with the sink's
-    ``flight_id`` column) and writes the rest to its own sink partition, so
-    a replayed batch rewrites the same rows.  Each batch reads one column of
-    everything emitted so far; larger triggers amortise that scan.  Spark's
-    built-in streaming deduplication would keep whichever report of a flight
-    it meets first inside a batch rather than the earliest, and a per-key
-    state function would run Python once per flight.
+    The earliest report per flight is streaming state, so a micro-batch costs
+    what its own flights cost, however many were passed on before.  A later
+    delivery of a flight logs the same report again, which changes nothing
+    in the table that :func:`read_first_deliveries` returns.
     """
-    cols = stream.columns
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        row = F.struct(*[F.col(c) for c in cols])
-        earliest = (
-            batch.groupBy("flight_id").agg(F.min_by(row, F.col("loaded_at")).alias("_r")).select("_r.*")
-        ).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            ids = _bounded_side(earliest.select("flight_id"))
-            seen = read_changelog(spark, sink_dir, stream.schema, before=batch_id).select("flight_id")
-            # Probe the (large) emitted set with the batch's ids, then drop those.
-            already = seen.join(ids, "flight_id", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                write_changelog(earliest.join(_bounded_side(already), "flight_id", "left_anti"), batch_id, sink_dir)
-            finally:
-                already.unpersist()
-        finally:
-            earliest.unpersist()
-
-    return _start(stream.writeStream.foreachBatch(merge), checkpoint_dir, trigger)
+    row = F.struct(*[F.col(c) for c in stream.columns])
+    earliest = stream.groupBy("flight_id").agg(F.min_by(row, F.col("loaded_at")).alias("_row")).select("_row.*")
+    return _changelog_query(earliest, sink_dir, checkpoint_dir, trigger)
 
 
 def read_first_deliveries(spark: SparkSession, sink_dir: str) -> DataFrame:
-    return read_changelog(spark, sink_dir, FLIGHT_RECORDS).drop(BATCH_COLUMN)
+    return _read_latest(spark, sink_dir, FLIGHT_RECORDS, ["flight_id"])
 
 
-def _flight_changes_schema(base_schema: StructType) -> StructType:
-    return StructType(list(base_schema.fields) + [StructField("_deleted", BooleanType(), True)])
+CORRECTIONS = StructType(
+    [DELAY_REVISIONS[c] for c in ["flight_id", "revision_id", "change_type", "revised_at", *REVISED_COLUMNS]]
+)
 
 
-def revision_upsert(
-    revisions: DataFrame, base_flights: DataFrame, sink_dir: str, checkpoint_dir: str, trigger=None
-) -> StreamingQuery:
-    """Merge streaming corrections into a deduplicated flight table.
-
-    The newest revision per flight (latest ``revised_at``, ties to the
-    larger ``revision_id``) is kept as streaming state, so arrival order,
-    batch sizes and repeated revision rows do not matter.  Each micro-batch
-    re-derives the changed flights from ``base_flights`` (one row per
-    flight) and their winning revision, and writes the new rows, or delete
-    markers, to the changelog.
+def revision_upsert(revisions: DataFrame, sink_dir: str, checkpoint_dir: str, trigger=None) -> StreamingQuery:
+    """Log the newest correction of every flight as corrections stream in.
+
+    The winner per flight (latest ``revised_at``, ties to the larger
+    ``revision_id``) is kept as streaming state, so arrival order, batch
+    sizes and repeated revision rows do not matter.  A micro-batch writes only
+    the winners it changed and never reads the flight table; they are merged
+    into it by :func:`read_revised_flights`.
     """
     payload = F.struct(
-        F.col("revision_id"),
-        normalized_change_type("change_type").alias("change_type"),
-        F.col("revised_at"),
-        *[F.col(c) for c in REVISED_COLUMNS],
-    )
-    winners = revisions.groupBy("flight_id").agg(
-        F.max_by(payload, F.struct("revised_at", "revision_id")).alias("w")
+        "revision_id", normalized_change_type("change_type").alias("change_type"), "revised_at", *REVISED_COLUMNS
     )
-    base_cols = base_flights.columns
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        w = batch.select(
-            "flight_id",
-            F.col("w.change_type").alias("_change"),
-            F.col("w.revised_at").alias("_revised_at"),
-            *[F.col(f"w.{c}").alias(f"_new_{c}") for c in REVISED_COLUMNS],
-        ).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            # The batch's winners probe the flight table map-side when they
-            # are few; otherwise both sides shuffle on flight_id.
-            changed = base_flights.join(_bounded_side(w), "flight_id", "inner")
-            applies = F.col("_revised_at") > F.col("loaded_at")
-            is_update = applies & (F.col("_change") == "update")
-            rows = changed.select(
-                *[
-                    F.when(is_update, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
-                    if c in REVISED_COLUMNS
-                    else F.col(c)
-                    for c in base_cols
-                ],
-                (applies & (F.col("_change") == "delete")).alias("_deleted"),
-            )
-            write_changelog(rows, batch_id, sink_dir)
-        finally:
-            w.unpersist()
-
-    writer = winners.writeStream.outputMode("update").foreachBatch(merge)
-    return _start(writer, checkpoint_dir, trigger)
+    winners = revisions.groupBy("flight_id").agg(F.max_by(payload, F.struct("revised_at", "revision_id")).alias("_row"))
+    return _changelog_query(winners.select("flight_id", "_row.*"), sink_dir, checkpoint_dir, trigger)
 
 
 def read_revised_flights(spark: SparkSession, base_flights: DataFrame, sink_dir: str) -> DataFrame:
-    """Current flight table: base rows, replaced or removed by the changelog."""
-    changes = latest_rows(
-        read_changelog(spark, sink_dir, _flight_changes_schema(base_flights.schema)), ["flight_id"]
-    )
-    untouched = base_flights.join(changes.select("flight_id"), "flight_id", "left_anti")
-    current = changes.where(~F.col("_deleted")).select(*base_flights.columns)
-    return untouched.unionByName(current)
+    """Current flight table: ``base_flights`` (one row per flight) with the
+    newest corrections applied."""
+    return apply_revisions(base_flights, _read_latest(spark, sink_dir, CORRECTIONS, ["flight_id"]))
 
 
 # --- reference SQL (DuckDB) for the checks ---------------------------------

@@ -146,7 +146,7 @@ def test_revision_upsert_matches_merge_whatever_the_order(spark, flights):
     base = spark.read.parquet(base_dir)
     # Deliver corrections in revision_id order, not revised_at order.
     feed = Feed("delay_revisions", "revision_id")
-    feed.run(spark, lambda stream, sink, ck: jobs.revision_upsert(stream, base, sink, ck))
+    feed.run(spark, jobs.revision_upsert)
     _equal(jobs.read_revised_flights(spark, base, feed.sink), revisions.revision_merge(flights, revs))
 
 

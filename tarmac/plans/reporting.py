@@ -9,6 +9,7 @@ keeps one committed state per run so a failed run can simply be repeated.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,8 +28,12 @@ from tarmac.functions.flights import FLIGHTS_DERIVED_SQL, FLIGHTS_WITH_CAUSE_SQL
 from tarmac.operators.cleaning import clean_flights, with_validation
 from tarmac.operators.common import ranked_top, with_rate
 from tarmac.operators.reports import (
+    CAUSE_SHARE_SQL,
+    DISTANCE_RATE_SQL,
+    HOURLY_DELAYS_SQL,
     MONTHLY_DELAY_TREND_SQL,
     TOP_CARRIERS_SQL,
+    cause_share,
 )
 from tarmac.operators.revisions import REVISION_MERGE_SQL, revision_merge
 from tarmac.sources.csv import read_csv_report, write_csv_report
@@ -133,6 +138,34 @@ def write_analysis_reports(flights: DataFrame, out_dir: str) -> DataFrame:
     return spark.createDataFrame(written, schema)
 
 
+def chart_data(spark: SparkSession, reports_dir: str) -> DataFrame:
+    """The values of the four reports' charts in drawing order, from the folders
+    that :func:`write_analysis_reports` wrote.
+
+    Charts 1 to 4 show carriers by mean delay, hours in order, haul classes by
+    delay rate, and causes by their percentage of all minutes; a NULL label or
+    hour comes last among equals.  Raises an error when a folder is missing.
+    """
+    read = {name: read_csv_report(spark, os.path.join(reports_dir, name), schema) for name, schema in REPORT_SCHEMAS.items()}
+    shares = cause_share(read["delay_cause_breakdown"])
+    # Chart, label, value, and what the chart's rows fall by.
+    charts = [
+        (1, read["top_carriers"], "op_unique_carrier", "avg_dep_delay_min", F.col("avg_dep_delay_min")),
+        (2, read["hourly_delays"], "dep_hour", "delay_count", -F.col("dep_hour")),
+        (3, read["distance_rate"], "distance_group", "delay_rate", F.col("delay_rate")),
+        (4, shares, "primary_delay_cause", "percentage", F.col("total_delay_minutes")),
+    ]
+    rows = [
+        report.select(
+            F.lit(chart).alias("chart"), F.col(label).cast("string").alias("label"),
+            F.col(value).cast("double").alias("value"), falling.cast("double").alias("falling"),
+        )
+        for chart, report, label, value, falling in charts
+    ]
+    order = Window.partitionBy("chart").orderBy(F.col("falling").desc_nulls_last(), F.col("label").asc_nulls_last())
+    return reduce(DataFrame.unionByName, rows).select("chart", F.row_number().over(order).alias("position"), "label", "value")
+
+
 def report_readback(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """A written report folder as one table (see :func:`tarmac.sources.csv.read_csv_report`)."""
     return read_csv_report(spark, folder, schema)
@@ -336,5 +369,18 @@ SELECT o.outcome, count(v.outcome) AS n_rows FROM o LEFT JOIN v ON v.outcome = o
 # Reading the top-carriers folder back gives the report's own rows.
 REPORT_READBACK_SQL = TOP_CARRIERS_SQL
 
+CHART_DATA_SQL = f"""
+SELECT 1 AS chart, position, op_unique_carrier AS label, avg_dep_delay_min AS value FROM ({TOP_CARRIERS_SQL})
+UNION ALL
+SELECT 2, CAST(row_number() OVER (ORDER BY dep_hour NULLS LAST) AS INTEGER), CAST(dep_hour AS VARCHAR), delay_count FROM ({HOURLY_DELAYS_SQL})
+UNION ALL
+SELECT 3, CAST(row_number() OVER (ORDER BY delay_rate DESC NULLS LAST, distance_group NULLS LAST) AS INTEGER), distance_group, delay_rate
+FROM ({DISTANCE_RATE_SQL})
+UNION ALL
+SELECT 4, CAST(row_number() OVER (ORDER BY total_delay_minutes DESC NULLS LAST, primary_delay_cause NULLS LAST) AS INTEGER),
+       primary_delay_cause, percentage
+FROM ({CAUSE_SHARE_SQL})
+"""
+
 # After a run past the last load, the stored report is the full-table one.
 INCREMENTAL_MONTHLY_REFRESH_SQL = MONTHLY_DELAY_TREND_SQL

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tarmac.models import features as feat
 from tarmac.models import metrics, training
-from tarmac.operators import cleaning, profiling, reports, revisions, rotations, sketches
+from tarmac.operators import cleaning, history, profiling, repairs, reports, revisions, rotations, sketches, spells
 from tarmac.operators.common import smallest_rows
 from tarmac.plans import reporting, scoring
 from tarmac.sources.tables import read_table, stream_input_table, table_version
@@ -325,6 +325,37 @@ def tail_daily_rotations(spark, tables_dir):
     return revisions.tail_daily_rotations(_flights(spark, tables_dir))
 
 
+def flight_version_history(spark, tables_dir):
+    """Every past state of each flight's delay minutes with its period of
+    validity, written as a table and read back."""
+    versions = history.flight_versions(_flights(spark, tables_dir), read_table(spark, tables_dir, "delay_revisions"))
+    return _written(versions.drop("fl_date"), "flight_version_history")
+
+
+def delay_rate_vintages(spark, tables_dir):
+    """Each flight month's delayed share as known at the following month starts."""
+    return history.delay_rate_vintages(_flights(spark, tables_dir), read_table(spark, tables_dir, "delay_revisions"))
+
+
+def request_track_record(spark, tables_dir):
+    """Per scheduling request: the past delay record of its carrier on its route
+    and of the whole route."""
+    requests = read_table(spark, tables_dir, "score_requests")
+    return history.request_track_record(requests, _flights(spark, tables_dir), read_table(spark, tables_dir, "delay_revisions"))
+
+
+def airport_disruption_spells(spark, tables_dir):
+    """Runs of days on which an origin's delayed share was at least twice its usual one."""
+    return spells.airport_disruption_spells(_flights(spark, tables_dir))
+
+
+def flight_code_repair(spark, tables_dir):
+    """Reports with codes and scheduled times in one spelling, written as a table
+    and read back."""
+    airports, carriers = read_table(spark, tables_dir, "airports"), read_table(spark, tables_dir, "carriers")
+    return _written(repairs.flight_code_repair(_flights(spark, tables_dir), airports, carriers), "flight_code_repair")
+
+
 def merged_delay_reports(spark, tables_dir):
     """The four delay reports over the current flight state, as long rows."""
     return reporting.merged_delay_reports(
@@ -380,6 +411,14 @@ def report_readback(spark, tables_dir):
     return reporting.ordered_top_carriers(back)
 
 
+def chart_data_job(spark, tables_dir):
+    """Write the analysis reports, then read all four back as the values of their
+    charts, in drawing order."""
+    out = run_dir(spark, "chart_data_job")
+    reporting.analysis_job(spark, tables_dir, out)
+    return reporting.chart_data(spark, out)
+
+
 def flight_ingest(spark, tables_dir):
     """Validate raw reports, quarantine bad ones and write clean ones by month."""
     return reporting.flight_ingest(spark, tables_dir, run_dir(spark, "flight_ingest"))

@@ -29,6 +29,7 @@ def read_flights_csv(
     schema: StructType | None = FLIGHT_RECORDS,
     infer: bool = False,
     null_value: str | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read flight reports from CSV with a header line.
 
@@ -36,13 +37,16 @@ def read_flights_csv(
     ``schema`` is applied by column name (any order in the file, names
     compared case-insensitively), and columns the file lacks come back NULL.
     Empty fields are NULL unless ``null_value`` names another NULL marker,
-    in which case empty quoted fields stay empty text.
+    in which case empty quoted fields stay empty text.  Text keeps its
+    surrounding spaces; quotes inside it are doubled.  A field that its type
+    can't hold is NULL.  ``multi_line`` allows line breaks inside quoted text,
+    at the price that one task reads each file whole.
     """
-    reader = spark.read.option("header", True).option("inferSchema", infer)
+    reader = spark.read.options(**_EXACT_TEXT, header=True, inferSchema=infer, multiLine=multi_line, escape='"')
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
     raw = reader.csv(path)
-    lowered = raw.toDF(*[c.lower() for c in raw.columns])
+    lowered = raw.toDF(*[c.strip().lower() for c in raw.columns])
     if infer or schema is None:
         return lowered
     present = set(lowered.columns)

@@ -99,3 +99,15 @@ def test_random_split_is_disjoint_and_complete(spark):
 def test_hour_from_date_is_zero(spark):
     rows = feat.model_rows(read_table(spark, tables_dir("sf0.01"), "flight_records"), hour_source="date")
     assert rows.agg(F.max("dep_hour")).first()[0] == 0
+
+
+def test_csv_text_comes_back_unchanged(spark):
+    # Rows made up for this test.
+    texts = ["0530", " 915 ", "", None, 'say "late"', "a,b", "two\nlines", "Zürich", "back\\slash"]
+    rows = spark.createDataFrame([(str(i), t, "soon" if i else "5") for i, t in enumerate(texts)], "FLIGHT_ID string, Crs_Dep_Time string, fl_num string")
+    folder = os.path.join(tempfile.mkdtemp(prefix="csv-text-"), "flights")
+    exact = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+    rows.repartition(3).write.options(**exact).option("header", True).csv(folder)
+    back = read_flights_csv(spark, folder, null_value="\\N", multi_line=True)
+    got = {r.flight_id: (r.crs_dep_time, r.fl_num) for r in back.collect()}
+    assert got == {i: (t, None if i else 5) for i, t in enumerate(texts)}

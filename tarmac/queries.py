@@ -18,8 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.models import drift, metrics, training
 from tarmac.models import features as feat
-from tarmac.models import metrics, training
 from tarmac.operators import cleaning, history, profiling, repairs, reports, revisions, rotations, sketches, spells
 from tarmac.operators.common import smallest_rows
 from tarmac.plans import reporting, scoring
@@ -344,6 +344,11 @@ def request_track_record(spark, tables_dir):
     return history.request_track_record(requests, _flights(spark, tables_dir), read_table(spark, tables_dir, "delay_revisions"))
 
 
+def request_drift_check(spark, tables_dir):
+    """Per model feature, how far scheduling requests differ from the training rows."""
+    return drift.request_drift(read_table(spark, tables_dir, "score_requests"), _flights(spark, tables_dir))
+
+
 def airport_disruption_spells(spark, tables_dir):
     """Runs of days on which an origin's delayed share was at least twice its usual one."""
     return spells.airport_disruption_spells(_flights(spark, tables_dir))

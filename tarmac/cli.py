@@ -46,7 +46,7 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("--tables", required=True)
     r.add_argument("--state", required=True)
     r.add_argument("--cutoff", required=True)
-    q = sub.add_parser("query", help="run one named query and write its result as parquet to <out>/<name>")
+    q = sub.add_parser("query", help="run one named query and write its result as parquet to <out>/<name>, which must not exist yet")
     q.add_argument("name")
     q.add_argument("--tables", required=True)
     q.add_argument("--out", required=True)
@@ -83,7 +83,7 @@ def run(argv: list[str], spark: SparkSession | None = None):
         if fn is None or args.name.startswith("_"):
             raise SystemExit(f"unknown query: {args.name}")
         path = os.path.join(args.out, args.name)
-        fn(spark, args.tables).write.mode("overwrite").parquet(path)
+        fn(spark, args.tables).write.parquet(path)
         result = spark.read.parquet(path)
     result.show(truncate=False)
     return result

@@ -31,10 +31,11 @@ def delay_propagation(flights: DataFrame) -> DataFrame:
 
     Legs are the deduplicated flights with a tail number and an integer
     scheduled time, ordered by scheduled time then flight id within
-    (tail_num, fl_date).  An aircraft flies a handful of legs a day, so each
-    window partition is small; the carrier is the one operating the leg.  A
-    placeholder tail number shared by many reports would form one large
-    partition, which the window operator spills to disk rather than fails on.
+    (tail_num, fl_date); the carrier is the one operating the leg.
+
+    A placeholder tail number can stand for very many legs a day.  So legs
+    are ordered per aircraft, day and scheduled time only; what passes from
+    one time to the next is a row per time, with its first and last leg.
     """
     columns = ["flight_id", "loaded_at", "tail_num", "fl_date", "crs_dep_time", "dep_delay", "op_unique_carrier"]
     legs = (
@@ -49,11 +50,17 @@ def delay_propagation(flights: DataFrame) -> DataFrame:
             delayed_flag().alias("delayed"),
         )
         .where(F.col("sched").isNotNull())
+        .repartition("tail_num", "fl_date", "sched")  # one shuffle for both uses below
     )
-    order = Window.partitionBy("tail_num", "fl_date").orderBy("sched", "flight_id")
-    pairs = legs.withColumn("prev_delayed", F.lag("delayed").over(order)).where(
-        F.col("prev_delayed").isNotNull()
+    same_time = Window.partitionBy("tail_num", "fl_date", "sched").orderBy("flight_id")
+    within = legs.select("op_unique_carrier", "delayed", F.lag("delayed").over(same_time).alias("prev_delayed"))
+    times = legs.groupBy("tail_num", "fl_date", "sched").agg(
+        F.min_by(F.struct("op_unique_carrier", "delayed"), "flight_id").alias("first"),
+        F.max_by("delayed", "flight_id").alias("last_delayed"),
     )
+    day = Window.partitionBy("tail_num", "fl_date").orderBy("sched")
+    between = times.select("first.*", F.lag("last_delayed").over(day).alias("prev_delayed"))
+    pairs = within.unionByName(between).where(F.col("prev_delayed").isNotNull())
     after_late = F.col("prev_delayed") == 1
     agg = pairs.groupBy("op_unique_carrier").agg(
         F.count(F.lit(1)).alias("n_pairs"),

@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.models import drift, metrics, training
+from tarmac.models import drift, metrics, training, trials
 from tarmac.models import features as feat
 from tarmac.operators import cleaning, history, profiling, repairs, reports, revisions, rotations, sketches, spells
 from tarmac.operators.common import smallest_rows
@@ -453,10 +453,18 @@ def incremental_monthly_refresh(spark, tables_dir, runs: int = 3):
 
 # Training state shared by the model queries of one session, keyed by
 # application, input folder and the table's modification time, so a session
-# fits each model once per version of the input.
+# fits each model once per version of the input.  Only the latest is kept.
 _TRAINED: dict[tuple, training.TrainedModels] = {}
 
 
+def release_models(spark: SparkSession) -> None:
+    """Forget the fitted models and free the tables kept for them."""
+    for key in list(_TRAINED):
+        state = _TRAINED.pop(key)
+        if key[0] == spark.sparkContext.applicationId:
+            state.release()
+
+
 def _state(spark, tables_dir, logistic: bool = False, forest: bool = False) -> training.TrainedModels:
     key = (
         spark.sparkContext.applicationId,
@@ -465,6 +473,7 @@ def _state(spark, tables_dir, logistic: bool = False, forest: bool = False) -> t
     )
     state = _TRAINED.get(key)
     if state is None:
+        release_models(spark)
         state = training.prepare(_flights(spark, tables_dir))
         _TRAINED[key] = state
     if logistic and state.logistic is None:
@@ -652,6 +661,16 @@ def quick_training_job(spark, tables_dir):
     return training.quick_training_job(spark, capped_input(spark, tables_dir))
 
 
+def walk_forward_backtest(spark, tables_dir):
+    """The logistic model tested on each month after learning from earlier ones."""
+    return trials.walk_forward_backtest(_flights(spark, tables_dir))
+
+
+def feature_choice_comparison(spark, tables_dir):
+    """Hold-out scores of the logistic model under four ways to make its features."""
+    return trials.feature_choice_comparison(_flights(spark, tables_dir))
+
+
 def _saved_logistic_bundle(spark, tables_dir) -> str:
     state = _state(spark, tables_dir, logistic=True)
     if "model_dir" in state.extra:  # training_job has saved it

@@ -122,11 +122,14 @@ def _column_blocks(k: int, bits: int):
         for number, batch in enumerate(batches):
             sets = shingle_sets(batch.column(1), k)
             n, *sums = _summary(sets)
-            _, once = np.unique(np.stack([n, *sums]), axis=1, return_index=True)
+            ids = np.array(batch.column(0))
+            # Of equal sets the smallest id goes on, as it stands for their class.
+            by_id = np.argsort(ids, kind="stable")
+            _, once = np.unique(np.stack([n, *sums])[:, by_id], axis=1, return_index=True)
+            once = by_id[once]
             once = once[n[once] > 0]
             if not len(once):
                 continue
-            ids = np.array(batch.column(0))
             codes = np.concatenate([sets[i] for i in once])
             row = np.repeat(np.arange(len(once)), n[once])
             block = (codes >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(codes), np.int64)

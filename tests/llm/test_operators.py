@@ -97,6 +97,13 @@ def test_jaccard_groups_match_all_pairs(docs, texts, nothing, monkeypatch, block
     assert jaccard.jaccard_groups(nothing).count() == 0
 
 
+def test_copies_in_falling_id_order_keep_their_links(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = spark.createDataFrame([(9, text), (7, text + " end"), (2, text), (5, "something else")], "doc_id long, text string").coalesce(1)
+    found = by_id(jaccard.jaccard_groups(rows))
+    assert {i: row.component_id for i, row in found.items()} == {9: 2, 7: 2, 2: 2, 5: 5}
+
+
 def test_benchmark_windows_are_located(spark, docs, texts, nothing):
     items = [(1, " ".join(texts[12].split()[10:25])), (2, "Two, WORDS!"), (3, None), (4, "--"), (5, texts[12])]
     windows: dict = {}

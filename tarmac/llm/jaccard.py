@@ -22,6 +22,8 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 # Matrix entries in one block, on average.
 BLOCK_ENTRIES = 2_000_000
+# Orders rows without an id after all others.
+LAST_ID = (1 << 63) - 1
 
 SIZE_SCHEMA = "doc_id long, n_shingles long, sum1 long, sum2 long"
 
@@ -72,8 +74,10 @@ def jaccard_groups(docs: DataFrame, k: int = SHINGLE_WORDS, min_percent: int = M
     Words are runs of other characters than ASCII white space, A-Z in lower
     case.  Returns ``doc_id``, ``n_shingles`` and ``component_id``, the
     smallest id that links reach.  Texts without words, and null, link with
-    nothing.  Repeated rows are copies and each returned.  Other columns are
-    ignored.
+    nothing.  Rows without an id link like others; ``component_id`` is null
+    only if no row that links reach has an id.  Repeated rows are copies and
+    each returned; rows that share an id but not their text are told apart.
+    Other columns are ignored.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
 
@@ -83,31 +87,38 @@ def jaccard_groups(docs: DataFrame, k: int = SHINGLE_WORDS, min_percent: int = M
 
     sizes = cut_lineage(docs.mapInArrow(measure, SIZE_SCHEMA))
     same = ["n_shingles", "sum1", "sum2"]
-    classes = cut_lineage(sizes.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("class_id")))
+    classes = sizes.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("least_id"))
+    classes = cut_lineage(classes.withColumn("class_id", F.monotonically_increasing_id()))
     entries = classes.agg(F.sum("n_shingles")).first()[0] or 0
     column_bits = max(0, (entries // BLOCK_ENTRIES).bit_length())
 
     shared = docs.mapInArrow(_column_blocks(k, column_bits), "part long, block long, head binary, counts binary, codes binary")
     shared = shared.groupBy("block").applyInArrow(_count_columns, "part long, block long, head binary, counts binary, codes binary, ranks binary")
-    rows = shared.groupBy("part").applyInArrow(_rows_with_partners(column_bits, min_percent), "doc_id long, n_shingles long, codes binary, ranks binary")
-    rows = cut_lineage(rows.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    rows = shared.groupBy("part").applyInArrow(_rows_with_partners(column_bits, min_percent), "doc_id long, n_shingles long, sum1 long, sum2 long, codes binary, ranks binary")
+    # Each class goes on with the row of its smallest id.
+    key = ["doc_id", *same]
+    rows = rows.join(classes.select(F.coalesce("least_id", F.lit(LAST_ID)).alias("doc_id"), *same, "class_id"), key).dropDuplicates(key)
+    rows = cut_lineage(rows.select("class_id", "n_shingles", "codes", "ranks"))
 
-    near = rows.mapInArrow(_rarest(min_percent), "shingle long, doc_id long")
-    near = near.join(near.groupBy("shingle").agg(F.min("doc_id").alias("first_id")), "shingle")
-    clusters = connected_components(near.select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")))
+    near = rows.mapInArrow(_rarest(min_percent), "shingle long, class_id long")
+    near = near.join(near.groupBy("shingle").agg(F.min("class_id").alias("first_id")), "shingle")
+    clusters = connected_components(near.select(F.col("class_id").alias("a"), F.col("first_id").alias("b")))
 
-    rows = rows.drop("ranks").join(clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")), "doc_id")
+    rows = rows.drop("ranks").join(clusters.select(F.col("node").alias("class_id"), F.col("component").alias("cluster")), "class_id")
     blocks = rows.groupBy("cluster").agg(F.ceil(F.sum(F.octet_length("codes")) / (8 * BLOCK_ENTRIES)).alias("blocks"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    own = F.pmod(F.xxhash64("class_id"), F.col("blocks"))
     tiles = rows.join(blocks, "cluster").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    tiles = tiles.select("doc_id", "n_shingles", "codes", "cluster", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "blocks")
+    tiles = tiles.select("class_id", "n_shingles", "codes", "cluster", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "blocks")
     # Small clusters share a task; the tiles of a large one are spread.
     packs = 1 + entries // BLOCK_ENTRIES
     pack = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(packs))).otherwise(F.xxhash64("cluster", "low", "high"))
     links = tiles.withColumn("pack", pack).drop("blocks").groupBy("pack").applyInArrow(_multiply(min_percent), "a long, b long")
     components = connected_components(links)
 
-    classes = classes.join(components, F.col("class_id") == F.col("node"), "left").select(*same, F.coalesce("component", "class_id").alias("component_id"))
+    reached = components.join(classes.select(F.col("class_id").alias("node"), "least_id"), "node")
+    reached = reached.join(reached.groupBy("component").agg(F.min("least_id").alias("component_id")), "component")
+    classes = classes.join(reached.select(F.col("node").alias("class_id"), "component_id"), "class_id", "left")
+    classes = classes.select(*same, F.coalesce("component_id", "least_id").alias("component_id"))
     return sizes.join(classes, same, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
@@ -115,14 +126,14 @@ def _column_blocks(k: int, bits: int):
     """Deal the entries of each batch of documents to blocks of columns.
 
     A block gets its entries' codes in order of the documents, and how many
-    each document has; the documents' ids and sizes go along once.
+    each document has; the documents' ids, sizes and sums go along once.
     """
 
     def deal(batches):
         for number, batch in enumerate(batches):
             sets = shingle_sets(batch.column(1), k)
             n, *sums = _summary(sets)
-            ids = np.array(batch.column(0))
+            ids = batch.column(0).fill_null(LAST_ID).to_numpy()
             # Of equal sets the smallest id goes on, as it stands for their class.
             by_id = np.argsort(ids, kind="stable")
             _, once = np.unique(np.stack([n, *sums])[:, by_id], axis=1, return_index=True)
@@ -143,7 +154,7 @@ def _column_blocks(k: int, bits: int):
                 if stop > first or with_head:
                     kept = codes[first:stop] << np.uint64(bits)
                     yield pa.record_batch({
-                        "part": [part], "block": [b], "head": [binary(np.stack([ids[once], n[once]])) if with_head else None],
+                        "part": [part], "block": [b], "head": [binary(np.stack([ids, n, *sums])[:, once]) if with_head else None],
                         "counts": [binary(np.bincount(row[first:stop], minlength=len(once)).astype(np.uint32))],
                         # 48 bits of a code, beside the block's own, tell shingles apart.
                         "codes": [binary((kept >> np.uint64(32)).astype(np.uint32)) + binary((kept >> np.uint64(16)).astype(np.uint16))],
@@ -180,7 +191,7 @@ def _rows_with_partners(bits: int, percent: int):
 
     def gather(part: pa.Table) -> pa.Table:
         head = next(h for h in part["head"].to_pylist() if h is not None)
-        ids, n = np.frombuffer(head, np.int64).reshape(2, -1)
+        ids, n, sum1, sum2 = np.frombuffer(head, np.int64).reshape(4, -1)
         row = np.concatenate([np.repeat(np.arange(len(ids)), np.frombuffer(c, np.uint32)) for c in part["counts"].to_pylist()])
         codes = np.concatenate([
             (np.frombuffer(c, np.uint64) << np.uint64(16) >> np.uint64(bits)) | (np.uint64(b) << np.uint64(64 - bits) if bits else np.uint64(0))
@@ -192,7 +203,7 @@ def _rows_with_partners(bits: int, percent: int):
         edges = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=len(ids)))])
         able = np.flatnonzero(np.diff(edges) >= _at_least(n, percent))
         return pa.table({
-            "doc_id": ids[able], "n_shingles": n[able],
+            "doc_id": ids[able], "n_shingles": n[able], "sum1": sum1[able], "sum2": sum2[able],
             "codes": pa.array([binary(codes[edges[i] : edges[i + 1]]) for i in able], pa.binary()),
             "ranks": pa.array([binary(ranks[edges[i] : edges[i + 1]]) for i in able], pa.binary()),
         })
@@ -211,13 +222,13 @@ def _rarest(percent: int):
     def select(batches):
         for batch in batches:
             ids, shingles = [], []
-            for doc_id, n, codes, ranks in zip(*(batch.column(i).to_pylist() for i in range(4)), strict=True):
+            for class_id, n, codes, ranks in zip(*(batch.column(i).to_pylist() for i in range(4)), strict=True):
                 codes = np.frombuffer(codes, np.uint64)
                 take = int(n - _at_least(n, percent) + 1 - (n - len(codes)))
                 shingles.append(codes[np.lexsort((codes, np.frombuffer(ranks, np.uint8)))[:take]])
-                ids.append(np.full(len(shingles[-1]), doc_id, np.int64))
+                ids.append(np.full(len(shingles[-1]), class_id, np.int64))
             if ids:
-                yield pa.record_batch({"shingle": np.concatenate(shingles).view(np.int64), "doc_id": np.concatenate(ids)})
+                yield pa.record_batch({"shingle": np.concatenate(shingles).view(np.int64), "class_id": np.concatenate(ids)})
 
     return select
 
@@ -227,7 +238,7 @@ def _multiply(percent: int):
 
     def link(pack: pa.Table) -> pa.Table:
         pack = pack.sort_by([("cluster", "ascending"), ("low", "ascending"), ("high", "ascending")])
-        ids, n, cluster = (pack[name].to_numpy() for name in ("doc_id", "n_shingles", "cluster"))
+        ids, n, cluster = (pack[name].to_numpy() for name in ("class_id", "n_shingles", "cluster"))
         codes = [np.frombuffer(c, np.uint64) for c in pack["codes"].to_pylist()]
         edges = np.flatnonzero(np.diff(cluster, prepend=cluster[0] - 1, append=cluster[-1] + 1))
         pairs = [_link(ids[a:b], n[a:b], codes[a:b], percent) for a, b in zip(edges[:-1], edges[1:], strict=True) if b - a > 1]

@@ -104,6 +104,14 @@ def test_copies_in_falling_id_order_keep_their_links(spark):
     assert {i: row.component_id for i, row in found.items()} == {9: 2, 7: 2, 2: 2, 5: 5}
 
 
+def test_rows_without_an_id_and_with_a_shared_one_link_like_others(spark):
+    one, two, three = (" ".join(f"{c}{i}" for i in range(60)) for c in "abc")
+    rows = [(None, one), (4, one + " end"), (3, one), (8, two), (8, three), (6, two + " end"), (7, three + " end"), (None, "x y"), (None, None)]
+    found = jaccard.jaccard_groups(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    expected = [(None, 56, 3), (4, 57, 3), (3, 56, 3), (8, 56, 6), (8, 56, 7), (6, 57, 6), (7, 57, 7), (None, 1, None), (None, 0, None)]
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, expected))
+
+
 def test_benchmark_windows_are_located(spark, docs, texts, nothing):
     items = [(1, " ".join(texts[12].split()[10:25])), (2, "Two, WORDS!"), (3, None), (4, "--"), (5, texts[12])]
     windows: dict = {}

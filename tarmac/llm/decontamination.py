@@ -32,6 +32,13 @@ def _windows(items: list, size: int) -> dict[tuple, list[str]]:
     return {window: sorted(names) for window, names in found.items()}
 
 
+def _item_windows(items: DataFrame, window: int, text_col: str, item_col: str) -> dict[tuple, list[str]]:
+    total = items.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    if total > ITEM_BLOCK_BYTES:
+        raise ValueError(f"the items hold {total} bytes; pass at most {ITEM_BLOCK_BYTES} at a time")
+    return _windows([tuple(r) for r in items.select(item_col, text_col).collect()], window)
+
+
 def benchmark_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id") -> DataFrame:
     """Locate benchmark windows in every document, one row per document.
 
@@ -48,10 +55,7 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORD
     exceed ``ITEM_BLOCK_BYTES``: a test set that large has to be passed in
     parts, whose reports can be united.
     """
-    total = items.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    if total > ITEM_BLOCK_BYTES:
-        raise ValueError(f"the items hold {total} bytes; pass at most {ITEM_BLOCK_BYTES} at a time")
-    windows = _windows([tuple(r) for r in items.select(item_col, text_col).collect()], window)
+    windows = _item_windows(items, window, text_col, item_col)
 
     def scan(batches):
         automata = PhraseAutomata(windows.items())
@@ -79,6 +83,21 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORD
     return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(scan, LEAK_SCHEMA)
 
 
+def without_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, text_col: str = "text", item_col: str = "item_id") -> DataFrame:
+    """The rows of ``docs``, with all columns, whose text holds no window that
+    ``benchmark_leaks`` would find."""
+    windows = _item_windows(items, window, text_col, item_col)
+    at = docs.columns.index(text_col)
+
+    def clean(batches):
+        automata = PhraseAutomata(windows.items())
+        for batch in batches:
+            words = (_words(text.as_py()) for text in batch.column(at))
+            yield batch.filter(pa.array([next(iter(automata.find(own)), None) is None for own in words], pa.bool_()))
+
+    return docs.mapInArrow(clean, docs.schema)
+
+
 def _byte_spans(data: bytes, hit) -> list[dict]:
     """Byte ranges, in the original text, of the runs of hit words."""
     _, chars, offsets = next(chunks(pa.array([data.decode()]), len(data) + 1))

@@ -25,7 +25,7 @@ BLOCK_ENTRIES = 2_000_000
 # Orders rows without an id after all others.
 LAST_ID = (1 << 63) - 1
 
-SIZE_SCHEMA = "doc_id long, n_shingles long, sum1 long, sum2 long"
+SIZE_SCHEMA = "doc_id long, text_key long, n_shingles long, sum1 long, sum2 long"
 
 
 def shingle_sets(texts: pa.Array, k: int) -> list[np.ndarray]:
@@ -79,15 +79,27 @@ def jaccard_groups(docs: DataFrame, k: int = SHINGLE_WORDS, min_percent: int = M
     each returned; rows that share an id but not their text are told apart.
     Other columns are ignored.
     """
-    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    return grouped_rows(docs, k, min_percent, id_col, text_col).select("doc_id", "n_shingles", "component_id")
+
+
+def grouped_rows(docs: DataFrame, k: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``jaccard_groups`` with what finds a row again when ids are null or repeated.
+
+    Adds ``text_key``, the text's xxhash64, and ``is_first``: whether id and
+    text are those of the group's first row, by id, null last, and then by
+    ``text_key``.  Repeated rows are all first, or none.
+    """
+    keyed = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_key"))
+    docs = keyed.drop("text_key")
 
     def measure(batches):
         for batch in batches:
-            yield pa.record_batch([batch.column(0), *map(pa.array, _summary(shingle_sets(batch.column(1), k)))], names=["doc_id", "n_shingles", "sum1", "sum2"])
+            sums = map(pa.array, _summary(shingle_sets(batch.column(1), k)))
+            yield pa.record_batch([batch.column(0), batch.column(2), *sums], names=["doc_id", "text_key", "n_shingles", "sum1", "sum2"])
 
-    sizes = cut_lineage(docs.mapInArrow(measure, SIZE_SCHEMA))
+    sizes = cut_lineage(keyed.mapInArrow(measure, SIZE_SCHEMA))
     same = ["n_shingles", "sum1", "sum2"]
-    classes = sizes.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("least_id"))
+    classes = sizes.where("n_shingles > 0").groupBy(*same).agg(F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_key")).alias("first"))
     classes = cut_lineage(classes.withColumn("class_id", F.monotonically_increasing_id()))
     entries = classes.agg(F.sum("n_shingles")).first()[0] or 0
     column_bits = max(0, (entries // BLOCK_ENTRIES).bit_length())
@@ -97,7 +109,7 @@ def jaccard_groups(docs: DataFrame, k: int = SHINGLE_WORDS, min_percent: int = M
     rows = shared.groupBy("part").applyInArrow(_rows_with_partners(column_bits, min_percent), "doc_id long, n_shingles long, sum1 long, sum2 long, codes binary, ranks binary")
     # Each class goes on with the row of its smallest id.
     key = ["doc_id", *same]
-    rows = rows.join(classes.select(F.coalesce("least_id", F.lit(LAST_ID)).alias("doc_id"), *same, "class_id"), key).dropDuplicates(key)
+    rows = rows.join(classes.select(F.coalesce("first.doc_id", F.lit(LAST_ID)).alias("doc_id"), *same, "class_id"), key).dropDuplicates(key)
     rows = cut_lineage(rows.select("class_id", "n_shingles", "codes", "ranks"))
 
     near = rows.mapInArrow(_rarest(min_percent), "shingle long, class_id long")
@@ -115,11 +127,14 @@ def jaccard_groups(docs: DataFrame, k: int = SHINGLE_WORDS, min_percent: int = M
     links = tiles.withColumn("pack", pack).drop("blocks").groupBy("pack").applyInArrow(_multiply(min_percent), "a long, b long")
     components = connected_components(links)
 
-    reached = components.join(classes.select(F.col("class_id").alias("node"), "least_id"), "node")
-    reached = reached.join(reached.groupBy("component").agg(F.min("least_id").alias("component_id")), "component")
-    classes = classes.join(reached.select(F.col("node").alias("class_id"), "component_id"), "class_id", "left")
-    classes = classes.select(*same, F.coalesce("component_id", "least_id").alias("component_id"))
-    return sizes.join(classes, same, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    reached = components.join(classes.select(F.col("class_id").alias("node"), "first"), "node")
+    reached = reached.join(reached.groupBy("component").agg(F.min("first").alias("reached_first")), "component")
+    classes = classes.join(reached.select(F.col("node").alias("class_id"), "reached_first"), "class_id", "left")
+    classes = classes.select(*same, F.coalesce("reached_first", "first").alias("first"))
+    is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
+    return sizes.join(classes, same, "left").select(
+        "doc_id", "text_key", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"), (F.isnull("first") | is_first).alias("is_first"),
+    )
 
 
 def _column_blocks(k: int, bits: int):

@@ -64,19 +64,21 @@ def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, max_copies: int = MAX
     documents in a fixed random order; of several counts the one that meets the
     target best is kept, for every million documents.  Repeated runs agree.
 
-    Returns ``doc_id``, ``size``, ``source_size``, ``target`` and ``copies``.
-    Null and empty texts have size 0; null is a source of its own.  Repeated
-    rows are each counted.  Other columns are ignored.
+    Returns ``doc_id``, ``source``, ``text_key`` (the text's xxhash64),
+    ``size``, ``source_size``, ``target`` and ``copies``.  Null and empty texts
+    have size 0; null is a source of its own.  Repeated rows are each counted
+    and get equal ``copies``, so that id, source and text tell a row's number.
+    Other columns are ignored.
     """
     words = F.coalesce(F.regexp_count(text_col, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    sizes = cut_lineage(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(source_col).cast("string").alias("source"), words.alias("size")))
+    sizes = cut_lineage(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(source_col).cast("string").alias("source"), words.alias("size"), F.xxhash64(text_col).alias("text_key")))
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n"))
     rates = balanced_rates(source_targets(totals.drop("n"), weights, max_copies))
     parts = 1 + sizes.count() // ROUNDING_ROWS
     mixed = sizes.join(rates.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
-    mixed = mixed.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(parts)))
-    place = F.row_number().over(Window.partitionBy("source", "part").orderBy(F.xxhash64("doc_id", "size"), "doc_id", "size"))
-    placed = cut_lineage(mixed.select("doc_id", "size", "source", "part", "source_size", "target", F.round("rate", 8).alias("rate"), place.alias("place")))
+    mixed = mixed.withColumn("part", F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(parts)))
+    place = F.dense_rank().over(Window.partitionBy("source", "part").orderBy(F.xxhash64("doc_id", "size"), "doc_id", "size", "text_key"))
+    placed = cut_lineage(mixed.select("doc_id", "text_key", "size", "source", "part", "source_size", "target", F.round("rate", 8).alias("rate"), place.alias("place")))
 
     def copies(start):
         count = F.floor(F.col("place") * F.col("rate") + start) - F.floor((F.col("place") - 1) * F.col("rate") + start)
@@ -88,7 +90,7 @@ def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, max_copies: int = MAX
     best = placed.groupBy("source", "part").agg(F.least(*misses).getField("start").alias("start"))
     best = best.select(F.col("source").alias("of"), F.col("part").alias("of_part"), "start")
     final = placed.join(best, F.col("source").eqNullSafe(F.col("of")) & (F.col("part") == F.col("of_part")))
-    return final.select("doc_id", "size", "source_size", "target", copies(F.col("start")).alias("copies"))
+    return final.select("doc_id", "source", "text_key", "size", "source_size", "target", copies(F.col("start")).alias("copies"))
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

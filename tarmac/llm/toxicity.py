@@ -282,6 +282,19 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel | None, id_col: str =
     return texts.mapInArrow(score, "doc_id long, score double")
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel | None, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, with all columns, that score below 0.5."""
+    if model is None:
+        return docs
+    at = docs.columns.index(text_col)
+
+    def clean(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(model.scores(batch.column(at)) < 0.5))
+
+    return docs.mapInArrow(clean, docs.schema)
+
+
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, by a model trained on labelled ones."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")

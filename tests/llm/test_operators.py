@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 import sentencepiece
 
-from tarmac.llm import decontamination, embeddings, jaccard, language, licenses, mixing, repeats, sharding, tokens, toxicity
+from tarmac.llm import decontamination, embeddings, jaccard, language, licenses, mixing, repeats, sharding, stages, tokens, toxicity
 from tarmac.llm.graph import connected_components
 
 DOCS = "doc_id long, text string, source string, n_words string, shard string"
@@ -294,3 +294,29 @@ def test_long_text_gets_the_score_of_its_worst_window():
     assert {w for s in starts for w in range(s, s + toxicity.WINDOW_WORDS)} == set(range(1000))
     rows = pa.array(["a b", None, "c"])
     assert [len(first) - 1 for first, *_ in toxicity._features(rows)] == [3]
+
+
+def test_stages_judge_rows_without_an_id_and_with_a_repeated_one(spark, tmp_path, monkeypatch):
+    # Texts and the insult are made up for the test.
+    def prose(c, n=60):
+        return " ".join(f"{c}{i}" for i in range(n))
+
+    class Insults:
+        def scores(self, texts):
+            return np.array([float("grobnix" in (text.as_py() or "")) for text in texts])
+
+    def ids_and_starts(frame):
+        return Counter((row.doc_id, (row.text or "").split(" ")[0]) for row in frame.collect())
+
+    spark.createDataFrame([(1, prose("q", 12))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([(1, 0)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    monkeypatch.setattr(toxicity, "train_toxicity", lambda docs, labels: Insults())
+    rows = [(None, "grobnix " + prose("t")), (None, prose("q")), (5, prose("a")), (5, prose("a")), (5, prose("a")), (5, prose("b")), (None, prose("b") + " end"), (None, prose("c")), (None, prose("c") + " end"), (5, "grobnix")]
+    docs = spark.createDataFrame([(i, text, "web") for i, text in rows], "doc_id long, text string, source string")
+    docs = stages.drop_toxic(spark, docs, str(tmp_path))
+    assert ids_and_starts(docs) == {(None, "q0"): 1, (5, "a0"): 3, (5, "b0"): 1, (None, "b0"): 1, (None, "c0"): 2}
+    clean = stages.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert ids_and_starts(clean) == {(5, "a0"): 3, (5, "b0"): 1, (None, "b0"): 1, (None, "c0"): 2}
+    assert ids_and_starts(stages.take_mix(spark, clean, str(tmp_path))) == ids_and_starts(clean)
+    kept = stages.drop_near_duplicates(spark, clean, str(tmp_path))
+    assert ids_and_starts(kept) == {(5, "a0"): 1, (5, "b0"): 1, (None, "c0"): 1}

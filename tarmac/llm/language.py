@@ -20,6 +20,9 @@ CODES = 1 << 16
 # product of their likelihoods; the limit keeps one source from deciding all.
 TEXT_WEIGHT = 0.2
 MAX_TEXT_EVIDENCE = 12.0
+# Host and declaration together stay below that, so that a long text in a
+# language that is rare on its host is still recognised.
+MAX_OTHER_EVIDENCE = 10.0
 # Pages that the wider prior is worth against a host's own, and a suffix's.
 HOST_PRIOR_PAGES = 5.0
 SUFFIX_PRIOR_PAGES = 50.0
@@ -69,7 +72,8 @@ def page_languages(pages: DataFrame, langs: list[str], letters: np.ndarray, id_c
     each language declare it; and its host's prior.  Hosts lean on their
     address suffix (such as ``de``), suffixes on all pages, the more so the
     fewer pages they have.  Priors are sums, per group, of what the letters
-    alone say, without the page itself.
+    alone say, without the page itself.  Host and declaration together count
+    for less than a clear text.
 
     Returns ``page_id``, ``lang``, ``probability``, ``text_lang`` (by letters
     alone), ``declared`` and ``host``.  Pages without text or address are
@@ -114,7 +118,8 @@ def page_languages(pages: DataFrame, langs: list[str], letters: np.ndarray, id_c
     in_lang = F.array(*[F.lit(x or 0.0) for x in by_all])
     claim = F.zip_with(F.zip_with("by_declared", "share", lambda x, y: F.greatest(x - y, F.lit(0.0))), in_lang, lambda x, y: (x + DECLARED_PRIOR_PAGES / n) / (y + DECLARED_PRIOR_PAGES))
     joined = joined.withColumn("prior", prior).withColumn("claim", claim)
-    joined = joined.withColumn("score", F.zip_with(F.zip_with("text", "prior", lambda x, y: x + F.log(y)), "claim", lambda x, y: x + F.log(y)))
+    joined = joined.withColumn("other", F.zip_with("prior", "claim", lambda x, y: F.log(x) + F.log(y))).withColumn("most", F.array_max("other"))
+    joined = joined.withColumn("score", F.zip_with("text", "other", lambda x, y: x + F.greatest(y - F.col("most"), F.lit(-MAX_OTHER_EVIDENCE))))
     best = F.array_max("score")
     names = F.array(*map(F.lit, langs))
 

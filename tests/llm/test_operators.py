@@ -257,6 +257,16 @@ def test_pages_follow_text_then_other_evidence(spark):
     assert found[100].lang == "de" and found[102].lang == "de" and 0 < found[101].probability <= 1
 
 
+def test_long_foreign_page_on_a_large_host_keeps_its_language(spark):
+    draw = random.Random(7)
+    en, de = (" ".join("".join(draw.choices(letters, k=5)) for _ in range(60)) for letters in ("abcdefgh", "rstuvwxyz"))
+    model = language.fit_letters(spark.createDataFrame([(en, "en"), (de, "de")], "text string, lang string"))
+    pages = spark.range(20_000).selectExpr("id AS page_id", "'https://large.example.com/' AS url", f"'<html lang=\"en\"><p>{en}' AS html")
+    foreign = [(30_000, "https://large.example.com/", f'<html lang="en"><p>{de}')] + [(40_000 + i, "https://b.example.de/", f'<html lang="de"><p>{de}') for i in range(200)]
+    found = language.page_languages(pages.union(spark.createDataFrame(foreign, pages.schema)), *model)
+    assert {(row.lang, row["count"]) for row in found.groupBy("lang").count().collect()} == {("en", 20_000), ("de", 201)}
+
+
 def test_toxicity_is_learned_and_gradients_are_exact(spark, nothing):
     network, draw = toxicity.Network(), np.random.default_rng(0)
     network.weights = {name: value.astype(np.float64) for name, value in network.weights.items()}

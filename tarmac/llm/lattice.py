@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.words import LOWER_BYTES, WHITE_SPACE, chunks, find_words
-from tarmac.workspace import cut_lineage
 
 SPACE = "▁"  # begins a word inside the vocabulary
 # What every subword is counted beyond its real number.
@@ -36,7 +35,7 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 
 WORDS_SCHEMA = "shard long, word long, n long"
-SCORES_SCHEMA = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+SCORES_SCHEMA = "doc_id long, n_tokens long, n_known long, base double, found double"
 
 
 def _subwords(model: sentencepiece.SentencePieceProcessor) -> list[bytes]:
@@ -54,8 +53,9 @@ def _subwords(model: sentencepiece.SentencePieceProcessor) -> list[bytes]:
     return found
 
 
-def subword_counts(texts: DataFrame, model_data: bytes) -> np.ndarray:
-    """How often the texts' words, cut up by the vocabulary itself, use each entry.
+def subword_counts(texts: DataFrame, model_data: bytes) -> tuple[int, np.ndarray]:
+    """The number of words in the texts, and how often these, cut up by the
+    vocabulary itself, use each entry.
 
     ``texts`` has one text column.  Each task cuts up a distinct word once,
     and only one number per entry leaves it.
@@ -63,13 +63,14 @@ def subword_counts(texts: DataFrame, model_data: bytes) -> np.ndarray:
 
     def count(batches):
         model = sentencepiece.SentencePieceProcessor(model_proto=model_data)
-        total, words = np.zeros(model.get_piece_size()), Counter()
+        total, words = np.zeros(model.get_piece_size() + 1), Counter()
 
         def add():
             pieces = model.encode([word.decode() for word in words], num_threads=1)
             each = np.fromiter(map(len, pieces), np.int64, len(pieces))
             ids = np.fromiter((i for own in pieces for i in own), np.int64, int(each.sum()))
             total[:] += np.bincount(ids, np.repeat(np.fromiter(words.values(), np.float64, len(words)), each), len(total))
+            total[-1] += words.total()
             words.clear()
 
         for batch in batches:
@@ -82,10 +83,10 @@ def subword_counts(texts: DataFrame, model_data: bytes) -> np.ndarray:
         yield pa.record_batch([pa.array(used), pa.array(total[used])], names=["entry", "n"])
 
     counts = texts.mapInArrow(count, "entry long, n double").groupBy("entry").agg(F.sum("n")).collect()
-    out = np.zeros(sentencepiece.SentencePieceProcessor(model_proto=model_data).get_piece_size())
+    out = np.zeros(sentencepiece.SentencePieceProcessor(model_proto=model_data).get_piece_size() + 1)
     for entry, n in counts:
         out[entry] = n
-    return out
+    return int(out[-1]), out[:-1]
 
 
 class SubwordModel:
@@ -232,7 +233,9 @@ def text_likelihoods(docs: DataFrame, learn: Column, model_file: str, id_col: st
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), learn.alias("learn"))
     size, texts = docs.agg(F.sum(F.octet_length("text")), F.count_if("learn")).first()
     shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 + (size or 0) // SHARD_BYTES))
-    model = SubwordModel(_subwords(sentencepiece.SentencePieceProcessor(model_proto=model_data)), subword_counts(docs.where("learn").select("text"), model_data), texts)
+    tokens, counts = subword_counts(docs.where("learn").select("text"), model_data)
+    tokens += texts
+    model = SubwordModel(_subwords(sentencepiece.SentencePieceProcessor(model_proto=model_data)), counts, texts)
     parts = docs.withColumn("shard", shard).groupBy("shard")
 
     def count(table: pa.Table) -> pa.Table:
@@ -245,33 +248,31 @@ def text_likelihoods(docs: DataFrame, learn: Column, model_file: str, id_col: st
         code, which = np.unique(code, return_inverse=True)
         return pa.table({"shard": np.full(len(code), table["shard"][0].as_py()), "word": code, "n": np.bincount(which, n, len(code)).astype(np.int64)})
 
-    words = cut_lineage(parts.applyInArrow(count, WORDS_SCHEMA))
-    distinct, tokens = words.groupBy("word").agg(F.sum("n").alias("n")).where("n > 0").agg(F.count(F.lit(1)), F.sum("n")).first()
-    distinct, tokens = distinct + (texts > 0), (tokens or 0) + texts
-
-    def log_shares(seen, spelling) -> tuple[np.ndarray, np.ndarray]:
-        """Natural logarithms of the tokens' probabilities under both models."""
-        with np.errstate(divide="ignore"):
-            return np.log(seen + 1) - math.log(tokens + distinct + 1), np.logaddexp(np.log(seen), math.log(distinct + 1) + spelling) - math.log(tokens + distinct + 1)
-
     def score(table: pa.Table, known: pa.Table) -> pa.Table:
         code, n = known["word"].to_numpy().view(np.uint64), known["n"].to_numpy()
+        more = math.log(known["distinct"][0].as_py() + 1) if len(known) else 0.0
         order = np.argsort(code)
         code, n, columns = code[order], n[order], [[np.empty(0)] * 4]
         for _, first, words, which in _read(table["text"]):
             seen = n[np.searchsorted(code, words.code)] if len(words.code) else n[:0]
-            values = [seen > 0, *log_shares(seen, model.words(words.data, words.start, words.end))]
+            spelling = model.words(words.data, words.start, words.end) + more
+            with np.errstate(divide="ignore"):
+                values = seen > 0, np.log10(seen + 1), np.logaddexp(np.log(seen), spelling) / math.log(10)
             columns.append([np.diff(first), *(_per_row(first, value[which]) for value in values)])
         n_words, n_known, base, found = (np.concatenate(column) for column in zip(*columns, strict=True))
-        base_end, end = log_shares(np.int64(texts), model.end)
-        return pa.table({
-            "doc_id": table["doc_id"], "n_tokens": n_words.astype(np.int64) + 1, "n_known": n_known.astype(np.int64) + int(texts > 0),
-            "base_score": (base + base_end) / math.log(10), "score": (found + end) / math.log(10),
-        })
-
-    totals = words.withColumn("n", F.sum("n").over(Window.partitionBy("word")))
-    found = parts.cogroup(totals.groupBy("shard")).applyInArrow(score, SCORES_SCHEMA)
-    return found.select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
+        return pa.table({"doc_id": table["doc_id"], "n_tokens": n_words.astype(np.int64) + 1, "n_known": n_known.astype(np.int64) + int(texts > 0), "base": base, "found": found})
+
+    by_word = Window.partitionBy("word")
+    words = parts.applyInArrow(count, WORDS_SCHEMA).select("shard", "word", F.sum("n").over(by_word).alias("n"), F.row_number().over(by_word.orderBy("shard")).alias("place"))
+    distinct = words.agg(F.count_if((F.col("place") == 1) & (F.col("n") > 0)) + int(texts > 0)).scalar()
+    known = words.select("shard", "word", "n", distinct.alias("distinct"))
+    found = parts.cogroup(known.groupBy("shard")).applyInArrow(score, SCORES_SCHEMA).withColumn("distinct", distinct)
+    every = F.col("n_tokens") * F.log10(F.lit(tokens) + F.col("distinct") + 1)
+    end = F.log10(F.lit(texts) + (F.col("distinct") + 1) * math.exp(model.end))
+    return found.select(
+        "doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
+        (F.col("base") + math.log10(texts + 1) - every).alias("base_score"), (F.col("found") + end - every).alias("score"),
+    )
 
 
 def held_out(id_column: str) -> Column:

@@ -78,6 +78,12 @@ def model_rows(flights: DataFrame, hour_source: str = "hhmm") -> DataFrame:
     )
 
 
+def raw_model_rows(flights: DataFrame) -> DataFrame:
+    """The same rows as :func:`model_rows`, as they were delivered."""
+    codes = ["op_unique_carrier", "origin", "dest"]
+    return flights.dropna(subset=[*codes, "distance"]).where(hhmm_hour("crs_dep_time").isNotNull())
+
+
 def train_part(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("split") == "train")
 

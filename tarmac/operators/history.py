@@ -7,16 +7,18 @@ and shows how figures move while late reports and corrections come in.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions import delayed_flag
+from tarmac.functions import delayed_flag, filled, rate_percent
 from tarmac.operators.common import join_lookup, small_side, with_rate
 from tarmac.operators.revisions import REVISED_COLUMNS, REVISION_MERGE_SQL, normalized_change_type, revision_merge
 from tarmac.workspace import cut_lineage
 
 
-def flight_versions(flights: DataFrame, revisions: DataFrame) -> DataFrame:
+def flight_versions(flights: DataFrame, revisions: DataFrame, keep: tuple[str, ...] = ("fl_date",)) -> DataFrame:
     """Every past state of each flight, with its period of validity.
 
     An event is a time at which a report or a correction of the flight
@@ -26,10 +28,11 @@ def flight_versions(flights: DataFrame, revisions: DataFrame) -> DataFrame:
     first report or while its newest correction deletes it.  Repeated rows
     change nothing.
 
-    Columns: ``flight_id``, ``fl_date``, ``valid_from``, ``valid_to``, ``source``
-    ('report' or 'revision': where the minutes come from) and the minutes.
+    Columns: ``flight_id``, the report's columns named in ``keep``, ``valid_from``,
+    ``valid_to``, ``source`` ('report' or 'revision': where the minutes come
+    from) and the minutes.
     """
-    report = F.struct(F.col("loaded_at").alias("at"), "fl_date", *REVISED_COLUMNS)
+    report = F.struct(F.col("loaded_at").alias("at"), *keep, *REVISED_COLUMNS)
     change = F.struct(F.col("revised_at").alias("at"), "revision_id", normalized_change_type("change_type").alias("type"), *REVISED_COLUMNS)
     events = flights.select("flight_id", F.col("loaded_at").alias("valid_from"), report.alias("report")).unionByName(
         revisions.select("flight_id", F.col("revised_at").alias("valid_from"), change.alias("change")), allowMissingColumns=True
@@ -47,7 +50,7 @@ def flight_versions(flights: DataFrame, revisions: DataFrame) -> DataFrame:
     revised = applies & (F.col("change.type") == "update")
     known = F.col("report").isNotNull() & ~(applies & F.coalesce(F.col("change.type") == "delete", F.lit(False)))
     return states.where(known).select(
-        "flight_id", "report.fl_date", "valid_from", "valid_to", F.when(revised, "revision").otherwise("report").alias("source"),
+        "flight_id", *[f"report.{c}" for c in keep], "valid_from", "valid_to", F.when(revised, "revision").otherwise("report").alias("source"),
         *[F.when(revised, F.col(f"change.{c}")).otherwise(F.col(f"report.{c}")).alias(c) for c in REVISED_COLUMNS],
     )
 
@@ -94,6 +97,70 @@ def request_track_record(requests: DataFrame, flights: DataFrame, revisions: Dat
     return rated.select("request_id", "n_flights", "n_delayed", "n_cancelled", "delay_rate", "route_flights", "route_delay_rate")
 
 
+def point_in_time_features(requests: DataFrame, flights: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Each request's origin with its delay record as known at ``requested_at``.
+
+    Every state of a flight adds to its origin's counts when it begins and is
+    taken back when it ends, so a record at any time is a running sum.  The
+    sums run within single days of an origin, on top of its sums up to that
+    day; a busy airport is thus spread over many tasks.  Later reports and
+    corrections can't reach an earlier request.
+
+    Only flights with a carrier and a destination count, and codes match as
+    they are stored.  Without such flights ``n_flights`` is 0 and the other
+    two are NULL.
+    """
+    states = flight_versions(flights, revisions, keep=("op_unique_carrier", "origin", "dest")).dropna(subset=["op_unique_carrier", "origin", "dest"])
+    record = {"n": F.lit(1), "minutes": filled("dep_delay"), "delayed": delayed_flag()}
+    begun = states.select("origin", F.col("valid_from").alias("at"), *[c.alias(name) for name, c in record.items()])
+    ended = states.where("valid_to IS NOT NULL").select("origin", F.col("valid_to").alias("at"), *[(-c).alias(name) for name, c in record.items()])
+    changes = begun.union(ended).groupBy("origin", "at").agg(*[F.sum(name).alias(name) for name in record])
+    asked = requests.select("request_id", "origin", F.col("requested_at").alias("at"))
+    events = cut_lineage(changes.unionByName(asked, allowMissingColumns=True).withColumn("day", F.to_date("at")))
+    earlier = Window.partitionBy("origin").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = events.groupBy("origin", "day").agg(*[F.sum(name).alias(name) for name in record])
+    days = days.select(F.col("origin").alias("of"), F.col("day").alias("on"), *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"before_{name}") for name in record])
+    within = Window.partitionBy("origin", "day").orderBy("at")
+    known = events.select("request_id", "origin", "day", *[F.coalesce(F.sum(name).over(within), F.lit(0)).alias(name) for name in record]).where("request_id IS NOT NULL")
+    known = known.join(days, F.col("origin").eqNullSafe(F.col("of")) & F.col("day").eqNullSafe(F.col("on")))
+    n, minutes, delayed = (F.col(name) + F.col(f"before_{name}") for name in record)
+    return known.select("request_id", n.cast("long").alias("n_flights"), F.try_divide(minutes, n).alias("avg_delay_origin"), rate_percent(delayed, n).alias("delay_rate"))
+
+
+def nowcast_delay_rate(flights: DataFrame, revisions: DataFrame, today: datetime.date | None = None, max_lag: int = 12) -> DataFrame:
+    """Estimate every flight month's final delayed share from what is known today.
+
+    Late reports and corrections still change young months.  How much the
+    counts of earlier months grew from each lag to the next is applied to the
+    newest known counts of a month, for all lags that it has still to pass
+    (the chain-ladder method).
+
+    ``today`` is by default the first day of the month after the latest flight.
+    Months without a known flight are left out.
+    """
+    last = F.lit(today) if today else flights.agg(F.add_months(F.trunc(F.max("fl_date"), "month"), 1)).scalar()
+    # A few rows per month from here on.
+    known = cut_lineage(delay_rate_vintages(flights, revisions, max_lag).where(F.col("as_of") <= last).select("flight_month", "lag", "n_flights", "n_delayed"))
+    later = Window.partitionBy("flight_month").orderBy("lag")
+    counts = ["n_flights", "n_delayed"]
+    steps = known.select("lag", *counts, *[F.lead(c).over(later).alias(f"next_{c}") for c in counts]).where("next_n_flights IS NOT NULL")
+    growth = steps.groupBy("lag").agg(*[F.coalesce(F.try_divide(F.sum(f"next_{c}"), F.sum(c)), F.lit(1.0)).alias(c) for c in counts])
+    newest = known.groupBy("flight_month").agg(F.max_by(F.struct("lag", *counts), "lag").alias("newest")).select("flight_month", "newest.*").where("n_flights > 0")
+    ladder = growth.agg(F.collect_list(F.struct("lag", *counts))).scalar()
+    longest = newest.agg(F.max("lag")).scalar()
+    newest = newest.withColumns({"_ladder": ladder, "_longest": longest})
+
+    def final(column):
+        ahead = F.filter("_ladder", lambda step: (step["lag"] >= F.col("lag")) & (step["lag"] < F.col("_longest")))
+        return F.aggregate(ahead, F.col(column).cast("double"), lambda total, step: total * step[column])
+
+    estimated = newest.select(
+        "flight_month", "lag", F.col("n_flights").alias("known_flights"), F.col("n_delayed").alias("known_delayed"),
+        rate_percent("n_delayed", "n_flights").alias("known_rate"), final("n_flights").alias("est_flights"), final("n_delayed").alias("est_delayed"),
+    )
+    return with_rate(estimated, "est_delayed", "est_flights", "est_rate")
+
+
 # --- reference SQL (DuckDB) for the checks ---------------------------------
 #
 # Each state is looked up anew among the rows that existed at its time.
@@ -141,3 +208,28 @@ FROM (SELECT r.request_id, f, coalesce(f.op_unique_carrier = r.op_unique_carrier
       FROM score_requests r LEFT JOIN f ON f.origin = r.origin AND f.dest = r.dest)
 GROUP BY request_id
 """
+
+POINT_IN_TIME_FEATURES_SQL = f"""
+WITH {_STATES_SQL},
+k AS (SELECT b.origin AS origin, t, t_next, coalesce(CASE WHEN revised THEN w.dep_delay ELSE b.dep_delay END, 0) AS dep_delay
+      FROM s WHERE NOT coalesce(applies AND lower(trim(w.change_type)) = 'delete', false)
+        AND b.op_unique_carrier IS NOT NULL AND b.dest IS NOT NULL)
+SELECT request_id, count(t) AS n_flights, avg(dep_delay) AS avg_delay_origin,
+       100.0 * count(*) FILTER (WHERE dep_delay > 15) / nullif(count(t), 0) AS delay_rate
+FROM score_requests q LEFT JOIN k ON k.origin = q.origin AND t <= requested_at AND (t_next IS NULL OR t_next > requested_at)
+GROUP BY request_id
+"""
+
+NOWCAST_DELAY_RATE_SQL = f"""
+WITH v AS ({DELAY_RATE_VINTAGES_SQL}),
+u AS (SELECT * FROM v WHERE as_of <= (SELECT date_trunc('month', max(fl_date)) + INTERVAL 1 MONTH FROM flight_records)),
+g AS (SELECT a.lag, CASE WHEN sum(a.n_flights) > 0 THEN sum(b.n_flights) / sum(a.n_flights) ELSE 1 END AS gf,
+             CASE WHEN sum(a.n_delayed) > 0 THEN sum(b.n_delayed) / sum(a.n_delayed) ELSE 1 END AS gd
+      FROM u a JOIN u b ON b.flight_month = a.flight_month AND b.lag = a.lag + 1 GROUP BY a.lag),
+n AS (SELECT u.* FROM u WHERE n_flights > 0 AND lag = (SELECT max(lag) FROM u o WHERE o.flight_month = u.flight_month)),
+e AS (SELECT flight_month, n.lag AS lag, n_flights AS known_flights, n_delayed AS known_delayed, delay_rate AS known_rate,
+             n_flights * coalesce(product(gf), 1) AS est_flights, n_delayed * coalesce(product(gd), 1) AS est_delayed
+      FROM n LEFT JOIN g ON g.lag >= n.lag AND g.lag < (SELECT max(lag) FROM n)
+      GROUP BY flight_month, n.lag, n_flights, n_delayed, delay_rate)
+SELECT *, 100 * est_delayed / nullif(est_flights, 0) AS est_rate FROM e
+"""

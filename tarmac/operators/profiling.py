@@ -24,6 +24,7 @@ from tarmac.functions import (
 from tarmac.operators.common import small_side, unpivot_codes
 from tarmac.functions.flights import FLIGHTS_WITH_CAUSE_SQL, WHITE_SPACE_SQL, hour_sql
 from tarmac.sources.schemas import CAUSE_COLUMNS, FLIGHT_RECORDS
+from tarmac.workspace import cut_lineage
 
 CODE_COLUMNS = ["op_unique_carrier", "origin", "dest"]
 
@@ -166,7 +167,7 @@ def score_request_check(requests: DataFrame, known_origins: DataFrame) -> DataFr
     combined map-side, however large one group is.
     """
     key_cols = ["fl_date", "op_unique_carrier", "fl_num", "origin", "dest", "crs_dep_time"]
-    seen = small_side(known_origins.select(F.col("origin").alias("known_origin")).distinct())
+    seen = small_side(cut_lineage(known_origins.select(F.col("origin").alias("known_origin")).distinct()))
     flagged = requests.join(seen, requests["origin"] == seen["known_origin"], "left").select(
         (F.col("op_unique_carrier").isNull() | F.col("origin").isNull() | F.col("dest").isNull()).alias(
             "null_key"

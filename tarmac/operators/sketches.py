@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import delayed_flag
+from tarmac.operators.common import small_side
 
 QUANTILES = (0.5, 0.9, 0.99)
 PERCENTS = (50, 90, 99)
@@ -104,6 +105,42 @@ def sampled_delay_rate(flights: DataFrame, fraction: float = 0.01, seed: int = 4
     )
 
 
+def daily_delay_summaries(flights: DataFrame, k: int = 2000) -> DataFrame:
+    """One mergeable summary of the known departure delays per carrier and day.
+
+    A KLL sketch keeps all values of a small group and a bounded sample of a
+    large one; with the default ``k`` ranks are off by about 0.2 %.  Reports of
+    a day change only that day's summaries.
+    """
+    rows = flights.where(F.col("dep_delay").isNotNull())
+    return rows.groupBy("op_unique_carrier", "fl_date").agg(F.kll_sketch_agg_double("dep_delay", k).alias("summary"), F.count(F.lit(1)).alias("n_values"))
+
+
+def calendar_periods(summaries: DataFrame) -> DataFrame:
+    """Every calendar month and year that has summaries, with its first and last day."""
+    month, year = F.trunc("fl_date", "month"), F.trunc("fl_date", "year")
+    months = summaries.select(month.alias("period_start"), F.last_day("fl_date").alias("period_end"))
+    years = summaries.select(year.alias("period_start"), F.date_sub(F.add_months(year, 12), 1).alias("period_end"))
+    return months.union(years).distinct()
+
+
+def period_delay_percentiles(summaries: DataFrame, periods: DataFrame | None = None) -> DataFrame:
+    """Median, 90th and 99th percentile per carrier and period, from stored
+    summaries alone.
+
+    ``periods`` has ``period_start`` and ``period_end``, both included; they may
+    overlap.  Without it, all calendar months and years are answered.  Periods
+    without values give no row.
+    """
+    periods = small_side(calendar_periods(summaries) if periods is None else periods.select("period_start", "period_end").distinct())
+    within = F.col("fl_date").between(F.col("period_start"), F.col("period_end"))
+    merged = summaries.join(periods, within).groupBy("op_unique_carrier", "period_start", "period_end").agg(
+        F.sum("n_values").alias("n_values"), F.kll_merge_agg_double("summary").alias("summary")
+    )
+    found = [F.kll_sketch_get_quantile_double("summary", F.lit(q)).alias(f"p{percent}") for q, percent in zip(QUANTILES, PERCENTS)]
+    return merged.select("op_unique_carrier", "period_start", "period_end", "n_values", *found)
+
+
 # --- reference SQL (DuckDB) for the checks ---------------------------------
 
 EXACT_DELAY_PERCENTILES_SQL = """

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tarmac.models import drift, metrics, training, trials
 from tarmac.models import features as feat
-from tarmac.operators import cleaning, history, profiling, repairs, reports, revisions, rotations, sketches, spells
+from tarmac.operators import cleaning, history, patterns, profiling, repairs, reports, revisions, rotations, sketches, spells
 from tarmac.operators.common import smallest_rows
 from tarmac.plans import reporting, scoring
 from tarmac.sources.tables import read_table, stream_input_table, table_version
@@ -344,6 +344,39 @@ def request_track_record(spark, tables_dir):
     return history.request_track_record(requests, _flights(spark, tables_dir), read_table(spark, tables_dir, "delay_revisions"))
 
 
+def point_in_time_features(spark, tables_dir):
+    """Per scheduling request: its origin's delay record as it was known when the
+    request was made."""
+    requests = read_table(spark, tables_dir, "score_requests")
+    return history.point_in_time_features(requests, _flights(spark, tables_dir), read_table(spark, tables_dir, "delay_revisions"))
+
+
+def nowcast_delay_rate(spark, tables_dir):
+    """Each flight month's final delayed share, estimated before all late reports
+    and corrections are in."""
+    return history.nowcast_delay_rate(_flights(spark, tables_dir), read_table(spark, tables_dir, "delay_revisions"))
+
+
+def delay_cube(spark, tables_dir):
+    """Delayed share by carrier, region and month, with every subtotal."""
+    return patterns.delay_cube(_flights(spark, tables_dir), read_table(spark, tables_dir, "airports"))
+
+
+def delay_condition_sets(spark, tables_dir):
+    """Combinations of carrier, hour, haul class and region with unusually many delays."""
+    return patterns.delay_condition_sets(_flights(spark, tables_dir), read_table(spark, tables_dir, "airports"))
+
+
+def delay_level_shifts(spark, tables_dir):
+    """Dates on which a carrier's usual delayed share changed for good."""
+    return patterns.delay_level_shifts(_flights(spark, tables_dir))
+
+
+def carrier_adjusted_delays(spark, tables_dir):
+    """Each carrier's delayed departures against what is usual at its airports and hours."""
+    return patterns.carrier_adjusted_delays(_flights(spark, tables_dir))
+
+
 def request_drift_check(spark, tables_dir):
     """Per model feature, how far scheduling requests differ from the training rows."""
     return drift.request_drift(read_table(spark, tables_dir, "score_requests"), _flights(spark, tables_dir))
@@ -381,6 +414,12 @@ def approx_delay_percentiles(spark, tables_dir):
     return sketches.approx_delay_percentiles(_flights(spark, tables_dir))
 
 
+def mergeable_delay_percentiles(spark, tables_dir):
+    """Delay percentiles of every month and year, answered from one stored summary
+    per carrier and day."""
+    return sketches.period_delay_percentiles(_written(sketches.daily_delay_summaries(_flights(spark, tables_dir)), "mergeable_delay_percentiles"))
+
+
 def approx_distinct_tails(spark, tables_dir):
     """Approximate distinct aircraft per carrier from an HLL sketch."""
     return sketches.approx_distinct_tails(_flights(spark, tables_dir))
@@ -525,12 +564,11 @@ def feature_fit_state(spark, tables_dir):
     check that the reloaded unit turns raw flight rows into the same arrays."""
     flights = _flights(spark, tables_dir)
     state = _state(spark, tables_dir)  # stages fitted once on training rows
-    rows, fitted = state.rows, state.features
+    fitted = state.features
     path = training.save_model(fitted, os.path.join(run_dir(spark, "feature_fit_state"), "features"))
     reloaded = PipelineModel.load(path)
     # Raw rows with only the flight_records columns: the unit derives the rest.
-    raw = flights.join(rows.select("flight_id", "loaded_at"), ["flight_id", "loaded_at"], "left_semi")
-    first = fitted.transform(raw).select(*flights.columns, vector_to_array("features").alias("_a"))
+    first = fitted.transform(feat.raw_model_rows(flights)).select(*flights.columns, vector_to_array("features").alias("_a"))
     both = reloaded.transform(first).select("_a", vector_to_array("features").alias("_b"))
     differing = both.where(F.col("_a") != F.col("_b")).count()
     if differing:
@@ -821,3 +859,11 @@ def streaming_request_scoring(spark, tables_dir):
     reqs = stream_input_table(spark, tables_dir, "score_requests")
     _run_twice(lambda: streams.request_scoring(reqs, model_path, sink, ck))
     return spark.read.parquet(sink)
+
+
+def correction_latency_stream(spark, tables_dir):
+    """Each report's first correction within 60 days, matched while both feeds
+    stream in, and how long it took."""
+    sink, ck = _stream_dirs(spark, "correction_latency_stream")
+    _run_twice(lambda: streams.correction_matches(_flight_stream(spark, tables_dir), stream_input_table(spark, tables_dir, "delay_revisions"), sink, ck))
+    return streams.read_first_corrections(spark, sink)

@@ -12,6 +12,8 @@ replacing earlier output, and read back by combining every ``part-*`` file.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,8 +21,8 @@ from pyspark.sql.types import StructType
 from tarmac.sources.schemas import FLIGHT_RECORDS
 
 
-# Text keeps its surrounding spaces.
-_EXACT_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Text keeps its surrounding spaces, and quotes inside it are doubled.
+_EXACT_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
 
 
 def read_flights_csv(
@@ -40,9 +42,10 @@ def read_flights_csv(
     in which case empty quoted fields stay empty text.  Text keeps its
     surrounding spaces; quotes inside it are doubled.  A field that its type
     can't hold is NULL.  ``multi_line`` allows line breaks inside quoted text,
-    at the price that one task reads each file whole.
+    at the price that one task reads each file whole; leave it off for large
+    files without such text, which are then split between tasks.
     """
-    reader = spark.read.options(**_EXACT_TEXT, header=True, inferSchema=infer, multiLine=multi_line, escape='"')
+    reader = spark.read.options(**_EXACT_TEXT, header=True, inferSchema=infer, multiLine=multi_line)
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
     raw = reader.csv(path)
@@ -58,6 +61,12 @@ def read_flights_csv(
     )
 
 
+def new_null_marker() -> str:
+    """A text that stands for NULL in no file, for readers that tell NULL from
+    empty text by naming another marker."""
+    return uuid.uuid4().hex
+
+
 def write_csv_report(report: DataFrame, path: str, order=None) -> int:
     """Write a (small) report as one sorted CSV file with a header, replacing
     earlier output, and return the row count read back from the folder."""
@@ -74,13 +83,12 @@ def read_csv_report(spark: SparkSession, folder: str, schema: StructType) -> Dat
 
     A missing folder raises an error; parts holding only a header add no rows.
     Reports write NULL as nothing and empty text as quotes; naming another
-    NULL marker here keeps the two apart.
+    NULL marker, one that no text holds, keeps the two apart.  Text may hold
+    line breaks, so a part is read by one task; reports are small.
     """
     return (
         spark.read.schema(schema)
-        .options(**_EXACT_TEXT)
-        .option("header", True)
-        .option("nullValue", "\\N")
+        .options(**_EXACT_TEXT, header=True, multiLine=True, nullValue=new_null_marker())
         .option("pathGlobFilter", "part-*")
         .csv(folder)
     )

@@ -279,6 +279,56 @@ def read_revised_flights(spark: SparkSession, base_flights: DataFrame, sink_dir:
     return apply_revisions(base_flights, _read_latest(spark, sink_dir, CORRECTIONS, ["flight_id"]))
 
 
+CORRECTION_MATCHES = StructType(
+    [
+        FLIGHT_RECORDS["flight_id"],
+        FLIGHT_RECORDS["loaded_at"],
+        *[DELAY_REVISIONS[c] for c in ["revision_id", "revised_at", "change_type"]],
+    ]
+)
+
+
+def correction_matches(
+    flights: DataFrame, revisions: DataFrame, sink_dir: str, checkpoint_dir: str, max_days: int = 60, lateness: str = "1 day", trigger=None
+) -> StreamingQuery:
+    """Match reports with the corrections issued within ``max_days`` of them,
+    while both stream in, and append the matches.
+
+    Both sides wait for each other as streaming state.  A report is forgotten
+    once the slower of the two streams is past the last correction that it
+    could match, allowing for rows that are late by ``lateness``; a correction
+    once no report before it can still arrive.  :func:`read_first_corrections`
+    picks the first match of each report, so repeated rows don't matter.
+    """
+    reports = flights.select("flight_id", "loaded_at", F.col("loaded_at").cast("timestamp").alias("_reported")).withWatermark("_reported", lateness)
+    changes = revisions.select(
+        F.col("flight_id").alias("_of"), "revision_id", "revised_at", normalized_change_type("change_type").alias("change_type"),
+        F.col("revised_at").cast("timestamp").alias("_changed"),
+    ).withWatermark("_changed", lateness)
+    # Event times follow the session's clock, which may be set an hour forward or
+    # back; they only bound the state, and the exact limits are checked as stored.
+    matching = (
+        (F.col("flight_id") == F.col("_of"))
+        & (F.col("_changed") >= F.col("_reported") - F.expr("INTERVAL 1 DAY"))
+        & (F.col("_changed") <= F.col("_reported") + F.make_interval(days=F.lit(max_days + 1)))
+        & (F.col("revised_at") > F.col("loaded_at"))
+        & (F.col("revised_at") <= F.col("loaded_at") + F.make_dt_interval(days=F.lit(max_days)))
+    )
+    matches = reports.join(changes, matching).select(*CORRECTION_MATCHES.names)
+    writer = matches.writeStream.outputMode("append").format("parquet").option("path", sink_dir)
+    return _start(writer, checkpoint_dir, trigger)
+
+
+def read_first_corrections(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """Each report's first correction (ties go to the larger ``revision_id``) and
+    the whole days it took."""
+    match = F.struct("revision_id", "revised_at", "change_type")
+    first = F.min_by(match, F.struct("revised_at", -F.col("revision_id")))
+    matches = spark.read.schema(CORRECTION_MATCHES).parquet(sink_dir).groupBy("flight_id", "loaded_at").agg(first.alias("_first"))
+    days = F.timestamp_diff("DAY", F.col("loaded_at"), F.col("revised_at")).cast("int")
+    return matches.select("flight_id", "loaded_at", "_first.*").withColumn("latency_days", days)
+
+
 # --- reference SQL (DuckDB) for the checks ---------------------------------
 #
 # Once every row has arrived, each stream's table equals a batch query over
@@ -311,3 +361,14 @@ LATE_ROW_ALERTS_SQL = """
 SELECT flight_id, fl_date, loaded_at, CAST(date_diff('day', fl_date, CAST(loaded_at AS DATE)) AS INTEGER) AS lag_days
 FROM flight_records WHERE date_diff('day', fl_date, CAST(loaded_at AS DATE)) > 7
 """
+
+CORRECTION_LATENCY_SQL = """
+SELECT flight_id, loaded_at, revision_id, revised_at,
+       lower(trim(change_type, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS change_type,
+       CAST(floor(epoch(revised_at - loaded_at) / 86400) AS INTEGER) AS latency_days
+FROM (SELECT f.flight_id, f.loaded_at, r.* EXCLUDE (flight_id),
+             row_number() OVER (PARTITION BY f.flight_id, f.loaded_at ORDER BY revised_at, revision_id DESC) AS n
+      FROM flight_records f JOIN delay_revisions r
+        ON r.flight_id = f.flight_id AND revised_at > loaded_at AND revised_at <= loaded_at + INTERVAL 60 DAY)
+WHERE n = 1
+"""

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tarmac import queries as q
 from tarmac.operators import cleaning, reports
 from tarmac.plans import reporting
+from tarmac.sources.csv import new_null_marker, read_flights_csv
+from tarmac.sources.schemas import FLIGHT_RECORDS
 from tarmac.sources.tables import read_table
 from tests.compare import same_rows
 from tests.conftest import tables_dir
@@ -89,10 +91,26 @@ def test_incremental_refresh_equals_full_report_and_is_repeatable(spark):
 
 
 def test_capped_input_is_the_smallest_keys(spark):
-    flights = read_table(spark, tables_dir(FOLDER), "flight_records")
-    capped = flights.orderBy("flight_id", "loaded_at").limit(1000)
-    top = capped.agg(F.max("flight_id")).first()[0]
-    assert flights.where(F.col("flight_id") < top).count() < 1000
+    capped = q.capped_input(spark, tables_dir(FOLDER), n=1000)
+    want = read_table(spark, tables_dir(FOLDER), "flight_records").orderBy("flight_id", "loaded_at").limit(1000)
+    ok, why = same_rows(capped.collect(), want.collect())
+    assert ok, why
+
+
+def test_unusual_text_survives_reports_and_raw_csv(spark, tmp_path):
+    # Carrier codes are made up for the test.
+    codes = ["\\N", "", None, 'a"b', 'a\\"', "line\nbreak", "two\r\nlines", " x ", ",", "\\"]
+    first = read_table(spark, tables_dir(FOLDER), "flight_records").first().asDict()
+    rows = [tuple((first | {"op_unique_carrier": code, "dep_delay": 20.0 + i, "origin": code}).values()) for i, code in enumerate(codes)]
+    flights = spark.createDataFrame(rows, FLIGHT_RECORDS)
+    written = {row.report: row for row in reporting.write_analysis_reports(flights, f"{tmp_path}/reports").collect()}
+    assert written["top_carriers"].n_rows == len(codes)
+    back = reporting.report_readback(spark, written["top_carriers"].path, reporting.REPORT_SCHEMAS["top_carriers"])
+    assert [row.op_unique_carrier for row in back.orderBy("position").collect()] == codes[::-1]
+    text = flights.select(*[F.col(c).cast("string").alias(c) for c in flights.columns])
+    text.write.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(f"{tmp_path}/raw")
+    ok, why = same_rows(read_flights_csv(spark, f"{tmp_path}/raw", null_value=new_null_marker(), multi_line=True).collect(), flights.collect())
+    assert ok, why
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -25,7 +25,7 @@ from tarmac.streaming.sinks import (
     write_changelog,
 )
 from tests.compare import same_rows
-from tests.conftest import tables_dir
+from tests.conftest import duck_for, tables_dir
 
 FOLDER = "odd"
 PARTS = 4
@@ -189,3 +189,28 @@ def test_replayed_changelog_batch_changes_nothing(spark):
     assert {r.k: r.n for r in snap.collect()} == got
     with pytest.raises(ValueError):
         snapshot_changelog(spark, sink, b0.schema, ["k"], sink)
+
+
+@pytest.mark.parametrize("ahead", ["flight_records", "delay_revisions"])
+def test_first_corrections_whichever_stream_is_ahead(spark, ahead):
+    reports, changes = Feed("flight_records", "loaded_at"), Feed("delay_revisions", "revised_at")
+    feeds = {"flight_records": reports, "delay_revisions": changes}
+
+    def run():
+        flights, revs = (stream_table(spark, feed.landing, name, max_files_per_trigger=1) for name, feed in feeds.items())
+        run_available(jobs.correction_matches(flights, revs, reports.sink, reports.checkpoint))
+
+    first = feeds.pop(ahead)
+    deliver(first.files[:3], first.landing)
+    (other,) = feeds.values()
+    deliver(other.files[:1], other.landing)
+    feeds = {"flight_records": reports, "delay_revisions": changes}
+    run()
+    deliver(first.files[3:], first.landing)
+    run()
+    deliver(other.files[1:], other.landing)
+    run()
+    run()
+    con = duck_for(tables_dir(FOLDER))
+    ok, why = same_rows(jobs.read_first_corrections(spark, reports.sink).collect(), con.sql(jobs.CORRECTION_LATENCY_SQL).fetchall())
+    assert ok, why

@@ -7,14 +7,16 @@ import re
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarmac.llm.words import LOWER, NOT_ALPHANUMERIC
+from tarmac.llm.words import LOWER, NOT_ALPHANUMERIC, stretch
 from tarmac.workspace import cut_lineage
 
-# Labelled texts that the letter statistics are fitted on, per language.
+# Labelled texts that the letter statistics are fitted on, per language, and the
+# characters that one may add.
 SAMPLE_TEXTS = 500
+SAMPLE_CHARS = 20_000
 CODES = 1 << 16
 # Neighbouring letters depend on each other, so text counts for less than the
 # product of their likelihoods; the limit keeps one source from deciding all.
@@ -48,20 +50,20 @@ def _trigrams(text: str) -> np.ndarray:
 def fit_letters(texts: DataFrame, sample: int = SAMPLE_TEXTS, text_col: str = "text", lang_col: str = "lang") -> tuple[list[str], np.ndarray]:
     """Languages and the log likelihood of each letter triple in them.
 
-    Fitted on ``sample`` different whole texts of each language, chosen by hash,
-    of at most 20,000 bytes each.
+    Fitted on ``sample`` different texts of each language, chosen by hash, and
+    on at most ``SAMPLE_CHARS`` characters of each.
     """
-    rows = texts.where(F.col(lang_col).isNotNull() & (F.octet_length(text_col) <= 20_000)).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    langs = sorted(r.lang for r in rows.select("lang").distinct().collect())
-    tables = []
-    for lang in langs:
-        own = rows.where(F.col("lang") == lang).withColumn("key", F.xxhash64("text"))
-        # Keys are ranked first, so that only the sample's texts leave the tasks.
-        last = own.select("key").distinct().orderBy("key").limit(sample).agg(F.max("key")).first()[0]
-        own = own.where(F.col("key") <= last).groupBy("key").agg(F.min("text").alias("text")).select("text").collect() if last is not None else []
-        counts = np.bincount(np.concatenate([np.empty(0, np.int64), *(_trigrams(r.text) for r in own)]).astype(np.int64), minlength=CODES) + 0.1
-        tables.append(np.log(counts / counts.sum()))
-    return langs, np.array(tables, np.float64).reshape(-1, CODES).T.copy()
+    rows = texts.where(F.col(lang_col).isNotNull()).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("key"))
+    # Keys are ranked first, for all languages at once, so that only the sample's texts leave the tasks.
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
+    keys = rows.select("lang", "key").distinct().withColumn("place", place).where(F.col("place") <= sample).select("lang", "key")
+    picked = rows.join(F.broadcast(keys), ["lang", "key"]).groupBy("lang", "key").agg(F.min(stretch("text", SAMPLE_CHARS)).alias("text"))
+    counts: dict[str, np.ndarray] = {}
+    for row in picked.select("lang", "text").toLocalIterator():
+        own = counts.setdefault(row.lang, np.full(CODES, 0.1))
+        own += np.bincount(_trigrams(row.text or "").astype(np.int64), minlength=CODES)
+    langs = sorted(counts)
+    return langs, np.array([np.log(counts[lang] / counts[lang].sum()) for lang in langs], np.float64).reshape(-1, CODES).T.copy()
 
 
 def page_languages(pages: DataFrame, langs: list[str], letters: np.ndarray, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -78,12 +80,10 @@ def page_languages(pages: DataFrame, langs: list[str], letters: np.ndarray, id_c
     Returns ``page_id``, ``lang``, ``probability``, ``text_lang`` (by letters
     alone), ``declared`` and ``host``.  Pages without text or address are
     judged by the rest.  Repeated rows are each judged; other columns are
-    ignored.
+    ignored.  Without languages to tell apart, ``lang`` and ``text_lang`` are
+    NULL and the probability is 0.
     """
     n = len(langs)
-    if not n:
-        raise ValueError("no labelled languages to tell apart")
-
     def read(batches):
         for batch in batches:
             evidence = []
@@ -95,6 +95,9 @@ def page_languages(pages: DataFrame, langs: list[str], letters: np.ndarray, id_c
 
     declared = F.nullif(F.lower(F.regexp_extract(html_col, DECLARED, 1)), F.lit(""))
     host = F.nullif(F.lower(F.regexp_extract(url_col, HOST, 1)), F.lit(""))
+    if not n:
+        unknown = F.lit(None).cast("string")
+        return pages.select(F.col(id_col).cast("long").alias("page_id"), unknown.alias("lang"), F.lit(0.0).alias("probability"), unknown.alias("text_lang"), declared.alias("declared"), host.alias("host"))
     scored = pages.select(F.col(id_col).cast("long").alias("page_id"), html_col, declared.alias("declared"), host.alias("host"))
     scored = scored.mapInArrow(read, "page_id long, text array<double>, declared string, host string")
     total = F.aggregate("text", F.lit(0.0), lambda s, x: s + F.exp(x))

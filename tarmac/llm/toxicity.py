@@ -13,12 +13,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.words import LOWER, NOT_ALPHANUMERIC, chunks, find_words, mix
+from tarmac.llm.words import LOWER, NOT_ALPHANUMERIC, chunks, find_words, mix, stretch
 
-# Labelled texts used for training, per label, and the bytes they may have:
-# the driver learns from these, whatever the size of the corpus.
+# Labelled texts used for training, per label, and the characters that each may
+# add: the driver learns from these, whatever the size of the corpus.
 SAMPLE_TEXTS = 2500
-SAMPLE_BYTES = 20_000
+SAMPLE_CHARS = 20_000
 WINDOW_WORDS = 64
 STEP_WORDS = 48
 UNITS = 8
@@ -246,17 +246,18 @@ def held_out(id_column: str) -> Column:
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_TEXTS, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel | None:
     """Learn from at most ``sample`` labelled texts of each label, chosen by hash
-    among those that aren't held out and have at most ``SAMPLE_BYTES`` bytes.
+    among those that aren't held out, and from at most ``SAMPLE_CHARS``
+    characters in a row of each.
 
     Returns None if a label has no text.
     """
     marks = labels.select(F.col(id_col).alias("marked_id"), F.col(label_col).alias("mark")).where(F.col("mark").isin(0, 1) & ~held_out("marked_id"))
     # Ids are picked first, so that only the sample's texts are moved.
-    sizes = docs.select(F.col(id_col).alias("sized_id")).where(F.octet_length(text_col) <= SAMPLE_BYTES)
-    marks = marks.join(sizes, F.col("marked_id") == F.col("sized_id"), "left_semi")
+    present = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("present_id"))
+    marks = marks.join(present, F.col("marked_id") == F.col("present_id"), "left_semi")
     order = [F.xxhash64("marked_id"), "marked_id"]
     picked = marks.where("mark = 1").orderBy(*order).limit(sample).union(marks.where("mark = 0").orderBy(*order).limit(sample))
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(picked), F.col("id") == F.col("marked_id")).select("id", "text", "mark").collect()
+    rows = docs.select(F.col(id_col).alias("id"), stretch(text_col, SAMPLE_CHARS).alias("text")).join(F.broadcast(picked), F.col("id") == F.col("marked_id")).select("id", "text", "mark").collect()
     rows.sort(key=lambda row: (row.id, row.mark))
     if len({row.mark for row in rows}) < 2:
         return None

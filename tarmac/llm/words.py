@@ -14,6 +14,8 @@ from typing import NamedTuple
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Bytes that separate words: ASCII white space, or all ASCII but letters and digits.
 WHITE_SPACE = np.zeros(256, bool)
@@ -167,5 +169,11 @@ def covered(n: int, spans: Iterable[tuple[int, int]]) -> np.ndarray:
     return np.cumsum(depth)[:n] > 0
 
 
+def stretch(text_col: str, most: int) -> Column:
+    """A text or, of a longer one, ``most`` characters from a place that its hash chooses."""
+    spare = F.greatest(F.length(text_col) - most, F.lit(0))
+    return F.substring(text_col, F.pmod(F.xxhash64(text_col), spare + 1).cast("int") + 1, most)
+
+
 def binary(array: np.ndarray) -> bytes:
     return np.ascontiguousarray(array).tobytes()

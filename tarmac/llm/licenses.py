@@ -9,33 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.llm.license_texts import NOTICES, PHRASES
 from tarmac.llm.words import ALPHANUMERIC_BYTES
 
-# Phrases that name a licence by themselves, and their labels.
-PHRASES = {
-    "mit license": "mit",
-    "apache license": "apache",
-    "general public license": "gpl",
-}
-
-# Openings of widely used licence notices, with their labels.
-NOTICES = [
-    ("mit", "Released under the MIT License"),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("apache", "Licensed under the Apache License, Version 2.0"),
-    ("apache", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
-    ("gpl", "licensed under the GNU General Public License, version 3"),
-    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
-    ("lgpl", "redistribute it and/or modify it under the terms of the GNU Lesser General Public License"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
-    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("cc-by", "Licensed under CC BY 4.0"),
-    ("cc-by", "licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-]
-
 # Words that a match must have to count, that may lie between two matches of
 # one notice, and the share of a notice that has to be found.
 MIN_MATCH = 4
@@ -61,26 +37,37 @@ class Match(NamedTuple):
     end_there: int
 
 
+class Chain(NamedTuple):
+    """Words from ``start`` to ``end`` that hold ``words`` of a notice's, up to its
+    word ``end_there``."""
+
+    words: int
+    start: int
+    end: int
+    end_there: int
+
+
 class SuffixAutomaton:
     """All word sequences inside a list of texts, as one automaton.
 
-    A state stands for sequences that end at the same places; ``places``
-    names, for each state, the texts that hold them and where they first end.
+    A state stands for sequences that end at the same places; ``places`` has,
+    for each state with sequences of ``MIN_MATCH`` words or more, the texts that
+    hold them and where they end.
     """
 
     def __init__(self, texts: list[str]):
         self.next: list[dict] = [{}]
-        self.parent, self.size, self.places = [-1], [0], [{}]
+        self.parent, self.size, self.places = [-1], [0], [set()]
         for number, text in enumerate(texts):
             state = 0
             for position, word in enumerate(text):
                 state = self._extend(state, word)
                 at = state
-                while at > 0 and number not in self.places[at]:
-                    self.places[at][number] = position + 1
+                while self.size[at] >= MIN_MATCH:
+                    self.places[at].add((number, position + 1))
                     at = self.parent[at]
 
-    def _new(self, size: int, parent: int, follow: dict, places: dict) -> int:
+    def _new(self, size: int, parent: int, follow: dict, places: set) -> int:
         self.next.append(follow)
         self.parent.append(parent)
         self.size.append(size)
@@ -91,7 +78,7 @@ class SuffixAutomaton:
         """State of the text so far with ``word`` added."""
         if word in self.next[last]:
             return self._exactly(last, word)
-        new = self._new(self.size[last] + 1, 0, {}, {})
+        new = self._new(self.size[last] + 1, 0, {}, set())
         while last >= 0 and word not in self.next[last]:
             self.next[last][word] = new
             last = self.parent[last]
@@ -104,7 +91,7 @@ class SuffixAutomaton:
         to = self.next[state][word]
         if self.size[to] == self.size[state] + 1:
             return to
-        part = self._new(self.size[state] + 1, self.parent[to], dict(self.next[to]), dict(self.places[to]))
+        part = self._new(self.size[state] + 1, self.parent[to], dict(self.next[to]), set(self.places[to]))
         self.parent[to] = part
         while state >= 0 and self.next[state].get(word) == to:
             self.next[state][word] = part
@@ -130,27 +117,38 @@ class SuffixAutomaton:
             yield from self._found(state, size, offset + len(text))
 
     def _found(self, state: int, size: int, end: int):
-        for notice, end_there in self.places[state].items():
+        for notice, end_there in self.places[state]:
             yield Match(notice, end - size, size, end_there)
 
 
 def chain(matches: list[Match], sizes: list[int]) -> list[tuple[int, int, int, float]]:
     """Join matches that follow each other in one notice as in the text.
 
-    Returns (notice, start, end, covered share) of chains that cover enough.
+    Every match extends the best of the chains before it that end at most
+    ``MAX_GAP`` words earlier, or begins one, so a chance match can't keep a
+    notice from being found.  Returns (notice, start, end, covered share) of
+    the chains that cover enough, best first and without overlaps, neither of
+    one notice nor inside what covers more words of another.
     """
-    chains: dict[int, list] = {}
-    done = []
-    for match in sorted(matches, key=lambda m: m.start):
-        notice, start, size, end_there = match
-        last = chains.get(notice)
-        if last and start - last[1] <= MAX_GAP and end_there > last[2]:
-            last[3] += min(size, end_there - last[2])
-            last[1:3] = [start + size, end_there]
-        else:
-            chains[notice] = last = [start, start + size, end_there, size]
-            done.append((notice, last))
-    return [(notice, start, end, min(1.0, words / sizes[notice])) for notice, (start, end, _, words) in done if words >= MIN_COVERED * sizes[notice]]
+    open_chains: dict[int, list[Chain]] = {}
+    done: list[tuple[int, Chain]] = []
+    for notice, start, size, end_there in sorted(set(matches), key=lambda m: (m.start, m.end_there)):
+        near = [own for own in open_chains.get(notice, []) if start - own.end <= MAX_GAP]
+        best = Chain(size, start, start + size, end_there)
+        for own in near:
+            if own.end < start + size and own.end_there < end_there:
+                new = size - max(0, own.end - start, own.end_there - (end_there - size))
+                if new > 0 and own.words + new > best.words:
+                    best = Chain(own.words + new, own.start, start + size, end_there)
+        # Of chains that stand at one place of the notice only the best can matter.
+        open_chains[notice] = [own for own in near if own.end_there != end_there or own.words > best.words] + [best]
+        if best.words >= MIN_COVERED * sizes[notice]:
+            done.append((notice, best))
+    found: list[tuple[int, int, int, float]] = []
+    for notice, own in sorted(done, key=lambda item: (-item[1].words, item[1].start, item[0])):
+        if all(own.end <= start or own.start >= end for _, start, end, _ in found):
+            found.append((notice, own.start, own.end, min(1.0, own.words / sizes[notice])))
+    return sorted(found, key=lambda item: item[1])
 
 
 def license_notices(docs: DataFrame, phrases: dict[str, str] | None = None, notices: list[tuple[str, str]] | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.graph import connected_components
@@ -16,8 +17,12 @@ MIN_COSINE = 0.9
 # Chance that a pair just at the threshold shares a bucket in some table.
 RECALL = 0.9995
 # Vectors that share a bucket by chance, and that one task compares at once.
-BUCKET_ROWS = 128
+BUCKET_ROWS = 1024
 BLOCK_ROWS = 4096
+# Further hyperplanes, whose sides make a short sketch of a vector.
+SKETCH_BITS = 128
+# Vectors that are hashed at a time.
+HASH_ROWS = 1024
 SEED = 11
 
 
@@ -35,6 +40,19 @@ def _signatures(vectors: np.ndarray, bits: int, tables: int) -> np.ndarray:
     return (sides @ (1 << np.arange(bits))).astype(np.uint32)
 
 
+def _sketches(vectors: np.ndarray) -> np.ndarray:
+    """The sides of ``SKETCH_BITS`` further hyperplanes, as two numbers each."""
+    planes = np.random.default_rng([SEED, vectors.shape[1], SKETCH_BITS]).standard_normal((vectors.shape[1], SKETCH_BITS))
+    return np.packbits(vectors @ planes > 0, axis=1).view(np.int64)
+
+
+def _most_differing(min_cosine: float) -> float:
+    """Sides that the sketches of linked vectors may differ in, six standard
+    deviations above the mean."""
+    share = math.acos(min_cosine) / math.pi
+    return SKETCH_BITS * share + 6 * math.sqrt(SKETCH_BITS * share * (1 - share))
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -52,15 +70,68 @@ def _roots(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
         root = least
 
 
+def _matrices(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Vectors of equal length as matrices of at most ``HASH_ROWS`` rows, with
+    their places in the column."""
+    lengths = np.array(column.value_lengths())
+    flat = column.flatten().to_numpy(zero_copy_only=False)
+    starts = np.cumsum(lengths) - lengths
+    for length in np.unique(lengths):
+        own = np.flatnonzero(lengths == length)
+        for some in range(0, len(own), HASH_ROWS):
+            at = own[some : some + HASH_ROWS]
+            yield at, flat[starts[at][:, None] + np.arange(length)]
+
+
+def _buckets(length: int, signs: np.ndarray) -> np.ndarray:
+    """Numbers of the buckets, which vectors of other lengths don't share."""
+    return (np.int64(length) << 44) + (np.arange(signs.shape[1]) << 32) + signs
+
+
+def _tiles(placed: DataFrame) -> GroupedData:
+    """Rows grouped by bucket; of buckets too large for one comparison, by pairs
+    of blocks."""
+    full = placed.groupBy("bucket").count().where(F.col("count") > BLOCK_ROWS)
+    full = full.select("bucket", F.ceil(F.col("count") / BLOCK_ROWS).alias("blocks"))
+    blocks = F.coalesce("blocks", F.lit(1))
+    own = F.pmod(F.xxhash64("first_id"), blocks)
+    tiles = placed.join(full, "bucket", "left").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    tiles = tiles.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
+    return tiles.drop("blocks", "other").groupBy("bucket", "low", "high")
+
+
+def _alike(tile: pa.Table, most: float) -> pa.Table:
+    """The rows of a tile with a sketch that differs little from another one's."""
+    n, between = len(tile), tile["low"][0].as_py() != tile["high"][0].as_py()
+    a, b = (tile[name].to_numpy().view(np.uint64) for name in ("sketch_a", "sketch_b"))
+    own = tile["own"].to_numpy()
+    found = np.zeros(n, bool)
+    for start in range(0, n, 256):
+        rows = slice(start, start + 256)
+        near = np.bitwise_count(a[rows, None] ^ a) + np.bitwise_count(b[rows, None] ^ b) <= most
+        if between:
+            near &= own[rows, None] != own
+        else:
+            near[np.arange(len(near)), start + np.arange(len(near))] = False
+        found[rows] = near.any(axis=1)
+    return tile.select(["bucket", "first_id"]).filter(pa.array(found))
+
+
 def similar_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """Link vectors whose cosine is ``min_cosine`` or more; one row per input row.
 
     Equal vectors are compared once, with their number as weight.  The others
     meet in the buckets of several hash tables, whose number follows from the
     table size so that a link at the threshold is missed with a chance of
-    1 - ``RECALL``, and a closer one far less.  Every pair that meets is
-    verified in double precision and counted in the first table where it
-    meets.  Buckets beyond ``BLOCK_ROWS`` are compared block by block.
+    1 - ``RECALL``, and a closer one far less.
+
+    1. Only ids and short sketches travel to the buckets.  Vectors whose
+       sketch is like no other one there are done with.
+    2. The rest, near duplicates and few others, are sent to the buckets where
+       they have company.  Every pair that meets is verified in double
+       precision and counted in the first table where it meets.
+
+    Buckets beyond ``BLOCK_ROWS`` are compared block by block.
 
     Returns ``vec_id``, ``n_links`` (other rows linked directly) and
     ``component_id`` (the smallest id that links reach).  Vectors that are
@@ -77,36 +148,42 @@ def similar_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, id_col:
 
     def place(batches):
         for batch in batches:
-            lengths = np.array(batch.column("vector").value_lengths())
-            flat = batch.column("vector").flatten().to_numpy(zero_copy_only=False)
-            starts = np.cumsum(lengths) - lengths
-            for length in np.unique(lengths):
-                at = np.flatnonzero(lengths == length)
-                matrix = flat[starts[at][:, None] + np.arange(length)]
+            for at, matrix in _matrices(batch.column("vector")):
+                unit = _unit(matrix.astype(np.float64))
+                ids, sketches = batch.column("first_id").take(pa.array(at)), _sketches(unit)
+                for table, buckets in enumerate(_buckets(matrix.shape[1], _signatures(unit, bits, tables)).T):
+                    yield pa.record_batch([pa.array(buckets), ids, pa.array(sketches[:, 0]), pa.array(sketches[:, 1])], names=["bucket", "first_id", "sketch_a", "sketch_b"])
+
+    def send(batches):
+        for batch in batches:
+            for at, matrix in _matrices(batch.column("vector")):
                 signs = _signatures(_unit(matrix.astype(np.float64)), bits, tables)
-                for table in range(tables):
+                buckets = _buckets(matrix.shape[1], signs)
+                wanted = [np.isin(own, batch.column("buckets")[i].values.to_numpy()) for own, i in zip(buckets, at.tolist(), strict=True)]
+                row, table = np.nonzero(np.array(wanted))
+                for some in range(0, len(row), HASH_ROWS):
+                    own, to = row[some : some + HASH_ROWS], table[some : some + HASH_ROWS]
+                    taken = pa.array(at[own])
                     yield pa.record_batch({
-                        "bucket": pa.array((np.int64(length) << 44) + (np.int64(table) << 32) + signs[:, table]),
-                        "first_id": batch.column("first_id").take(pa.array(at)), "copies": batch.column("copies").take(pa.array(at)),
-                        "vector": pa.array([row.tobytes() for row in matrix], pa.binary()), "signs": pa.array([row.tobytes() for row in signs], pa.binary()),
+                        "bucket": pa.array(buckets[own, to]), "first_id": batch.column("first_id").take(taken), "copies": batch.column("copies").take(taken),
+                        "vector": pa.array([matrix[i].tobytes() for i in own], pa.binary()), "signs": pa.array([signs[i].tobytes() for i in own], pa.binary()),
                     })
 
     kind = np.float32 if dict(vectors.dtypes)[vector_col] == "array<float>" else np.float64
     if kind == np.float64:
         distinct = distinct.withColumn("vector", F.col("vector").cast("array<double>"))
-    placed = distinct.mapInArrow(place, "bucket long, first_id long, copies long, vector binary, signs binary")
-    # Only buckets too large for one comparison are split, so that their blocks meet in pairs.
-    full = placed.groupBy("bucket").count().where(F.col("count") > BLOCK_ROWS)
-    full = full.select("bucket", F.ceil(F.col("count") / BLOCK_ROWS).alias("blocks"))
-    blocks = F.coalesce("blocks", F.lit(1))
-    own = F.pmod(F.xxhash64("first_id"), blocks)
-    tiles = placed.join(full, "bucket", "left").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-    tiles = tiles.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
+    most = _most_differing(min_cosine)
+
+    def alike(tile: pa.Table) -> pa.Table:
+        return _alike(tile, most)
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compare(tile, kind, min_cosine)
 
-    found = cut_lineage(tiles.drop("blocks", "other").groupBy("bucket", "low", "high").applyInArrow(compare, "first_id long, links long, root long"))
+    sketched = distinct.mapInArrow(place, "bucket long, first_id long, sketch_a long, sketch_b long")
+    company = _tiles(sketched).applyInArrow(alike, "bucket long, first_id long").groupBy("first_id").agg(F.collect_set("bucket").alias("buckets"))
+    placed = distinct.join(company, "first_id").mapInArrow(send, "bucket long, first_id long, copies long, vector binary, signs binary")
+    found = cut_lineage(_tiles(cut_lineage(placed)).applyInArrow(compare, "first_id long, links long, root long"))
     links = found.groupBy("first_id").agg(F.sum("links").alias("links"))
     components = connected_components(found.select(F.col("first_id").alias("a"), F.col("root").alias("b")))
     summary = distinct.join(links, "first_id", "left").join(components, F.col("first_id") == F.col("node"), "left")

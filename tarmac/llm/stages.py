@@ -52,7 +52,8 @@ def take_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame
     copies = mixing.mix_sources(docs).where("copies > 0").withColumnsRenamed({"doc_id": "key_id", "source": "key_source"})
     copies = small_side(cut_lineage(copies.groupBy(*keys).agg(F.max("copies").alias("copies"))))
     mixed = docs.join(copies, _same_text(docs, copies) & docs["source"].cast("string").eqNullSafe(copies["key_source"]))
-    return mixed.select(*[docs[name] for name in docs.columns], F.explode(F.sequence(F.lit(1).cast("long"), copies["copies"])).alias("copy")).drop("copy")
+    row = F.struct(*[docs[name].alias(name) for name in docs.columns])
+    return mixed.select(F.inline(F.array_repeat(row, copies["copies"].cast("int"))))
 
 
 def shard(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

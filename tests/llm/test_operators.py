@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 from tarmac.llm import decontamination, embeddings, jaccard, language, licenses, mixing, repeats, sharding, stages, tokens, toxicity
 from tarmac.llm.graph import connected_components
@@ -112,13 +113,13 @@ def test_rows_without_an_id_and_with_a_shared_one_link_like_others(spark):
     assert sorted(map(str, map(tuple, found))) == sorted(map(str, expected))
 
 
-def test_benchmark_windows_are_located(spark, docs, texts, nothing):
-    items = [(1, " ".join(texts[12].split()[10:25])), (2, "Two, WORDS!"), (3, None), (4, "--"), (5, texts[12])]
+def test_benchmark_windows_are_located(spark, docs, texts, nothing, monkeypatch):
+    items = [(None, " ".join(texts[13].split()[:12])), (1, " ".join(texts[12].split()[10:25])), (2, "Two, WORDS!"), (3, None), (4, "--"), (5, texts[12])]
     windows: dict = {}
     for item, text in items:
         own = alphanumeric(text)
         for i in range(max(1, len(own) - 9) if own else 0):
-            windows.setdefault(tuple(own[i : i + 10]), set()).add(str(item))
+            windows.setdefault(tuple(own[i : i + 10]), set()).update({str(item)} - {"None"})
     items = spark.createDataFrame(items, "item_id long, text string")
     found = by_id(decontamination.benchmark_leaks(docs, items))
     for i, text in enumerate(texts):
@@ -132,6 +133,11 @@ def test_benchmark_windows_are_located(spark, docs, texts, nothing):
         assert (row.n_words, row.n_hit, row.item_ids) == (len(own), len(hit), sorted(names))
         inside = " ".join((text or "").encode()[s.start_byte : s.end_byte].decode() for s in row.spans)
         assert alphanumeric(inside) == [own[at] for at in sorted(hit)]
+    whole = decontamination.without_leaks(docs, items).collect()
+    assert {row.doc_id for row in whole} == {i for i, row in found.items() if not row.n_hit}
+    monkeypatch.setattr(decontamination, "ITEM_BLOCK_BYTES", 200)  # the same in several blocks
+    assert by_id(decontamination.benchmark_leaks(docs, items)) == found
+    assert sorted(decontamination.without_leaks(docs, items).collect(), key=str) == sorted(whole, key=str)
     assert decontamination.benchmark_leaks(nothing, items).count() == 0
     assert decontamination.benchmark_leaks(docs, items.limit(0)).where("n_hit > 0").count() == 0
 
@@ -160,6 +166,21 @@ def test_license_phrases_and_notices(spark, nothing):
     assert licenses.license_notices(nothing).count() == 0
 
 
+def test_every_notice_is_found_after_any_text(spark):
+    draw, rows = random.Random(12), []
+    pieces = [text.split() for _, text in licenses.NOTICES]
+    for number, (label, text) in enumerate(licenses.NOTICES):
+        own = draw.choice(pieces)
+        at = draw.randrange(len(own))
+        rows.append((number, " ".join([*own[at : at + 6], "x", text, "y", *own[:5]]), label))
+    # Wording of another licence that shares a sentence with known notices.
+    rows.append((900, """subject to the terms of the Example Licence (the "License"). You may not use this file except in compliance with
+        the License. You may obtain a copy of the License at example.org""", None))
+    found = by_id(licenses.license_notices(spark.createDataFrame(rows, "doc_id long, text string, label string")))
+    assert all(label in {n.label for n in found[i].notices if n.covered == 1} for i, _, label in rows[:-1])
+    assert not found[900].notices
+
+
 def test_suffix_automaton_gives_longest_matches(monkeypatch):
     monkeypatch.setattr(licenses, "MIN_MATCH", 2)
     draw = random.Random(2)
@@ -242,6 +263,26 @@ def test_similar_vectors_match_all_pairs(spark):
     assert embeddings.similar_vectors(spark.createDataFrame([], schema)).count() == 0
 
 
+@pytest.mark.parametrize("block", [30, 4096])
+def test_close_vectors_are_found_among_many(spark, monkeypatch, block):
+    monkeypatch.setattr(embeddings, "BLOCK_ROWS", block)
+    monkeypatch.setattr(embeddings, "BUCKET_ROWS", 64)
+    draw = np.random.default_rng(8)
+    first = draw.standard_normal((1500, 32))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    side = draw.standard_normal((1500, 32))
+    side -= (side * first).sum(axis=1, keepdims=True) * first
+    side /= np.linalg.norm(side, axis=1, keepdims=True)
+    cosine = draw.uniform(0.88, 0.93, (1500, 1))
+    second = cosine * first + np.sqrt(1 - cosine**2) * side
+    rows = [(i, v.tolist()) for i, v in enumerate(first)] + [(2000 + i, v.tolist()) for i, v in enumerate(second)]
+    found = by_id(embeddings.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")), "vec_id")
+    linked = cosine[:, 0] >= 0.9
+    right = sum(found[2000 + i].component_id == i for i in np.flatnonzero(linked))
+    assert right >= 0.998 * linked.sum()
+    assert all(found[2000 + i].n_links == 0 for i in np.flatnonzero(~linked))
+
+
 def test_pages_follow_text_then_other_evidence(spark):
     draw = random.Random(6)
     letters = {"en": "abcdefgh", "de": "rstuvwxyz"}
@@ -257,6 +298,17 @@ def test_pages_follow_text_then_other_evidence(spark):
     assert found[100].lang == "de" and found[102].lang == "de" and 0 < found[101].probability <= 1
 
 
+def test_languages_are_learned_from_long_texts_only(spark):
+    draw = random.Random(6)
+    docs = [(" ".join("".join(draw.choices(letters, k=5)) for _ in range(6000)), lang) for lang, letters in (("en", "abcdefgh"), ("de", "rstuvwxyz"))]
+    langs, letters = language.fit_letters(spark.createDataFrame(docs, "text string, lang string"))
+    pages = spark.createDataFrame([(1, None, "<p>rstuv wxyzr"), (2, None, "<p>abcde fghab")], "page_id long, url string, html string")
+    assert langs == ["de", "en"]
+    assert [row.lang for row in language.page_languages(pages, langs, letters).orderBy("page_id").collect()] == ["de", "en"]
+    untold = language.page_languages(pages, *language.fit_letters(spark.createDataFrame([], "text string, lang string"))).collect()
+    assert [(row.lang, row.probability) for row in untold] == [(None, 0.0)] * 2
+
+
 def test_long_foreign_page_on_a_large_host_keeps_its_language(spark):
     draw = random.Random(7)
     en, de = (" ".join("".join(draw.choices(letters, k=5)) for _ in range(60)) for letters in ("abcdefgh", "rstuvwxyz"))
@@ -296,6 +348,8 @@ def test_toxicity_is_learned_and_gradients_are_exact(spark, nothing):
     assert len(held) > 80 and right / len(held) > 0.97
     assert all(row.score < 0.5 for row in found if row.doc_id >= 1000)
     assert toxicity.train_toxicity(docs, labels.where("toxic = 0")) is None
+    repeated = docs.withColumn("text", F.expr("repeat(concat(text, ' '), 25000 div greatest(length(text), 1) + 1)"))
+    assert toxicity.train_toxicity(repeated, labels) is not None
     assert toxicity.toxicity_scores(nothing, model).count() == 0
 
 
@@ -322,11 +376,12 @@ def test_stages_judge_rows_without_an_id_and_with_a_repeated_one(spark, tmp_path
     spark.createDataFrame([(1, 0)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     monkeypatch.setattr(toxicity, "train_toxicity", lambda docs, labels: Insults())
     rows = [(None, "grobnix " + prose("t")), (None, prose("q")), (5, prose("a")), (5, prose("a")), (5, prose("a")), (5, prose("b")), (None, prose("b") + " end"), (None, prose("c")), (None, prose("c") + " end"), (5, "grobnix")]
-    docs = spark.createDataFrame([(i, text, "web") for i, text in rows], "doc_id long, text string, source string")
+    docs = spark.createDataFrame([(i, text, "web", 7) for i, text in rows], "doc_id long, text string, source string, copy int")
     docs = stages.drop_toxic(spark, docs, str(tmp_path))
     assert ids_and_starts(docs) == {(None, "q0"): 1, (5, "a0"): 3, (5, "b0"): 1, (None, "b0"): 1, (None, "c0"): 2}
     clean = stages.drop_benchmark_leaks(spark, docs, str(tmp_path))
     assert ids_and_starts(clean) == {(5, "a0"): 3, (5, "b0"): 1, (None, "b0"): 1, (None, "c0"): 2}
-    assert ids_and_starts(stages.take_mix(spark, clean, str(tmp_path))) == ids_and_starts(clean)
+    mixed = stages.take_mix(spark, clean, str(tmp_path))
+    assert mixed.schema.names == docs.schema.names and ids_and_starts(mixed) == ids_and_starts(clean)
     kept = stages.drop_near_duplicates(spark, clean, str(tmp_path))
     assert ids_and_starts(kept) == {(5, "a0"): 1, (5, "b0"): 1, (None, "c0"): 1}

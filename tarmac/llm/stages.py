@@ -51,9 +51,10 @@ def take_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame
     keys = ["key_id", "key_source", "text_key"]
     copies = mixing.mix_sources(docs).where("copies > 0").withColumnsRenamed({"doc_id": "key_id", "source": "key_source"})
     copies = small_side(cut_lineage(copies.groupBy(*keys).agg(F.max("copies").alias("copies"))))
-    mixed = docs.join(copies, _same_text(docs, copies) & docs["source"].cast("string").eqNullSafe(copies["key_source"]))
-    row = F.struct(*[docs[name].alias(name) for name in docs.columns])
-    return mixed.select(F.inline(F.array_repeat(row, copies["copies"].cast("int"))))
+    rows = docs.select(F.struct(*[F.col(name) for name in docs.columns]).alias("row"))
+    same = F.col("row.doc_id").cast("long").eqNullSafe(F.col("key_id")) & (F.xxhash64("row.text") == F.col("text_key"))
+    mixed = rows.join(copies, same & F.col("row.source").cast("string").eqNullSafe(F.col("key_source")))
+    return mixed.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
 
 
 def shard(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -35,11 +35,12 @@ class Evidence:
 
     def __init__(self, documents: list[np.ndarray], toxic: np.ndarray):
         """``documents`` has the distinct codes of each training text."""
-        codes = np.concatenate([np.empty(0, np.uint64), *documents])
-        codes, column = np.unique(codes, return_inverse=True)
-        label = np.repeat(toxic, [len(d) for d in documents])
-        with_label = np.bincount(column[label], minlength=len(codes))
-        without = np.bincount(column[~label], minlength=len(codes))
+        # One label at a time, which takes less memory than all texts together.
+        counts = [np.unique(np.concatenate([np.empty(0, np.uint64), *(documents[i] for i in np.flatnonzero(own))]), return_counts=True) for own in (toxic, ~toxic)]
+        codes = np.union1d(counts[0][0], counts[1][0])
+        with_label, without = (np.zeros(len(codes), np.int64) for _ in counts)
+        for total, (seen, n) in zip((with_label, without), counts, strict=True):
+            total[np.searchsorted(codes, seen)] = n
         odds = np.log((with_label + 0.5) / (toxic.sum() + 1)) - np.log((without + 0.5) / ((~toxic).sum() + 1))
         odds *= (with_label + without) / (with_label + without + 4)  # little is known of rare features
         order = np.argsort(np.abs(odds))

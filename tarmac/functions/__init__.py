@@ -3,6 +3,8 @@
 from tarmac.functions.flights import (
     canonical_code,
     cause_minutes,
+    clock_minute,
+    clock_time,
     date_hour,
     date_month,
     decimal_number,
@@ -22,6 +24,8 @@ from tarmac.functions.flights import (
 __all__ = [
     "canonical_code",
     "cause_minutes",
+    "clock_minute",
+    "clock_time",
     "date_hour",
     "date_month",
     "decimal_number",

@@ -30,6 +30,8 @@ SPLIT_CUTOFF = "cccd"
 
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 _DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_CLOCK_TEXT = r"\A([0-9]{1,4}(\.0)?|[0-9]{1,2}:[0-9]{2})\z"
+_CLOCK_TIME = r"\A([01][0-9]|2[0-3])[0-5][0-9]\z"
 
 
 def _col(c) -> Column:
@@ -54,6 +56,19 @@ def hhmm_hour(c) -> Column:
     return F.when(t.rlike(_INTEGER_TEXT), whole.try_cast("int"))
 
 
+def clock_time(c="crs_dep_time") -> Column:
+    """Raw time of day (``530``, ``530.0``, `` 530 ``, ``5:30``) as ``0530``, else NULL."""
+    text = trim_space(c)
+    clock = F.lpad(F.regexp_replace(text, r"\.0\z|:", ""), 4, "0")
+    return F.when(text.rlike(_CLOCK_TEXT) & clock.rlike(_CLOCK_TIME), clock)
+
+
+def clock_minute(c="crs_dep_time") -> Column:
+    """Minutes from midnight to a raw time of day, NULL if it isn't one."""
+    clock = clock_time(c)
+    return F.substring(clock, 1, 2).cast("int") * 60 + F.substring(clock, 3, 2).cast("int")
+
+
 def date_hour(c="fl_date") -> Column:
     """Hour of a date or timestamp column (0 for a plain date)."""
     return F.hour(_col(c))
@@ -175,6 +190,15 @@ def hour_sql(column: str) -> str:
     )
 
 
+def clock_minute_sql(column: str = "crs_dep_time") -> str:
+    t = f"trim({column}, {WHITE_SPACE_SQL})"
+    hhmm = (
+        f"CASE WHEN regexp_full_match({t}, '[0-9]{{1,4}}(\\.0)?') THEN CAST(split_part({t}, '.', 1) AS INTEGER) "
+        f"WHEN regexp_full_match({t}, '[0-9]{{1,2}}:[0-5][0-9]') THEN CAST(replace({t}, ':', '') AS INTEGER) END"
+    )
+    return f"CASE WHEN ({hhmm}) < 2400 AND ({hhmm}) % 100 < 60 THEN ({hhmm}) // 100 * 60 + ({hhmm}) % 100 END"
+
+
 def split_sql(column: str = "flight_id") -> str:
     return (
         f"CASE WHEN substr(md5('{SPLIT_SALT}' || CAST({column} AS VARCHAR)), 1, 4) < '{SPLIT_CUTOFF}' "

@@ -7,13 +7,10 @@ import string
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.functions import trim_space
+from tarmac.functions import clock_time, trim_space
 from tarmac.functions.flights import WHITE_SPACE_SQL
 from tarmac.operators.common import small_side
 
-_CLOCK_TEXT = r"\A([0-9]{1,4}(\.0)?|[0-9]{1,2}:[0-9]{2})\z"
-_CLOCK_TIME = r"\A([01][0-9]|2[0-3])[0-5][0-9]\z"
-
 
 def flight_code_repair(flights: DataFrame, airports: DataFrame, carriers: DataFrame) -> DataFrame:
     """Flight reports with known codes and clock times in one spelling.
@@ -34,10 +31,7 @@ def flight_code_repair(flights: DataFrame, airports: DataFrame, carriers: DataFr
         out = out.join(small_side(codes.withColumnRenamed("code", fixed)), cleaned == F.col(fixed), "left")
         changed = changed + (F.col(same).isNull() & F.col(fixed).isNotNull()).cast("int")
         out = out.withColumn(f"_new_{column}", F.coalesce(same, fixed, column))
-    text = trim_space("crs_dep_time")
-    clock = F.lpad(F.regexp_replace(text, r"\.0\z|:", ""), 4, "0")
-    time = F.when(text.rlike(_CLOCK_TEXT) & clock.rlike(_CLOCK_TIME), clock).otherwise(F.col("crs_dep_time"))
-    new = {"crs_dep_time": time} | {c: F.col(f"_new_{c}") for c in ("origin", "dest", "op_unique_carrier")}
+    new = {"crs_dep_time": F.coalesce(clock_time(), "crs_dep_time")} | {c: F.col(f"_new_{c}") for c in ("origin", "dest", "op_unique_carrier")}
     return out.select(*[new.get(c, F.col(c)).alias(c) for c in flights.columns], changed.alias("codes_repaired"))
 
 

@@ -25,6 +25,7 @@ from tarmac.operators.common import smallest_rows
 from tarmac.plans import reporting, scoring
 from tarmac.sources.tables import read_table, stream_input_table, table_version
 from tarmac.streaming import jobs as streams
+from tarmac.streaming import waves
 from tarmac.workspace import run_dir
 
 
@@ -762,6 +763,19 @@ def save_cv_model(spark, tables_dir):
     return spark.createDataFrame([(path, len(after), before == after)], "path string, n_combos int, mean_aucs_equal boolean")
 
 
+# --- aircraft rotations ----------------------------------------------------
+
+
+def late_aircraft_root_causes(spark, tables_dir):
+    """Delayed flights and minutes by what first made their aircraft late that day."""
+    return rotations.late_aircraft_root_causes(_flights(spark, tables_dir))
+
+
+def airport_delay_influence(spark, tables_dir):
+    """Airports by how much delay they pass on through aircraft rotations."""
+    return rotations.airport_delay_influence(_flights(spark, tables_dir))
+
+
 # --- streaming jobs --------------------------------------------------------
 #
 # Each query runs its streaming job over the table with an available-now
@@ -867,3 +881,14 @@ def correction_latency_stream(spark, tables_dir):
     sink, ck = _stream_dirs(spark, "correction_latency_stream")
     _run_twice(lambda: streams.correction_matches(_flight_stream(spark, tables_dir), stream_input_table(spark, tables_dir, "delay_revisions"), sink, ck))
     return streams.read_first_corrections(spark, sink)
+
+
+def delay_wave_alerts(spark, tables_dir):
+    """Waves of delayed departures that follow each other closely at an airport,
+    kept as alerts while reports stream in."""
+    sink, ck = _stream_dirs(spark, "delay_wave_alerts")
+    log = os.path.join(os.path.dirname(sink), "first_reports")
+    for _ in range(2):  # the second run finds nothing new
+        streams.run_available(streams.first_deliveries(_flight_stream(spark, tables_dir), log, os.path.join(ck, "first_reports")))
+        streams.run_available(waves.delay_waves(waves.stream_first_reports(spark, log), sink, os.path.join(ck, "waves")))
+    return waves.read_delay_waves(spark, sink).drop("is_open")

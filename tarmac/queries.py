@@ -18,11 +18,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.models import drift, metrics, training, trials
+from tarmac.models import drift, metrics, refresh, training, trials
 from tarmac.models import features as feat
 from tarmac.operators import cleaning, history, patterns, profiling, repairs, reports, revisions, rotations, sketches, spells
 from tarmac.operators.common import smallest_rows
-from tarmac.plans import reporting, scoring
+from tarmac.plans import reporting, restatements, scoring
 from tarmac.sources.tables import read_table, stream_input_table, table_version
 from tarmac.streaming import jobs as streams
 from tarmac.streaming import waves
@@ -402,6 +402,14 @@ def merged_delay_reports(spark, tables_dir):
     )
 
 
+def report_restatement_job(spark, tables_dir, cutoff: str = restatements.CUTOFF):
+    """Publish the four delay reports as known at ``cutoff`` and as known now, and
+    list every published figure that changed."""
+    return restatements.report_restatement_job(
+        _flights(spark, tables_dir), read_table(spark, tables_dir, "delay_revisions"), run_dir(spark, "report_restatement_job"), cutoff
+    )
+
+
 # --- distribution summaries -------------------------------------------------
 
 
@@ -705,6 +713,12 @@ def walk_forward_backtest(spark, tables_dir):
     return trials.walk_forward_backtest(_flights(spark, tables_dir))
 
 
+def model_refresh_job(spark, tables_dir):
+    """Fit a logistic model on newer flights; it replaces the served one only if it
+    predicts the latest month better."""
+    return refresh.refresh_model(_flights(spark, tables_dir), run_dir(spark, "model_refresh_job"))
+
+
 def feature_choice_comparison(spark, tables_dir):
     """Hold-out scores of the logistic model under four ways to make its features."""
     return trials.feature_choice_comparison(_flights(spark, tables_dir))

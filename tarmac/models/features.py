@@ -28,6 +28,7 @@ from pyspark.ml.feature import (
     StringIndexer,
     StringIndexerModel,
     TargetEncoder,
+    TargetEncoderModel,
     VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
@@ -50,6 +51,8 @@ FEATURE_SLOTS = [
     "avg_delay_origin",
 ]
 LABEL = "is_delayed"
+# What the stages read of a row, when they are fitted.
+STAGE_INPUTS = ["op_unique_carrier", "origin", "dest", "distance", "crs_dep_time", "fl_date", "dep_delay"]
 
 # Inputs the assembler reads, in slot order.  Hour and month are derived by
 # the first stage from the raw schedule columns, under their own names, so a
@@ -143,11 +146,9 @@ def scale_features() -> StandardScaler:
     return StandardScaler(inputCol="features_unscaled", outputCol="features", withStd=True, withMean=False)
 
 
-def feature_stages(hour_source: str = "hhmm") -> Pipeline:
-    """Unfitted feature pipeline: schedule parts, indexes, origin mean,
-    assembly, scaling."""
-    indexer = index_categories()
-    origin_mean = TargetEncoder(
+def encode_origins() -> TargetEncoder:
+    """Mean delay of the origin's training rows; that of all rows if it has none."""
+    return TargetEncoder(
         inputCols=["origin_idx"],
         outputCols=["avg_delay_origin"],
         labelCol="dep_delay",
@@ -155,7 +156,20 @@ def feature_stages(hour_source: str = "hhmm") -> Pipeline:
         smoothing=0.0,
         handleInvalid="keep",
     )
-    return Pipeline(stages=[schedule_parts(hour_source), indexer, origin_mean, assemble_features(), scale_features()])
+
+
+def origin_mean_lookup(encoder: TargetEncoderModel, indexes: DataFrame) -> SQLTransformer:
+    """The fitted origin means as an array by ``origin_idx``.
+
+    The encoder searches its whole list of origins for every row; a place in
+    an array is found at once, however many origins there are.  ``indexes``
+    has every ``origin_idx``, the one of unseen origins included.
+    """
+    means = [row.avg_delay_origin for row in sorted(encoder.transform(indexes).collect(), key=lambda row: row.origin_idx)]
+    values = ", ".join("NULL" if mean is None else f"'{mean!r}'" for mean in means)
+    return SQLTransformer(
+        statement=f"SELECT *, CAST(array({values}) AS array<double>)[CAST(origin_idx AS int)] AS avg_delay_origin FROM __THIS__"
+    )
 
 
 def indexer_of(fitted: PipelineModel) -> StringIndexerModel:
@@ -164,8 +178,14 @@ def indexer_of(fitted: PipelineModel) -> StringIndexerModel:
 
 
 def fit_feature_stages(train_rows: DataFrame, hour_source: str = "hhmm") -> PipelineModel:
-    """Fit the feature stages on training rows only."""
-    return feature_stages(hour_source).fit(train_rows)
+    """Fit the feature stages on training rows only: schedule parts, indexes,
+    origin mean, assembly, scaling."""
+    codes = Pipeline(stages=[schedule_parts(hour_source), index_categories()]).fit(train_rows)
+    indexed = codes.transform(train_rows)
+    indexes = train_rows.sparkSession.range(len(indexer_of(codes).labelsArray[0]) + 1).select(F.col("id").cast("double").alias("origin_idx"))
+    means = origin_mean_lookup(encode_origins().fit(indexed), indexes)
+    vectors = Pipeline(stages=[means, assemble_features(), scale_features()]).fit(indexed)
+    return PipelineModel(stages=[*codes.stages, *vectors.stages])
 
 
 def scoring_columns(rows: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ any correct fit satisfies, plus metrics recomputed independently.
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tarmac import queries as q
 from tarmac.models import features as feat
-from tarmac.models import metrics
+from tarmac.models import metrics, training
 from tarmac.sources.tables import read_table
 from tests.conftest import tables_dir
 
@@ -103,8 +104,6 @@ def test_logistic_coefficients_are_finite_and_repeatable(spark, folder):
     terms = q.logistic_delay_model(spark, folder).collect()
     assert [t.term for t in sorted(terms, key=lambda t: t.position)][0] == "intercept"
     assert len(terms) == 8 and all(math.isfinite(t.coefficient) for t in terms)
-    from tarmac.models import training
-
     again = training.logistic().fit(q._state(spark, folder).train)
     first = {t.position: t.coefficient for t in terms}
     assert math.isclose(again.intercept, first[-1], rel_tol=1e-4)
@@ -237,8 +236,6 @@ def test_threshold_tradeoff_against_pandas(spark, folder):
 
 
 def test_failed_save_raises(spark, folder):
-    from tarmac.models import training
-
     state = q._state(spark, folder, logistic=True)
     blocker = os.path.join(tempfile.mkdtemp(prefix="blocked-"), "file")
     with open(blocker, "w") as fh:
@@ -248,8 +245,6 @@ def test_failed_save_raises(spark, folder):
 
 
 def test_fitting_on_all_rows_lets_test_delays_in(spark, folder):
-    from tarmac.models import training
-
     flights = read_table(spark, folder, "flight_records")
     leaky = training.prepare(flights, fit_on="all")
     try:
@@ -259,3 +254,17 @@ def test_fitting_on_all_rows_lets_test_delays_in(spark, folder):
         assert sorted(r.m for r in a.collect()) != sorted(r.m for r in b.collect())
     finally:
         leaky.release()
+
+
+def test_origin_means_are_looked_up_by_place(spark):
+    rows = [("a", 10.0), ("a", 20.0), ("b", 6.0)]
+    train = spark.createDataFrame(
+        [("X", origin, "d", 100.0, "0530", datetime.date(2020, 1, 1), delay) for origin, delay in rows],
+        "op_unique_carrier string, origin string, dest string, distance double, crs_dep_time string, fl_date date, dep_delay double",
+    )
+    fitted = feat.fit_feature_stages(train)
+    scored = fitted.transform(train.unionByName(train.limit(1).withColumn("origin", F.lit("unseen"))))
+    got = {row.origin: row.avg_delay_origin for row in scored.collect()}
+    assert (got["a"], got["b"], got["unseen"]) == (15.0, 6.0, 12.0)
+    # No search through all origins for every row.
+    assert "element_at" not in scored._jdf.queryExecution().optimizedPlan().toString()

@@ -268,3 +268,13 @@ def test_origin_means_are_looked_up_by_place(spark):
     assert (got["a"], got["b"], got["unseen"]) == (15.0, 6.0, 12.0)
     # No search through all origins for every row.
     assert "element_at" not in scored._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_training_set_has_one_part_per_core_until_it_is_large(spark, folder, monkeypatch):
+    rows = spark.range(1000).withColumnRenamed("id", "flight_id")
+    cores = spark.sparkContext.defaultParallelism
+    for most, parts in ((1000, cores), (10, max(cores, 100))):
+        monkeypatch.setattr(training, "PART_ROWS", most)
+        kept = training.for_fits(rows)
+        assert kept.rdd.getNumPartitions() == parts
+        kept.unpersist()

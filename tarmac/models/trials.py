@@ -9,13 +9,12 @@ from __future__ import annotations
 from itertools import product
 from multiprocessing.pool import ThreadPool
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.models.features import LABEL, fit_feature_stages, model_rows, test_part, train_part
+from tarmac.models.features import LABEL, STAGE_INPUTS, fit_feature_stages, model_rows, test_part, train_part
 from tarmac.models.metrics import accuracy_and_majority, roc_auc
-from tarmac.models.training import logistic, score
+from tarmac.models.training import for_fits, logistic, score
 
 # Fits that run at the same time; each leaves cores idle between its passes.
 PARALLEL_FITS = 4
@@ -55,7 +54,7 @@ def walk_forward_backtest(flights: DataFrame) -> DataFrame:
     area also where the tested month does.
     """
     month = F.trunc("fl_date", "month").alias("month")
-    rows = model_rows(flights).select("*", month).repartition("flight_id").persist(StorageLevel.MEMORY_AND_DISK)
+    rows = for_fits(model_rows(flights).select(*STAGE_INPUTS, "flight_id", LABEL, month))
     months = _counts(rows, "month")
 
     def trial(i: int) -> tuple:
@@ -84,7 +83,7 @@ def feature_choice_comparison(flights: DataFrame) -> DataFrame:
     rows' delays into the origin means.  Rows, split and classifier are the
     same throughout.
     """
-    rows = model_rows(flights).repartition("flight_id").persist(StorageLevel.MEMORY_AND_DISK)
+    rows = for_fits(model_rows(flights).select(*STAGE_INPUTS, "flight_id", LABEL, "split"))
     parts = {part.split: part for part in _counts(rows, "split")}
     n_train = parts["train"].n if "train" in parts else 0
     n_test, delayed = (parts["test"].n, parts["test"].delayed) if "test" in parts else (0, 0)

@@ -10,15 +10,14 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.models.features import LABEL, fit_feature_stages, model_rows
+from tarmac.models.features import LABEL, STAGE_INPUTS, fit_feature_stages, model_rows
 from tarmac.models.metrics import roc_auc
-from tarmac.models.training import logistic, score
+from tarmac.models.training import for_fits, logistic, score
 
 # One row per change of the served model: its folder and what it learned from.
 SERVED_SCHEMA = "version long, folder string, train_rows long, both_labels boolean"
@@ -73,7 +72,7 @@ def refresh_model(flights: DataFrame, model_dir: str) -> DataFrame:
     """
     spark = flights.sparkSession
     month = F.trunc("fl_date", "month").alias("month")
-    rows = model_rows(flights).where("fl_date IS NOT NULL").select("*", month).repartition("flight_id").persist(StorageLevel.MEMORY_AND_DISK)
+    rows = for_fits(model_rows(flights).where("fl_date IS NOT NULL").select(*STAGE_INPUTS, "flight_id", LABEL, month))
     try:
         latest = rows.agg(F.max("month")).first()[0]
         test, known = rows.where(F.col("month") == F.lit(latest)), rows.where(F.col("month") < F.lit(latest))

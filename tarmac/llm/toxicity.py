@@ -28,6 +28,8 @@ BATCH = 64
 SEED = 3
 
 _SLOT_BITS = 20
+# Bytes of text whose features are held at once; each takes about a hundred.
+_CHUNK_BYTES = 1 << 18
 
 
 class Evidence:
@@ -58,7 +60,7 @@ class Evidence:
 def _features(texts: pa.Array):
     """Per run of rows: first word of each row, codes of words and of letter
     groups, and where each word's groups begin."""
-    for _, data, offsets in chunks(texts):
+    for _, data, offsets in chunks(texts, _CHUNK_BYTES):
         # A space before each row keeps letter groups apart.
         data = np.append(np.insert(np.where(NOT_ALPHANUMERIC[data], 0x20, LOWER[data]).astype(np.uint8), offsets[:-1], 0x20), np.full(4, 0x20, np.uint8))
         offsets = offsets + np.arange(len(offsets))

@@ -28,8 +28,8 @@ BATCH = 64
 SEED = 3
 
 _SLOT_BITS = 20
-# Bytes of text whose features are held at once; each takes about a hundred.
-_CHUNK_BYTES = 1 << 18
+# Bytes of text whose features are held at once; each takes about sixty.
+_PIECE_BYTES = 1 << 18
 
 
 class Evidence:
@@ -60,16 +60,24 @@ class Evidence:
 def _features(texts: pa.Array):
     """Per run of rows: first word of each row, codes of words and of letter
     groups, and where each word's groups begin."""
-    for _, data, offsets in chunks(texts, _CHUNK_BYTES):
+    for _, data, offsets in chunks(texts):
         # A space before each row keeps letter groups apart.
         data = np.append(np.insert(np.where(NOT_ALPHANUMERIC[data], 0x20, LOWER[data]).astype(np.uint8), offsets[:-1], 0x20), np.full(4, 0x20, np.uint8))
         offsets = offsets + np.arange(len(offsets))
-        words = find_words(data, offsets, NOT_ALPHANUMERIC, lower=False)
-        groups = data[:-3].astype(np.uint32)
-        for i in range(1, 4):
-            groups = (groups << np.uint32(8)) | data[i : len(data) - 3 + i]
-        inside = (data[1:-2] != 0x20) & (data[2:-1] != 0x20)
-        yield words.first, words.code, np.where(inside, mix(groups.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), np.uint64(0)), words.start - 1
+        row = 0
+        while row < len(offsets) - 1:
+            stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + _PIECE_BYTES, "right")) - 1)
+            own = offsets[row : stop + 1]
+            words = find_words(data[own[0] : own[-1]], own - own[0], NOT_ALPHANUMERIC, lower=False)
+            # A word's letter groups reach to the next word, which may be in the next piece.
+            later = data[own[-1] :] != 0x20
+            part = data[own[0] : own[-1] + int(later.argmax()) + 2 if later.any() else len(data)]
+            groups = part[:-3].astype(np.uint32)
+            for i in range(1, 4):
+                groups = (groups << np.uint32(8)) | part[i : len(part) - 3 + i]
+            inside = (part[1:-2] != 0x20) & (part[2:-1] != 0x20)
+            yield words.first, words.code, np.where(inside, mix(groups.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), np.uint64(0)), words.start - 1
+            row = stop
 
 
 def _inputs(code: np.ndarray, groups: np.ndarray, start: np.ndarray, words: Evidence, letters: Evidence) -> np.ndarray:

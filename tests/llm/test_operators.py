@@ -385,3 +385,15 @@ def test_stages_judge_rows_without_an_id_and_with_a_repeated_one(spark, tmp_path
     assert mixed.schema.names == docs.schema.names and ids_and_starts(mixed) == ids_and_starts(clean)
     kept = stages.drop_near_duplicates(spark, clean, str(tmp_path))
     assert ids_and_starts(kept) == {(5, "a0"): 1, (5, "b0"): 1, (None, "c0"): 1}
+
+
+def test_toxicity_features_come_in_small_pieces_that_change_nothing(monkeypatch):
+    # Made up for the test: rows that begin or end with separators, or have no words.
+    texts = pa.array(["some words here", "  ,, and more", None, "...", "last one!", "end"] * 50)
+    whole = next(toxicity._features(texts))
+    monkeypatch.setattr(toxicity, "_PIECE_BYTES", 100)
+    pieces = list(toxicity._features(texts))
+    assert len(pieces) > 10
+    assert np.concatenate([code for _, code, _, _ in pieces]).tolist() == whole[1].tolist()
+    widths = [np.diff(start, append=len(groups)) for _, _, groups, start in (whole, *pieces) if len(start)]
+    assert np.concatenate(widths[1:]).tolist() == widths[0].tolist()

@@ -278,3 +278,26 @@ def test_training_set_has_one_part_per_core_until_it_is_large(spark, folder, mon
         kept = training.for_fits(rows)
         assert kept.rdd.getNumPartitions() == parts
         kept.unpersist()
+
+
+def test_every_core_gets_the_same_number_of_parts(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(training, "PART_ROWS", 100)
+    kept = training.for_fits(spark.range(100 * cores + 1).withColumnRenamed("id", "flight_id"))
+    assert kept.rdd.getNumPartitions() == 2 * cores
+    kept.unpersist()
+
+
+def test_large_training_sets_are_fitted_one_model_at_a_time(spark, monkeypatch):
+    asked = []
+
+    class Recorder(training.CrossValidator):
+        def fit(self, dataset):
+            asked.append(self.getParallelism())
+
+    monkeypatch.setattr(training, "CrossValidator", Recorder)
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(100).selectExpr("id AS flight_id", "id AS features", "id % 2 AS is_delayed")
+    for parts in (cores, 2 * cores):
+        training.cross_validate_forest(rows.repartition(parts))
+    assert asked == [training.CV_PARALLELISM, 1]

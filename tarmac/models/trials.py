@@ -9,14 +9,15 @@ from __future__ import annotations
 from itertools import product
 from multiprocessing.pool import ThreadPool
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.models.features import LABEL, STAGE_INPUTS, fit_feature_stages, model_rows, test_part, train_part
 from tarmac.models.metrics import accuracy_and_majority, roc_auc
-from tarmac.models.training import for_fits, logistic, score
+from tarmac.models.training import fits_at_once, for_fits, logistic, score
 
-# Fits that run at the same time; each leaves cores idle between its passes.
+# Fits that run at the same time on a small table.
 PARALLEL_FITS = 4
 
 WALK_FORWARD_SCHEMA = (
@@ -32,9 +33,17 @@ def _test_scores(train: DataFrame, test: DataFrame, fit_on: DataFrame, hour_sour
     """ROC area and accuracy on ``test`` of a model learned from ``train``, with
     the feature stages fitted on ``fit_on``."""
     stages = fit_feature_stages(fit_on, hour_source)
-    model = logistic().fit(stages.transform(train).select("features", LABEL))
-    scored = score(model, stages.transform(test)).select(LABEL, "raw_score", "prediction")
-    return roc_auc(scored, "raw_score"), accuracy_and_majority(scored)[1]
+    # Fit and scores pass over these rows several times; making them is most of the work.
+    vectors = stages.transform(train).select("features", LABEL).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = logistic().fit(vectors)
+    finally:
+        vectors.unpersist()
+    scored = score(model, stages.transform(test)).select(LABEL, "raw_score", "prediction").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return roc_auc(scored, "raw_score"), accuracy_and_majority(scored)[1]
+    finally:
+        scored.unpersist()
 
 
 def _counts(rows: DataFrame, key: str) -> list:
@@ -67,7 +76,7 @@ def walk_forward_backtest(flights: DataFrame) -> DataFrame:
         return tested.month, n, tested.n, auc, accuracy, _majority(tested.n, tested.delayed)
 
     try:
-        with ThreadPool(PARALLEL_FITS) as pool:
+        with ThreadPool(fits_at_once(rows, PARALLEL_FITS)) as pool:
             results = pool.map(trial, range(1, len(months)), chunksize=1)
     finally:
         rows.unpersist()
@@ -97,7 +106,7 @@ def feature_choice_comparison(flights: DataFrame) -> DataFrame:
         return hour_source, fit_on, n_train, n_test, auc, accuracy, _majority(n_test, delayed)
 
     try:
-        with ThreadPool(PARALLEL_FITS) as pool:
+        with ThreadPool(fits_at_once(rows, PARALLEL_FITS)) as pool:
             results = pool.map(trial, product(("hhmm", "date"), ("train", "all")), chunksize=1)
     finally:
         rows.unpersist()

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from multiprocessing.pool import ThreadPool
 
 import pytest
 from pyspark.sql import functions as F
 
 from tarmac import queries as q
-from tarmac.models import trials
+from tarmac.models import training, trials
 from tarmac.models.training import model_metrics
 from tarmac.sources.schemas import FLIGHT_RECORDS
 from tarmac.sources.tables import read_table
@@ -80,3 +81,19 @@ def test_feature_choices_share_rows_and_hold_the_trained_model(spark):
 def test_feature_choices_without_rows(spark):
     rows = trials.feature_choice_comparison(_flights(spark, [])).where(F.col("test_auc").isNull()).collect()
     assert len(rows) == 4 and {r.train_rows for r in rows} == {0}
+
+
+def test_large_tables_are_tried_one_model_at_a_time(spark, monkeypatch):
+    pools = []
+
+    def pool(size):
+        pools.append(size)
+        return ThreadPool(size)
+
+    monkeypatch.setattr(trials, "ThreadPool", pool)
+    flights = _flights(spark, _month(1) + _month(2))
+    cores = spark.sparkContext.defaultParallelism
+    for part_rows in (40, max(1, 40 // (cores + 1))):
+        monkeypatch.setattr(training, "PART_ROWS", part_rows)
+        assert trials.walk_forward_backtest(flights).first().test_accuracy == 0.9
+    assert pools == [trials.PARALLEL_FITS, 1]

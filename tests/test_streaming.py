@@ -119,6 +119,16 @@ def test_first_deliveries(spark, flights):
     _equal(jobs.read_first_deliveries(spark, feed.sink), want)
 
 
+def test_first_deliveries_of_a_large_table_take_several_batches(spark, flights, tmp_path, monkeypatch):
+    flights.repartition(3, "loaded_at").write.parquet(str(tmp_path / "flight_records.parquet"))
+    monkeypatch.setattr(q, "DEDUP_BATCH_BYTES", 1)
+    before = spark.conf.getAll
+    got = q.streaming_dedup(spark, str(tmp_path))
+    assert len({os.path.basename(os.path.dirname(file)) for file in got.inputFiles()}) == 3
+    assert spark.conf.getAll == before
+    _equal(got, flights.groupBy("flight_id").agg(F.min("loaded_at").alias("loaded_at")).join(flights.distinct(), ["flight_id", "loaded_at"]).select(flights.columns))
+
+
 def test_late_row_alerts(spark, flights):
     feed = Feed("flight_records", "loaded_at")
     feed.run(spark, jobs.late_row_alerts)

@@ -119,23 +119,32 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, id_col: str = "d
 
 
 def _locate(table: pa.Table, known: np.ndarray, window: int) -> pa.Table:
-    """Find the recurring passages of one shard, and keep the other words."""
+    """Find the recurring passages of one shard, and keep the other words.
+
+    Only the stretches of text that ``known`` windows cover are searched, as no
+    passage occurs elsewhere.
+    """
     words = [(text.as_py() or "").encode().split() for text in table["text"]]
-    passages = set()
+    passages, stretches = set(), [[] for _ in words]
     for (row, first), codes, whole, _, _ in _windows(table["text"], window):
         starts = np.flatnonzero(whole & _contains(known, codes))
+        rows = np.searchsorted(first, starts, "right") - 1
+        starts_in_row = starts - first[rows]
         # Windows side by side cover a run of overlapping ones, with its last.
         run = np.flatnonzero(np.diff(starts, prepend=-2) != 1)
         since = np.arange(len(starts)) - np.repeat(run, np.diff(run, append=len(starts)))
-        last = np.diff(starts, append=np.iinfo(np.int64).max) != 1
-        for start in starts[(since % window == 0) | last]:
-            at = int(np.searchsorted(first, start, "right")) - 1
-            start -= first[at]
+        chosen = (since % window == 0) | (np.diff(starts, append=np.iinfo(np.int64).max) != 1)
+        for at, start in zip(rows[chosen].tolist(), starts_in_row[chosen].tolist()):
             passages.add(tuple(words[row + at][start : start + window]))
+        # Windows that share words lie in one stretch; those of different rows never do.
+        begins = np.diff(starts, prepend=-window) >= window
+        ends = np.diff(starts, append=np.iinfo(np.int64).max) >= window
+        for at, start, last in zip(rows[begins].tolist(), starts_in_row[begins].tolist(), starts_in_row[ends].tolist()):
+            stretches[row + at].append((start, last + window))
     automata = PhraseAutomata((passage, None) for passage in passages)
     removed, kept, spans = [], [], []
-    for text in words:
-        found = [(start, end) for start, end, _ in automata.find(text)]
+    for text, parts in zip(words, stretches):
+        found = [(a + start, a + end) for a, b in parts for start, end, _ in automata.find(text[a:b])]
         if found:
             gone = covered(len(text), found)
             edges = np.flatnonzero(np.diff(gone, prepend=False, append=False)).reshape(-1, 2)

@@ -84,6 +84,20 @@ def test_repeated_passages_are_removed(docs, texts, nothing):
     assert repeats.remove_repeats(nothing).count() == 0
 
 
+def test_only_text_with_recurring_windows_is_searched(monkeypatch):
+    passage = [f"p{i}" for i in range(9)]
+    unique = [f"u{i}" for i in range(500)]
+    table = pa.table({"doc_id": [1, 2, 3], "text": [" ".join(t) for t in (unique + passage, passage + unique[::-1], unique[::2])]})
+    codes = np.concatenate([codes[whole] for _, codes, whole, _, _ in repeats._windows(table["text"], 5)])
+    code, n = np.unique(codes, return_counts=True)
+    searched = []
+    find = repeats.PhraseAutomata.find
+    monkeypatch.setattr(repeats.PhraseAutomata, "find", lambda self, words: searched.append(words) or find(self, words))
+    found = repeats._locate(table, code[n > 1], 5)
+    assert found["n_removed"].to_pylist() == [9, 9, 0]
+    assert searched == [[word.encode() for word in passage]] * 2
+
+
 @pytest.mark.parametrize("block", [300, 2_000_000])
 def test_jaccard_groups_match_all_pairs(docs, texts, nothing, monkeypatch, block):
     monkeypatch.setattr(jaccard, "BLOCK_ENTRIES", block)

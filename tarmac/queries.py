@@ -688,10 +688,14 @@ def origin_congestion_drift(spark, tables_dir):
 
 def binned_auc(spark, tables_dir, bins: int = 1000):
     """Exact and at-most-1,000-bin ROC areas of the logistic test scores."""
-    scores = _logistic_test_scores(spark, tables_dir)
-    n = scores.count()
-    exact = metrics.roc_auc(scores, "probability", num_bins=0)
-    approx = metrics.roc_auc(metrics.in_bins(scores, "probability", bins), "probability")
+    # The areas pass over the scores several times.
+    scores = _logistic_test_scores(spark, tables_dir).select("is_delayed", "probability").persist()
+    try:
+        n = scores.count()
+        exact = metrics.roc_auc(scores, "probability", num_bins=0)
+        approx = metrics.roc_auc(metrics.in_bins(scores, "probability", bins), "probability")
+    finally:
+        scores.unpersist()
     return spark.createDataFrame([(n, exact, approx)], "n_rows bigint, exact_auc double, binned_auc double")
 
 

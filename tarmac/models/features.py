@@ -177,15 +177,20 @@ def indexer_of(fitted: PipelineModel) -> StringIndexerModel:
     return next(s for s in fitted.stages if isinstance(s, StringIndexerModel))
 
 
-def fit_feature_stages(train_rows: DataFrame, hour_source: str = "hhmm") -> PipelineModel:
-    """Fit the feature stages on training rows only: schedule parts, indexes,
-    origin mean, assembly, scaling."""
+def fit_unscaled_stages(train_rows: DataFrame, hour_source: str = "hhmm") -> PipelineModel:
+    """Fit the feature stages before scaling: schedule parts, indexes, origin
+    mean, assembly."""
     codes = Pipeline(stages=[schedule_parts(hour_source), index_categories()]).fit(train_rows)
     indexed = codes.transform(train_rows)
     indexes = train_rows.sparkSession.range(len(indexer_of(codes).labelsArray[0]) + 1).select(F.col("id").cast("double").alias("origin_idx"))
     means = origin_mean_lookup(encode_origins().fit(indexed), indexes)
-    vectors = Pipeline(stages=[means, assemble_features(), scale_features()]).fit(indexed)
-    return PipelineModel(stages=[*codes.stages, *vectors.stages])
+    return PipelineModel(stages=[*codes.stages, means, assemble_features()])
+
+
+def fit_feature_stages(train_rows: DataFrame, hour_source: str = "hhmm") -> PipelineModel:
+    """Fit all feature stages on training rows only, scaling included."""
+    unscaled = fit_unscaled_stages(train_rows, hour_source)
+    return PipelineModel(stages=[*unscaled.stages, scale_features().fit(unscaled.transform(train_rows))])
 
 
 def scoring_columns(rows: DataFrame) -> DataFrame:

@@ -27,12 +27,14 @@ from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.functions.flights import SPLIT_CUTOFF
 from tarmac.models.features import (
     FEATURE_SLOTS,
     LABEL,
     STAGE_INPUTS,
-    fit_feature_stages,
+    fit_unscaled_stages,
     model_rows,
+    scale_features,
     scoring_columns,
     test_part,
     train_part,
@@ -47,6 +49,8 @@ CV_FOLDS = 3
 CV_PARALLELISM = 4
 # Most rows in one part of the training set, which a task holds in memory.
 PART_ROWS = 500_000
+# Share of the flights that the split puts on the training side.
+TRAIN_SHARE = int(SPLIT_CUTOFF, 16) / 16 ** len(SPLIT_CUTOFF)
 # With fewer parts for each core than this, every core gets the same number.
 EVEN_ROUNDS = 8
 SEED = 42
@@ -175,20 +179,23 @@ class TrainedModels:
     cv: CrossValidatorModel | None = None
     forest: RandomForestClassificationModel | None = None
     extra: dict = field(default_factory=dict)
+    # The persisted tables that train and test come from.
+    kept: list[DataFrame] = field(default_factory=list)
 
     def release(self) -> None:
-        self.train.unpersist()
-        self.test.unpersist()
+        for table in self.kept:
+            table.unpersist()
 
 
-def for_fits(rows: DataFrame) -> DataFrame:
+def for_fits(rows: DataFrame, expected: float | None = None) -> DataFrame:
     """``rows`` persisted in even parts: one for each core, more for large tables.
 
     A forest gathers statistics of all its nodes from every part at every
-    depth, so many small parts cost more than their rows.
+    depth, so many small parts cost more than their rows.  An ``expected``
+    number of rows saves counting them.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    parts = max(cores, math.ceil(rows.count() / PART_ROWS))
+    parts = max(cores, math.ceil((rows.count() if expected is None else expected) / PART_ROWS))
     if parts < EVEN_ROUNDS * cores:  # else most cores would wait for a few last parts
         parts = cores * math.ceil(parts / cores)
     return rows.repartition(parts, "flight_id").persist(StorageLevel.MEMORY_AND_DISK)
@@ -196,21 +203,27 @@ def for_fits(rows: DataFrame) -> DataFrame:
 
 def prepare(flights: DataFrame, fit_on: str = "train", hour_source: str = "hhmm") -> TrainedModels:
     """Model rows, split, feature stages fitted on training rows, and the
-    transformed train and test sets (persisted, as every fit rescans them).
+    transformed train and test sets (their vectors persisted, as every fit
+    rescans them).
 
     ``fit_on="all"`` fits the feature stages on all model rows instead,
     letting test rows' delays into the origin means; only for comparison.
     """
     rows = model_rows(flights, hour_source)
     # Only what the fits rescan is dealt out anew, so that every core takes part.
-    train_rows = for_fits(train_part(rows).select(*STAGE_INPUTS, "flight_id", LABEL))
-    fitted = fit_feature_stages(rows if fit_on == "all" else train_rows, hour_source)
-    # Only what fits and scores read is kept.
-    train = fitted.transform(train_rows).select("flight_id", LABEL, "features").persist(StorageLevel.MEMORY_AND_DISK)
+    # Counting a table reads no columns; counting its training rows reads most.
+    train_rows = for_fits(train_part(rows).select(*STAGE_INPUTS, "flight_id", LABEL), TRAIN_SHARE * flights.count())
+    unscaled = fit_unscaled_stages(rows if fit_on == "all" else train_rows, hour_source)
+    # Only what fits and scores read is kept.  Vectors are made once, for the
+    # scales and the fits alike; scaling them again is cheap.
+    vectors = unscaled.transform(train_rows).select("flight_id", LABEL, "features_unscaled").persist(StorageLevel.MEMORY_AND_DISK)
+    scaler = scale_features().fit(unscaled.transform(rows) if fit_on == "all" else vectors)
+    fitted = PipelineModel(stages=[*unscaled.stages, scaler])
+    train = scaler.transform(vectors).select("flight_id", LABEL, "features")
     test = fitted.transform(test_part(rows)).select("flight_id", "loaded_at", LABEL, "features_unscaled", "features").persist(StorageLevel.MEMORY_AND_DISK)
-    train.count()  # from the kept rows, before they are released
+    vectors.count()  # from the kept rows, before they are released
     train_rows.unpersist()
-    return TrainedModels(rows=rows, features=fitted, train=train, test=test)
+    return TrainedModels(rows=rows, features=fitted, train=train, test=test, kept=[vectors, test])
 
 
 def fit_logistic(state: TrainedModels, max_iter: int = 100) -> LogisticRegressionModel:

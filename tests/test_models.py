@@ -301,3 +301,14 @@ def test_large_training_sets_are_fitted_one_model_at_a_time(spark, monkeypatch):
     for parts in (cores, 2 * cores):
         training.cross_validate_forest(rows.repartition(parts))
     assert asked == [training.CV_PARALLELISM, 1]
+
+
+def test_vectors_are_made_once_for_scales_and_fits(spark, folder, monkeypatch):
+    kept = []
+    fit = feat.StandardScaler.fit
+    monkeypatch.setattr(feat.StandardScaler, "fit", lambda self, rows: kept.append(rows.storageLevel.useMemory) or fit(self, rows))
+    state = training.prepare(read_table(spark, folder, "flight_records"))
+    assert kept == [True]
+    tables = list(state.kept)
+    state.release()
+    assert not any(table.storageLevel.useMemory for table in tables)

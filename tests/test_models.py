@@ -312,3 +312,13 @@ def test_vectors_are_made_once_for_scales_and_fits(spark, folder, monkeypatch):
     tables = list(state.kept)
     state.release()
     assert not any(table.storageLevel.useMemory for table in tables)
+
+
+def test_scores_are_kept_for_both_areas(spark, folder, monkeypatch):
+    kept = []
+    scores = spark.createDataFrame([(0, 0.2), (1, 0.6), (0, 0.4), (1, 0.3)], "is_delayed int, probability double")
+    monkeypatch.setattr(q, "_logistic_test_scores", lambda *_: scores)
+    area = metrics.roc_auc
+    monkeypatch.setattr(metrics, "roc_auc", lambda rows, *args, **named: kept.append("InMemoryTableScan" in rows._jdf.queryExecution().executedPlan().toString()) or area(rows, *args, **named))
+    assert q.binned_auc(spark, folder).first() == (4, 0.75, 0.75)
+    assert kept == [True, True]
